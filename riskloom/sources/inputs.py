@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from riskloom.functions.labels import as_flag
 from riskloom.schema import CREDIT, FILE_NAME, LABEL, HistorySpec
 from riskloom.sources.delimited import WHOLE_NUMBER, is_csv, read_csv
 from riskloom.sources.parquet import FileRange, read_declared
@@ -56,4 +55,5 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     if not is_csv(path):
         return read_declared(spark, path, LABELS)
     labels = read_csv(spark, path, f"id {WHOLE_NUMBER}, flag double")
-    return labels.select(F.col("id").cast("bigint"), as_flag(F.col(LABEL)).alias(LABEL))
+    flag = F.col(LABEL).try_cast("int")
+    return labels.select(F.col("id").cast("bigint"), F.when(flag == F.col(LABEL), flag).alias(LABEL))
