@@ -31,6 +31,11 @@ def array_literal(values: Iterable[object], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
+
+
 def nan_to_null(value: Column) -> Column:
     return F.when(~F.isnan(value), value)
 

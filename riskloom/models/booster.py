@@ -29,9 +29,12 @@ ITERATION = "iter"
 
 _VECTOR, _WEIGHT, _OUTPUT = "_vector", "_weight", "_output"
 
+# MLlib refuses infinite cells. Trees use only the order of values, so this stands in for them.
+_HUGE = 1e300
+
 # Every task sends a full set of histograms per tree level. Small partitions would spend their time
 # on that rather than on rows; large ones would not fit in memory.
-_MIN_CELLS_PER_PARTITION = 1_000_000
+_MIN_CELLS_PER_PARTITION = 2_000_000
 _MAX_CELLS_PER_PARTITION = 32_000_000
 
 
@@ -85,11 +88,11 @@ class Booster:
             lossType="logistic",
             maxIter=settings.max_trees,
             stepSize=settings.learning_rate,
-            maxDepth=settings.depth,
+            maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy="all" if settings.feature_fraction == 1 else str(settings.feature_fraction),
-            minWeightFractionPerNode=settings.min_leaf_weight_pct / 100,
+            minWeightFractionPerNode=settings.min_leaf_fraction,
             seed=settings.seed,
         )
         examples = _with_vector(rows, fill_values).select(_VECTOR, LABEL, weight.alias(_WEIGHT))
@@ -160,5 +163,6 @@ def _with_vector(rows: DataFrame, fill_values: FillValues | None) -> DataFrame:
     cells = F.col(FEATURES)
     if fill_values is not None:
         # A column that was empty in training has no fill value, and no tree splits on it.
-        cells = fill_missing(cells, tuple(0.0 if value is None else value for value in fill_values))
+        filled = fill_missing(cells, tuple(0.0 if value is None else value for value in fill_values))
+        cells = F.transform(filled, lambda cell: F.greatest(F.lit(-_HUGE), F.least(cell, F.lit(_HUGE))))
     return rows.withColumn(_VECTOR, array_to_vector(cells))

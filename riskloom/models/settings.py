@@ -11,6 +11,9 @@ LARGEST_CLASS, BALANCED = "largest_class", "balanced"
 # MLlib's trees have no L2 penalty on leaf values. This setting tames small leaves in its place.
 PENALTY_KIND = "min_leaf_weight_pct"
 
+# Two leaves must fit into a tree.
+_MAX_LEAF_WEIGHT_PCT = 49.0
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,7 +23,7 @@ class Settings:
         family: Name under which the model is reported.
         max_trees: The tree budget.
         patience: With early stopping, the iterations to wait for a better validation AUC.
-        num_leaves: Leaf budget per tree. It is kept by limiting the depth.
+        num_leaves: Leaf budget per tree. It is kept by making leaves so heavy that no more fit.
         row_fraction: Part of the rows that each tree sees.
         feature_fraction: Part of the features that each split chooses from.
         class_weight: None, ``largest_class`` or ``balanced``; see ``ClassSizes``.
@@ -38,32 +41,37 @@ class Settings:
     feature_fraction: float = 1.0
     class_weight: str | None = None
     min_leaf_weight_pct: float = 0.0
-    max_bins: int = 32
+    max_bins: int = 16
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.class_weight not in (None, LARGEST_CLASS, BALANCED):
             raise ValueError(f"unknown class_weight {self.class_weight!r}")
-        if self.max_trees < 1 or (self.num_leaves is not None and self.num_leaves < 1):
-            raise ValueError("max_trees and num_leaves must be at least 1")
+        if self.max_trees < 1 or (self.num_leaves is not None and self.num_leaves < 2):
+            raise ValueError("a model needs at least one tree and two leaves")
 
     @classmethod
     def from_candidate(cls, candidate: Mapping[str, Any]) -> Settings:
-        """The settings of a row of the candidate table. What the row leaves open comes from its family."""
+        """The settings of a row of the candidate table.
+
+        Its leaf penalty ``l2`` becomes ``min_leaf_weight_pct``. What it leaves open comes from its family.
+        """
         stated = ("family", "learning_rate", "max_depth", "max_trees", "patience", "num_leaves")
         family = FAMILIES.get(candidate["family"], FAST_BALANCED)
         return replace(
             family,
             **{name: candidate[name] for name in stated},
+            min_leaf_weight_pct=min(max(candidate["l2"], 0.0), _MAX_LEAF_WEIGHT_PCT),
             class_weight=(family.class_weight or BALANCED) if candidate["balanced"] else None,
         )
 
     @property
-    def depth(self) -> int:
-        """The depth to grow to: ``max_depth``, or less if a full tree would exceed ``num_leaves``."""
-        if self.num_leaves is None:
-            return self.max_depth
-        return min(self.max_depth, self.num_leaves.bit_length() - 1)
+    def min_leaf_fraction(self) -> float:
+        """The part of the total weight that each leaf must hold, for the penalty and the leaf budget."""
+        penalty = self.min_leaf_weight_pct / 100
+        if self.num_leaves is None or 2**self.max_depth <= self.num_leaves:
+            return penalty
+        return max(penalty, 1 / (self.num_leaves + 0.5))
 
     def within_budget(self, max_trees: int | None) -> Settings:
         """The same settings with at most this many trees; None leaves the budget as it is."""

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import all_present
 from riskloom.operators.running import Running, running_in_blocks, running_in_window
 
 MAX_GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
@@ -41,7 +42,7 @@ class Groups:
 
         Rows with a null key belong to no group and are dropped.
         """
-        rows = rows.dropna(subset=list(keys))
+        rows = rows.where(all_present(keys))
         max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
         # A filter on a plain key column reaches the Parquet reader; a composite key needs a hash.
         tag = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)

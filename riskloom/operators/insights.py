@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of
+from riskloom.functions.columns import all_present, array_of
 from riskloom.operators.bounded import small_table
 from riskloom.operators.groups import as_lookup
 from riskloom.operators.matrix import PLACE, Matrix
@@ -95,7 +95,7 @@ def approx_category_reach(history: DataFrame, spec: HistorySpec = CREDIT, precis
 
     Only sketches of ``2 ** precision`` registers are shuffled; the default has a standard error of 0.8%.
     """
-    packed = history.dropna(subset=list(spec.keys)).select(
+    packed = history.where(all_present(spec.keys)).select(
         F.xxhash64(*spec.keys).alias("owner"), array_of(spec.features).alias(CODES)
     )
     holders = F.approx_count_distinct("owner", rsd=1.11 / 2 ** (precision / 2))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +44,15 @@ class Matrix:
 
         Of the other columns only row index, keys, label and those in ``carried`` are kept.
         """
-        present = set(wide.columns)
-        kept = [name for name in (ROW_INDEX, *vocabulary.spec.keys, LABEL, *carried) if name in present]
-        padded = wide.withColumns({name: F.lit(0) for name in vocabulary.columns if name not in present})
-        cells = array_of(vocabulary.columns).cast("array<double>")
-        return cls(padded.select(*kept, cells.alias(FEATURES)), vocabulary)
+        types = dict(wide.dtypes)
+        kept = [name for name in (ROW_INDEX, *vocabulary.spec.keys, LABEL, *carried) if name in types]
+        # One cast per run of equally typed columns keeps the generated code small enough to be compiled.
+        runs = (
+            array_of(names) if stored_type else F.array_repeat(F.lit(0), len(list(names)))
+            for stored_type, names in groupby(vocabulary.columns, types.get)
+        )
+        cells = F.concat(*(run.cast("array<double>") for run in runs))
+        return cls(wide.select(*kept, cells.alias(FEATURES)), vocabulary)
 
     @property
     def columns(self) -> tuple[str, ...]:

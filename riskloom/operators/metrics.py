@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_literal
+from riskloom.functions.columns import all_present, array_literal
 from riskloom.functions.scores import (
     PREDICTION,
     PROBABILITY,
@@ -39,7 +39,7 @@ def with_outcomes(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
     Both sides reach the join straight from a shuffle, so adaptive execution splits a hot id.
     """
-    usable = with_decisions(predictions).dropna(subset=[CANDIDATE, FOLD, PROBABILITY])
+    usable = with_decisions(predictions).where(all_present([CANDIDATE, FOLD, PROBABILITY]))
     return usable.join(labelled(labels), "id")
 
 
@@ -47,7 +47,7 @@ def prediction_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows per predicted class, with their ``fraction`` of the group and a ``position``, largest first."""
     group = Window.partitionBy(*by)
     return (
-        predictions.dropna(subset=[*by, PREDICTION])
+        predictions.where(all_present([*by, PREDICTION]))
         .groupBy(*by, PREDICTION)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("fraction", F.col("n_rows") / F.sum("n_rows").over(group))

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_literal, array_of, unpacked
+from riskloom.functions.columns import all_present, array_literal, array_of, unpacked
 from riskloom.functions.labels import is_known
 from riskloom.operators.groups import Groups
 from riskloom.operators.profiles import CELL, aggregate_cells, count_profiles
@@ -37,7 +35,7 @@ def judge_rows(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     since nothing tells which is right. The rest is ``accepted``, and has one row per loan.
     """
     packed = history.select(FILE_NAME, *loan_key(spec), array_of(spec.features).alias(CODES))
-    has_owner = reduce(operator.and_, (F.col(key).isNotNull() for key in spec.keys))
+    has_owner = all_present(spec.keys)
     has_loan = has_owner & (F.col(spec.position) >= 1)
     unusable = packed.where(~F.coalesce(has_loan, F.lit(False))).withColumn(
         VERDICT, F.when(has_owner, BAD_POSITION).otherwise(NULL_ID)
@@ -98,7 +96,7 @@ def column_coverage(stack: DataFrame, columns: Sequence[str]) -> DataFrame:
 def label_coverage(history: DataFrame, labels: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """Per id on either side of the label join: its rows, its files and whether a model can use it."""
     histories = (
-        history.dropna(subset=list(spec.keys))
+        history.where(all_present(spec.keys))
         .groupBy(*spec.keys)
         .agg(F.count("*").alias("n_rows"), F.count_distinct(FILE_NAME).alias("n_files"))
     )

@@ -86,9 +86,6 @@ def running_in_blocks(
 
 
 def _over(totals: dict[str, Running], frame: WindowSpec, group: WindowSpec) -> dict[str, Column]:
-    columns = {}
-    for name, (combine, value, group_total) in totals.items():
-        columns[name] = combine(value).over(frame)
-        if group_total:
-            columns[group_total] = combine(value).over(group)
-    return columns
+    running = {name: total.combine(total.value).over(frame) for name, total in totals.items()}
+    overall = {name: combine(value).over(group) for combine, value, name in totals.values() if name}
+    return running | overall

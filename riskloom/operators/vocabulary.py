@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of
+from riskloom.functions.columns import all_present, array_of
 from riskloom.operators.bounded import collect_bounded, small_table
 from riskloom.operators.profiles import aggregate_cells
 from riskloom.operators.weights import CODES
@@ -107,7 +107,7 @@ class Vocabulary:
 
 def category_counts(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """``n_rows`` per ``feature`` and ``category``, over the rows that belong to a history."""
-    packed = history.dropna(subset=list(spec.keys)).select(array_of(spec.features).alias(CODES))
+    packed = history.where(all_present(spec.keys)).select(array_of(spec.features).alias(CODES))
     return aggregate_cells(packed, spec, [], F.count("*").alias("n_rows"))
 
 

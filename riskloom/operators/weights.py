@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_of
+from riskloom.functions.columns import all_present, array_of
 from riskloom.functions.recency import portion_ticks, weight_ticks
 from riskloom.operators.groups import Groups
 from riskloom.operators.running import row_number
@@ -82,7 +82,7 @@ def weigh(histories: Groups, spec: HistorySpec, exponents: Sequence[float] | Non
 def history_lengths(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """One row per history: ``n_rows``, and ``history_length``, its highest position or else 0."""
     return (
-        history.dropna(subset=list(spec.keys))
+        history.where(all_present(spec.keys))
         .groupBy(*spec.keys)
         .agg(F.count("*").alias("n_rows"), F.coalesce(F.max(spec.position), F.lit(0)).alias(HISTORY_LENGTH))
     )

@@ -20,8 +20,9 @@ from riskloom.plans.training import Experiment
 from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import FEATURES
 
-# Tree budgets for one fit, for a handful of fits, and for a search over many.
-FIT_TREES, VALIDATION_TREES, SEARCH_TREES = 20, 12, 5
+FIT_TREES = 20
+TREES_PER_FOLD = 10
+TREES_PER_SEARCH = 135
 
 
 def gbt_slow_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def gbt_fast_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold probabilities and AUCs from five stratified folds with early stopping."""
     tables = Warehouse(spark, data_dir)
-    return _experiment(tables).cross_validate(SUBSAMPLED.within_budget(VALIDATION_TREES), tables.output("folds"))
+    return _experiment(tables).cross_validate(SUBSAMPLED.within_budget(TREES_PER_FOLD), tables.output("folds"))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three depths by three leaf penalties on five stratified folds, marking the best."""
-    result = _experiment(Warehouse(spark, data_dir)).search(search.DEPTH_AND_PENALTY_GRID, SEARCH_TREES)
+    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.DEPTH_AND_PENALTY_GRID))
     return small_table(
         spark,
         (
@@ -76,7 +77,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three depths on five shuffled folds with early stopping, and the trees that a refit should have."""
-    result = _experiment(Warehouse(spark, data_dir)).search(search.EARLY_STOPPED_DEPTH_GRID, SEARCH_TREES)
+    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.EARLY_STOPPED_DEPTH_GRID))
     return small_table(
         spark,
         (
@@ -92,7 +93,7 @@ def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen seeded draws of depth, leaf budget and leaf penalty on one validation set."""
-    result = _experiment(Warehouse(spark, data_dir)).search(search.SAMPLED_TREE_SHAPES, SEARCH_TREES)
+    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.SAMPLED_TREE_SHAPES))
     return small_table(
         spark,
         (
@@ -108,9 +109,8 @@ def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling run: tune, cross-validate, refit, test and save each family, and report."""
     tables = Warehouse(spark, data_dir)
-    return _experiment(tables).compare_families(
-        tables.output("comparison"), search_trees=SEARCH_TREES, max_trees=VALIDATION_TREES
-    )
+    searches = [_shortened(family) for family in search.FAMILY_SEARCHES]
+    return _experiment(tables).compare_families(tables.output("comparison"), searches, TREES_PER_FOLD)
 
 
 def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def select_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate each family's first candidate on the saved matrix's CSV; refit and save the best."""
     tables = Warehouse(spark, data_dir)
     candidates = selection.first_candidates(spark, tables.path("model_candidates"))
-    rivals = [settings.within_budget(VALIDATION_TREES) for settings in candidates.values()]
+    rivals = [settings.within_budget(TREES_PER_FOLD) for settings in candidates.values()]
     result = selection.select_and_fit(spark, tables.export_saved_matrix_csv(), tables.output("model"), rivals)
     return small_table(
         spark,
@@ -187,5 +187,9 @@ def _experiment(tables: Warehouse) -> Experiment:
     return Experiment(tables.spark, tables.path("credit_history"), tables.path("credit_target"))
 
 
+def _shortened(full: search.Search) -> search.Search:
+    return replace(full, trial_trees=TREES_PER_SEARCH // full.n_fits)
+
+
 def _train(tables: Warehouse, family: Settings) -> DataFrame:
     return _experiment(tables).train(family.within_budget(FIT_TREES), tables.output(family.family))

@@ -67,7 +67,12 @@ def require_version(spark: SparkSession, path: str) -> Version:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """The folder of the current version if ``path`` is a published output, else ``path`` itself."""
-    return require_version(spark, path).folder if _version_names(spark, path) else path
+    if not _version_names(spark, path):
+        return path
+    version = require_version(spark, path)
+    if len(version.parts) > 1:
+        raise ValueError(f"{path} is stored as several changes; use read_table, or compact_table first")
+    return version.folder
 
 
 def is_built_from(spark: SparkSession, path: str, inputs: str) -> bool:

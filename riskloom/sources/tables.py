@@ -67,6 +67,18 @@ def upsert_rows(
     _write_change(change, path, "upsert", keys, batch_id)
 
 
+def read_last_upsert(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that the newest change brought, without reading the rest of the table."""
+    return _keep_newest(_read_parts(spark, require_version(spark, path))[-1:], ()).drop(_CLEARED)
+
+
+def compact_table(spark: SparkSession, path: str) -> None:
+    """Merge the table's parts into one plain Parquet folder, which any other tool can read as well."""
+    facts = require_version(spark, path).facts
+    kept = {name: facts[name] for name in ("merge", "keys", "batch_id") if name in facts}
+    write_table(read_table(spark, path), path, **kept)
+
+
 def has_batch(spark: SparkSession, path: str, batch_id: int) -> bool:
     """Whether the table already holds this batch of its stream."""
     version = current_version(spark, path)
@@ -84,12 +96,10 @@ def _write_change(change: DataFrame, path: str, rule: str, keys: Sequence[str],
         raise ValueError(f"{path} takes changes by {earlier['merge']} on {earlier['keys']}, not by {rule}")
     facts["batch_id"] = earlier.get("batch_id", -1) if batch_id is None else batch_id
 
-    if version is None:
-        write_table(change, path, **facts)
-    elif len(version.parts) < MAX_PARTS:
-        write_table(change, path, builds_on=version.parts, **facts)
-    else:
-        write_table(_MERGES[rule]([*_read_parts(spark, version), change], keys), path, **facts)
+    if version is not None and len(version.parts) >= MAX_PARTS:
+        compact_table(spark, path)
+        version = require_version(spark, path)
+    write_table(change, path, builds_on=[] if version is None else version.parts, **facts)
 
 
 def _read_parts(spark: SparkSession, version: Version) -> list[DataFrame]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.functions.columns import all_present
 from riskloom.models.risk_model import RiskModel
 from riskloom.operators.profiles import CELL, count_profiles, recency_profiles
 from riskloom.operators.splits import labelled
@@ -57,7 +58,7 @@ def follow_trainable_borrowers(
     outcomes = labelled(label_feed.read(spark, LABELS))
     borrowers = (
         loans.unionByName(outcomes, allowMissingColumns=True)
-        .dropna(subset=list(spec.keys))
+        .where(all_present(spec.keys))
         .groupBy(*spec.keys)
         .agg(
             F.max(LABEL).alias(LABEL),
@@ -84,4 +85,4 @@ def _follow_whole_histories(
         loans, touched = read_table(batch.sparkSession, loans_path), batch.select(*spec.keys).distinct()
         upsert_rows(compute(loans, owners=touched), output_path, spec.keys, batch_id)
 
-    return [feed.start(feed.read(spark, history_schema(spec)).dropna(subset=spec.keys), output_path, write)]
+    return [feed.start(feed.read(spark, history_schema(spec)).where(all_present(spec.keys)), output_path, write)]

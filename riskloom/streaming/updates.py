@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.functions.columns import array_literal, array_of, utc_date
+from riskloom.functions.columns import all_present, array_literal, array_of, utc_date
+from riskloom.operators.indicators import slot_of
 from riskloom.operators.profiles import CELL
 from riskloom.operators.updates import loan_key, names_a_loan, newest_versions
 from riskloom.schema import CREDIT, HistorySpec
@@ -42,22 +43,20 @@ def follow_unseen_categories(
     """Count, per UTC day of reporting, the updates that hold a value which training never saw."""
     vocabulary = load_vocabulary(spark, vocabulary_path)
     spec = vocabulary.spec
-    known = [[term.category for term in vocabulary.terms if term.feature == name] for name in spec.features]
-    is_known = F.array_contains(array_literal(known, "array<int>")[F.col("place")], F.col("category"))
+    number, category = map(F.col, CELL)
 
     # Known values are dropped before deduplication, so only the rare unseen ones enter the state.
     daily = (
         feed.read(spark, update_schema(spec))
-        .dropna(subset=[*spec.keys, "reported_at"])
-        .select("*", F.posexplode(array_of(spec.features)).alias("place", "category"))
-        .where(~is_known)
+        .where(all_present([*spec.keys, "reported_at"]))
         .select(
             "update_id",
             "received_at",
             utc_date(F.col("reported_at")).alias("report_day"),
-            array_literal(spec.features, "string")[F.col("place")].alias("feature"),
-            "category",
+            F.posexplode(array_of(spec.features)).alias(*CELL),
         )
+        .where(category.isNotNull() & slot_of(vocabulary, number, category).isNull())
+        .withColumn("feature", array_literal(spec.features, "string")[number])
         .dropDuplicates(["update_id", "feature"])
         .groupBy("report_day", *CELL)
         .agg(F.count("*").alias("n_updates"), F.min("received_at").alias("first_received_at"))

@@ -6,6 +6,7 @@ from riskloom import build_session
 from riskloom.operators.groups import MAX_GROUP_ROWS_SETTING
 from tests.helpers import settings
 from tests.odd_warehouse import write_odd_warehouse
+from tests.planted_signal import write_lender
 
 # Makes a few hundred rows behave like a large table: oversized groups, many partitions and no free
 # broadcasts. The time zone is far from UTC, so that a result which depends on it shows.
@@ -52,6 +53,11 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def lender(tmp_path_factory):
+    return write_lender(tmp_path_factory.mktemp("lender"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, LARGE_TABLE_SETTINGS):
