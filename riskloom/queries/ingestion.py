@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.columns import array_of
 from riskloom.operators import quality
 from riskloom.operators.matrix import ROW_INDEX
-from riskloom.plans import maintenance, staging
+from riskloom.plans import maintenance, wide_parts
 from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import CREDIT, FEATURES, FILE_NAME, LABEL
 from riskloom.sources.inputs import read_histories
@@ -27,8 +27,8 @@ def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage wide counts per delivered file, stack them by column name, and report what each column lacked."""
     tables = Warehouse(spark, data_dir)
-    staging.stage_count_parts(spark, tables.path("credit_history"), tables.output("parts"))
-    return staging.stack_count_parts(spark, tables.output("parts"), tables.output("stack"))
+    wide_parts.stage_count_parts(spark, tables.path("credit_history"), tables.output("parts"))
+    return wide_parts.stack_count_parts(spark, tables.output("parts"), tables.output("stack"))
 
 
 def scan_labels_csv(spark: SparkSession, data_dir: str) -> DataFrame:

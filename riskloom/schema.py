@@ -10,6 +10,9 @@ FEATURES = "features"
 HISTORY_LENGTH = "history_length"
 FILE_NAME = "file_name"
 
+# How older matrices and staged parts spell the history length's column.
+OLD_HISTORY_LENGTH = "history_lenght"
+
 # The category-coded columns of a loan, in the order in which the credit bureau delivers them.
 CREDIT_FEATURES = (
     # Age and term

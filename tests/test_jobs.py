@@ -13,7 +13,7 @@ from riskloom.models.booster import Booster
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.settings import FAST_BALANCED, SLOW_BALANCED, SUBSAMPLED
 from riskloom.operators.profiles import full_profiles
-from riskloom.plans import datasets, features, maintenance, scoring, selection, staging
+from riskloom.plans import datasets, features, maintenance, scoring, selection, staging, wide_parts
 from riskloom.plans.staging import StagedBuild
 from riskloom.plans.training import Experiment
 from riskloom.queries.warehouse import Warehouse
@@ -21,6 +21,7 @@ from riskloom.schema import CREDIT
 from riskloom.sources.inputs import read_histories
 from riskloom.sources.matrices import load_vocabulary, read_matrix
 from riskloom.sources.outputs import current_version, resolve
+from riskloom.sources.parquet import FileRange
 from riskloom.sources.tables import read_table
 from tests.helpers import assert_rows, write_parquet
 from tests.planted_signal import RISKY, SAFE, UNKNOWN
@@ -102,18 +103,29 @@ def test_stages_go_stale_when_files_or_settings_change(spark, tiny, out):
 
 def test_count_parts_have_only_their_own_columns(spark, tiny, out):
     write_parquet(f"{tiny[0]}/train_2", [(5, 1, None, None)], SCHEMA)
-    staging.stage_count_parts(spark, tiny[0], f"{out}/parts", SPEC)
+    wide_parts.stage_count_parts(spark, tiny[0], f"{out}/parts", SPEC)
     files = Path(resolve(spark, f"{out}/parts")).rglob("*.parquet")
     assert sorted(list(pd.read_parquet(file, partitioning=None)) for file in files) == [
         ["id"],
         ["id", "a_0", "a_1", "a_2", "b_1", "b_2"],
         ["id", "a_0", "a_1", "b_1"],
     ]
-    report = staging.stack_count_parts(spark, f"{out}/parts", f"{out}/stack", SPEC)
+    report = wide_parts.stack_count_parts(spark, f"{out}/parts", f"{out}/stack", SPEC)
     assert_rows(report.where("column_name = 'a_2'"), [("a_2", 1, 2, 2, 2)])
     assert_rows(read_table(spark, f"{out}/stack").where("id = 1").select("a_0", "b_2"), [(1, 0), (1, 1)])
 
 
+def test_wide_parts_staged_elsewhere_are_assembled(spark, tiny, out, tmp_path):
+    parts = tmp_path / "parts"
+    write_parquet(parts / "count_0", [(1, 2, 1)], "id bigint, a_10 bigint, a_2 bigint")
+    write_parquet(parts / "count_1", [(2, 4), (5, 1)], "id bigint, b_1 bigint")
+    write_parquet(parts / "share_0", [(1, 0.7, 0.3, 3)], "id bigint, a_10 double, a_2 double, history_lenght int")
+    write_parquet(parts / "share_1", [(2, 1.0, 4), (3, 1.0, 1)], "id bigint, b_1 double, history_lenght int")
+    wide_parts.assemble_parts(spark, str(parts), FileRange("count"), FileRange("share"), out, tiny[1], SPEC)
+    assert read_table(spark, out).columns[1:5] == ["a_2_x", "a_10_x", "b_1_x", "a_2_y"]
+    assert_rows(read_table(spark, out), [(1, 1, 2, 0, 0.3, 0.7, 0, 3, 0), (2, 0, 0, 4, 0, 0, 1, 4, 1)])
+
+
 def test_the_two_sets_are_written_apart(spark, lender, out):
     datasets.split_histories(spark, lender.histories, lender.labels, out, SPEC)
     training, test = (pd.read_parquet(f"{resolve(spark, out)}/is_test={side}") for side in ("false", "true"))
