@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from riskloom.functions.scores import PROBABILITY
 from riskloom.models.settings import LARGEST_CLASS, Settings
 from riskloom.operators.imputation import FillValues, fill_missing
 from riskloom.operators.matrix import Matrix
+from riskloom.operators.scatter import as_lists
 from riskloom.operators.splits import ClassSizes
 from riskloom.schema import FEATURES, LABEL
 from riskloom.session import CONCURRENT_JOBS, checkpointed
@@ -39,11 +41,12 @@ _MAX_CELLS_PER_PARTITION = 32_000_000
 
 
 @contextmanager
-def cached_for_fitting(matrix: Matrix, n_fits: int = 1) -> Iterator[Matrix]:
+def cached_for_fitting(matrix: Matrix, n_fits: int = 1, is_complete: bool = False) -> Iterator[Matrix]:
     """Hold a matrix in executor memory, partitioned to suit ``n_fits`` fits running side by side.
 
     MLlib samples rows by their place in a partition. Partitioning and sorting by the row keys makes
     fits repeatable, and lets a lost partition be rebuilt from the checkpoint exactly as it was.
+    A matrix that ``is_complete`` needs no imputation, so its rows are turned into vectors just once.
     """
     stored = checkpointed(matrix.rows)
     n_cells = stored.count() * len(matrix.columns)
@@ -54,6 +57,8 @@ def cached_for_fitting(matrix: Matrix, n_fits: int = 1) -> Iterator[Matrix]:
         n_cells // _MAX_CELLS_PER_PARTITION + 1,
     )
     rows = stored.repartition(n_partitions, *matrix.row_keys).sortWithinPartitions(*matrix.row_keys)
+    if is_complete:
+        rows = rows.withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
     try:
         yield matrix.with_rows(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
     finally:
@@ -117,9 +122,7 @@ class Booster:
         @F.arrow_udf("array<double>")
         def margins(leaves: pa.Array) -> pa.Array:
             reached = leaves.flatten().to_numpy().astype(np.intp).reshape(len(leaves), len(contributions))
-            stages = contributions[np.arange(len(contributions)), reached].cumsum(axis=1)[:, wanted]
-            offsets = np.arange(len(leaves) + 1, dtype=np.int32) * len(wanted)
-            return pa.ListArray.from_arrays(offsets, stages.ravel())
+            return as_lists(contributions[np.arange(len(contributions)), reached].cumsum(axis=1)[:, wanted])
 
         carried = [name for name in rows.columns if name != FEATURES]
         stages = F.posexplode_outer(margins(vector_to_array(F.col(_OUTPUT)))).alias("stage", "margin")
@@ -161,6 +164,8 @@ class Booster:
 
 def _with_vector(rows: DataFrame, fill_values: FillValues | None) -> DataFrame:
     cells = F.col(FEATURES)
+    if isinstance(rows.schema[FEATURES].dataType, VectorUDT):
+        return rows.withColumn(_VECTOR, cells)
     if fill_values is not None:
         # A column that was empty in training has no fill value, and no tree splits on it.
         filled = fill_missing(cells, tuple(0.0 if value is None else value for value in fill_values))

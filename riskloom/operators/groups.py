@@ -18,7 +18,7 @@ from riskloom.functions.columns import all_present
 from riskloom.operators.running import Running, running_in_blocks, running_in_window
 
 MAX_GROUP_ROWS_SETTING = "spark.riskloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 25_000
 
 # Bounds every broadcast in this module. Should more groups be oversized, the smaller ones take the
 # ordinary route, which is just as exact; none of them can hold over 1/10,000 of the table.
@@ -94,11 +94,16 @@ class Groups:
         )
 
     def join(self, lookup: DataFrame) -> Groups:
-        """Inner join with a table that has at most one row per key."""
-        return self.apply(
-            lambda rows: rows.join(lookup, list(self.keys)),
-            lambda rows: rows.join(F.broadcast(lookup.where(self.is_oversized)), list(self.keys)),
-        )
+        """Keep the groups that ``lookup`` lists, at most once each, and attach its other columns."""
+        keys = list(self.keys)
+
+        def ordinary_join(rows: DataFrame) -> DataFrame:
+            if len(lookup.columns) == len(keys):
+                return rows.join(lookup, keys, "left_semi")
+            # A merge join shares its shuffle and its sort with the windows that follow.
+            return rows.join(lookup.hint("merge"), keys)
+
+        return self.apply(ordinary_join, lambda rows: rows.join(F.broadcast(lookup.where(self.is_oversized)), keys))
 
     def union(self) -> DataFrame:
         """Bring both routes back into one table."""

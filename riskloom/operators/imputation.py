@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import array_literal, nan_to_null
 from riskloom.operators.bounded import small_table
-from riskloom.operators.matrix import PLACE, Matrix
+from riskloom.operators.matrix import Matrix
+from riskloom.operators.scatter import PLACE
 from riskloom.operators.splits import FOLD
 from riskloom.schema import FEATURES
 

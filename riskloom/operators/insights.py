@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import all_present, array_of
 from riskloom.operators.bounded import small_table
 from riskloom.operators.groups import as_lookup
-from riskloom.operators.matrix import PLACE, Matrix
+from riskloom.operators.matrix import Matrix
 from riskloom.operators.metrics import CANDIDATE, auc_of_counts, roc_auc, score_counts, with_outcomes
 from riskloom.operators.profiles import CELL, aggregate_cells, full_profiles
+from riskloom.operators.scatter import PLACE
 from riskloom.operators.splits import ClassSizes, labelled, trainable_labels
 from riskloom.operators.vocabulary import COUNT, SHARE
 from riskloom.operators.weights import CODES, group_histories, history_lengths, portion_column, weigh

@@ -12,16 +12,14 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from riskloom.functions.columns import array_literal, array_of, quoted
-from riskloom.operators.scatter import HistoryScatter
+from riskloom.operators.scatter import PLACE, scatter_histories
 from riskloom.operators.vocabulary import COUNT, Vocabulary
 from riskloom.operators.weights import group_histories, owner_columns, weigh
 from riskloom.schema import CREDIT, FEATURES, HISTORY_LENGTH, LABEL, HistorySpec
 
 ROW_INDEX = "row_index"
-PLACE = "place"
 
 
 @dataclass(frozen=True)
@@ -127,19 +125,16 @@ def encode(history: DataFrame, vocabulary: Vocabulary, owners: DataFrame | None
     only those histories are encoded, and they keep its other columns at no extra shuffle.
     """
     spec = vocabulary.used_spec
-    scatter = HistoryScatter(vocabulary, owner_columns(spec, owners))
+    owner = [*owner_columns(spec, owners), HISTORY_LENGTH]
 
     def vectors_per_partition(rows: DataFrame) -> DataFrame:
-        rows = rows.fillna({HISTORY_LENGTH: 0}).select(*scatter.inputs)
-        schema = StructType([StructField(name, rows.schema[name].dataType) for name in scatter.owner])
-        schema = schema.add("n_rows", LongType()).add(FEATURES, ArrayType(DoubleType()))
-        return rows.sortWithinPartitions(*spec.keys).mapInArrow(scatter, schema)
+        return scatter_histories(rows.fillna({HISTORY_LENGTH: 0}), vocabulary, owner)
 
     # Weighing has brought each ordinary history into one partition, so its vector is complete.
     # An oversized history gives one partial vector per partition that it is read from.
     encoded = weigh(group_histories(history, spec, owners), spec).apply(
         vectors_per_partition,
-        lambda rows: _add_partial_vectors(vectors_per_partition(rows), vocabulary, scatter.owner),
+        lambda rows: _add_partial_vectors(vectors_per_partition(rows), vocabulary, owner),
     )
     return Matrix(encoded.union(), vocabulary)
 

@@ -27,7 +27,7 @@ NULL_ID, BAD_POSITION, REPEATED, CONFLICTING, ACCEPTED = VERDICTS = (
 )
 
 
-def judge_rows(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
+def with_verdicts(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """Give each history row, which must have a ``file_name``, the first ``verdict`` that applies.
 
     ``null_id`` and ``bad_rn`` mark unusable keys. Of identical rows the one in the first file is
@@ -50,13 +50,13 @@ def judge_rows(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
         .union()
         .select(*packed.columns, verdict.alias(VERDICT))
     )
-    judged = usable.unionByName(unusable)
-    return judged.selectExpr(*loan_key(spec), *unpacked(CODES, spec.features), FILE_NAME, VERDICT)
+    checked = usable.unionByName(unusable)
+    return checked.selectExpr(*loan_key(spec), *unpacked(CODES, spec.features), FILE_NAME, VERDICT)
 
 
-def verdicts_per_file(judged: DataFrame) -> DataFrame:
+def verdicts_per_file(checked: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col(VERDICT) == verdict).alias(f"n_{verdict}") for verdict in VERDICTS]
-    return judged.groupBy(FILE_NAME).agg(F.count("*").alias("n_rows"), *counts)
+    return checked.groupBy(FILE_NAME).agg(F.count("*").alias("n_rows"), *counts)
 
 
 def file_feature_profile(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:

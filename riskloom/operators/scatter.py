@@ -1,19 +1,21 @@
-"""The in-task step of matrix encoding: add up neighbouring rows of one history into a dense vector.
+"""The in-task step of building a matrix: add up one owner's neighbouring rows into a dense vector.
 
 Spark does the grouping and the weighing. It has no aggregate that adds into an array by index, and
-spelling that out as hundreds of conditional sums is several times slower than two ``bincount``
-calls per Arrow batch.
+spelling that out as a pivot or as hundreds of conditional sums is several times slower than a
+``bincount`` per Arrow batch. Only one batch is held at a time, however many rows an owner has.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from riskloom.operators.vocabulary import COUNT, SHARE, Vocabulary
 from riskloom.operators.weights import CODES, portion_column
@@ -22,78 +24,104 @@ from riskloom.schema import FEATURES, HISTORY_LENGTH
 # Tasks receive this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PLACE = "place"
+
 _PORTION = portion_column()
 _MAX_CELLS_PER_STEP = 8_000_000
 
-
-class HistoryScatter:
-    """A ``mapInArrow`` function from weighted rows, sorted by key, to ``owner`` columns and a vector.
-
-    It holds one batch at a time, however long a history is.
-    """
-
-    def __init__(self, vocabulary: Vocabulary, owner: Sequence[str]) -> None:
-        spec, terms = vocabulary.used_spec, vocabulary.terms
-        self.keys, self.ticks = list(spec.keys), spec.ticks
-        self.owner = [*owner, HISTORY_LENGTH]
-        self.inputs = [*self.owner, _PORTION, CODES]
-
-        # Nulls and unknown values fall into one spare slot, which no column reads.
-        self.n_slots = len(terms) + 1
-        self.categories = sorted({term.category for term in terms})
-        rank = {category: index for index, category in enumerate(self.categories)}
-        self.slot_of = np.full((len(spec.features), len(rank) + 1), len(terms))
-        for slot, (feature, category) in enumerate(terms):
-            self.slot_of[spec.features.index(feature), rank[category]] = slot
-
-        # Where each matrix column lies in [row count, counts, shares, history length, zero].
-        source = {term.column(COUNT): 1 + slot for slot, term in enumerate(terms)}
-        source |= {term.column(SHARE): 1 + self.n_slots + slot for slot, term in enumerate(terms)}
-        source[HISTORY_LENGTH] = -2
-        self.sources = np.array([source.get(name, -1) for name in vocabulary.columns], dtype=np.intp)
-
-    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, _MAX_CELLS_PER_STEP // max(2 * self.n_slots, len(self.sources)))
-        last_owner = last_sums = None
-        for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-            owners, sums = self._sum_histories(rows)
-            if last_owner is not None:
-                if last_owner.select(self.keys).equals(owners[:1].select(self.keys)):
-                    sums[:1] += last_sums
-                else:
-                    yield self._vectors(last_owner, last_sums)
-            if len(owners) > 1:
-                yield self._vectors(owners[:-1], sums[:-1])
-            last_owner, last_sums = owners[-1:], sums[-1:]
-        if last_owner is not None:
-            yield self._vectors(last_owner, last_sums)
-
-    def _sum_histories(self, rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+Batches = Iterable[pa.RecordBatch]
+
+
+def scatter_histories(rows: DataFrame, vocabulary: Vocabulary, owner: Sequence[str]) -> DataFrame:
+    """Per partition and history: the ``owner`` columns, ``n_rows`` and ``features`` of weighted rows."""
+    spec, terms = vocabulary.used_spec, vocabulary.terms
+    keys, ticks = spec.keys, spec.ticks
+
+    # Nulls and unknown values fall into one spare slot, which no column reads.
+    n_slots = len(terms) + 1
+    categories = {value: rank for rank, value in enumerate(sorted({term.category for term in terms}))}
+    slot_of = np.full((len(spec.features), len(categories) + 1), len(terms))
+    for slot, term in enumerate(terms):
+        slot_of[spec.features.index(term.feature), categories[term.category]] = slot
+
+    # Where each matrix column lies in [row count, counts, shares, history length, zero].
+    source = {term.column(COUNT): 1 + slot for slot, term in enumerate(terms)}
+    source |= {term.column(SHARE): 1 + n_slots + slot for slot, term in enumerate(terms)}
+    source[HISTORY_LENGTH] = -2
+    sources = [source.get(name, -1) for name in vocabulary.columns]
+
+    def add_up(batch: pa.RecordBatch, history: np.ndarray) -> np.ndarray:
+        codes = batch[CODES].flatten()
+        ranks = pc.index_in(codes, pa.array(list(categories))).fill_null(len(categories)).to_numpy()
+        slots = slot_of[np.arange(len(slot_of)), ranks.reshape(len(batch), len(slot_of))]
+        portions = np.repeat(batch[_PORTION].to_numpy().astype(float), len(slot_of))
+        counts, shares = _tally(history, slots, n_slots, None, portions)
+        return np.hstack([np.bincount(history)[:, None], counts, shares], dtype=float)
+
+    def to_vectors(batches: Batches) -> Batches:
+        for owners, sums in _sum_by_owner(batches, keys, owner, add_up, max(2 * n_slots, len(sources))):
+            measures = np.column_stack([sums, owners[HISTORY_LENGTH].to_numpy(), np.zeros(len(owners))])
+            measures[:, 1 + n_slots : -2] /= ticks
+            sized = owners.append_column("n_rows", pa.array(sums[:, 0].astype(np.int64)))
+            yield sized.append_column(FEATURES, as_lists(measures.take(sources, axis=1)))
+
+    schema = _owner_schema(rows, owner).add("n_rows", LongType()).add(FEATURES, ArrayType(DoubleType()))
+    return rows.select(*owner, _PORTION, CODES).sortWithinPartitions(*keys).mapInArrow(to_vectors, schema)
+
+
+def scatter_cells(cells: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per partition and key: ``features`` with each ``value`` at its ``place``, and 0 elsewhere."""
+    owner = [name for name in cells.columns if name not in (PLACE, "value")]
+
+    def add_up(batch: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
+        return _tally(row, batch[PLACE].to_numpy()[:, None], width, batch["value"].to_numpy())[0]
+
+    def to_vectors(batches: Batches) -> Batches:
+        for owners, sums in _sum_by_owner(batches, keys, owner, add_up, width):
+            yield owners.append_column(FEATURES, as_lists(sums))
+
+    schema = _owner_schema(cells, owner).add(FEATURES, ArrayType(DoubleType()))
+    return cells.sortWithinPartitions(*keys).mapInArrow(to_vectors, schema)
+
+
+def as_lists(table: np.ndarray) -> pa.ListArray:
+    """One Arrow list per row of a two-dimensional array."""
+    return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
+
+
+def _sum_by_owner(
+    batches: Batches,
+    keys: Sequence[str],
+    owner: Sequence[str],
+    add_up: Callable[[pa.RecordBatch, np.ndarray], np.ndarray],
+    width: int,
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Yield owners with their sums. A batch's last owner is held back, as its rows may go on in the next."""
+    step = max(1, _MAX_CELLS_PER_STEP // width)
+    held_owner = held_sums = None
+    for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
         is_first = np.arange(len(rows)) == 0
-        for key in rows.select(self.keys).columns:
+        for key in rows.select(keys).columns:
             is_first[1:] |= pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
-        history = np.cumsum(is_first) - 1
-        shape = (history[-1] + 1, self.n_slots)
-
-        slots = self._slots(rows)
-        cells = (slots + history[:, None] * self.n_slots).ravel()
-        portions = np.repeat(rows[_PORTION].to_numpy().astype(float), slots.shape[1])
-        counts = np.bincount(cells, minlength=np.prod(shape)).reshape(shape)
-        shares = np.bincount(cells, portions, minlength=np.prod(shape)).reshape(shape)
-        sums = np.hstack([np.bincount(history)[:, None], counts, shares], dtype=float)
-        return rows.select(self.owner).filter(is_first), sums
-
-    def _slots(self, rows: pa.RecordBatch) -> np.ndarray:
-        if not self.categories:
-            return np.empty((len(rows), 0), dtype=np.intp)
-        ranks = pc.index_in(rows[CODES].flatten(), pa.array(self.categories)).fill_null(len(self.categories))
-        return self.slot_of[np.arange(len(self.slot_of)), ranks.to_numpy().reshape(len(rows), -1)]
-
-    def _vectors(self, owners: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
-        lengths = owners[HISTORY_LENGTH].to_numpy()
-        measures = np.column_stack([sums, lengths, np.zeros(len(owners))])
-        measures[:, 1 + self.n_slots : -2] /= self.ticks
-        offsets = np.arange(len(owners) + 1, dtype=np.int32) * len(self.sources)
-        vectors = pa.ListArray.from_arrays(offsets, measures.take(self.sources, axis=1).ravel())
-        n_rows = pa.array(sums[:, 0].astype(np.int64))
-        return owners.append_column("n_rows", n_rows).append_column(FEATURES, vectors)
+        owners, sums = rows.select(owner).filter(is_first), add_up(rows, np.cumsum(is_first) - 1)
+
+        if held_owner is not None and held_owner.select(keys).equals(owners[:1].select(keys)):
+            sums[:1] += held_sums
+        elif held_owner is not None:
+            yield held_owner, held_sums
+        if len(owners) > 1:
+            yield owners[:-1], sums[:-1]
+        held_owner, held_sums = owners[-1:], sums[-1:]
+    if held_owner is not None:
+        yield held_owner, held_sums
+
+
+def _tally(row: np.ndarray, places: np.ndarray, width: int, *values: np.ndarray | None) -> list[np.ndarray]:
+    """For each of ``values``, its sums by ``row`` and place; None counts instead."""
+    shape = (row[-1] + 1, width)
+    cells = (places + row[:, None] * width).ravel()
+    return [np.bincount(cells, weights, minlength=np.prod(shape)).reshape(shape) for weights in values]
+
+
+def _owner_schema(rows: DataFrame, owner: Sequence[str]) -> StructType:
+    return StructType([StructField(name, rows.schema[name].dataType) for name in owner])

@@ -133,11 +133,11 @@ class ClassSizes:
 
     def largest_class_weight(self) -> Column:
         """Leaves the larger class at 1 and lifts the smaller one to the same total."""
-        return max(self.negatives, self.positives) / self.own_size()
+        return F.try_divide(F.lit(max(self.negatives, self.positives)), self.own_size())
 
     def balanced_weight(self) -> Column:
         """Gives each class half of the total, so the mean weight is 1."""
-        return self.total / (2 * self.own_size())
+        return F.try_divide(F.lit(self.total), 2 * self.own_size())
 
 
 def class_weights(rows: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def stage_count_parts(
     terms = Vocabulary.from_terms({term for layout in layouts for term in layout.terms}, spec).terms
     counts = encode(history, Vocabulary(per_file, terms, tuple(term.column(COUNT) for term in terms)))
     tagged = counts.rows.select(*per_file.keys, FEATURES).join(F.broadcast(file_layouts), FILE_NAME)
-    by_layout = write_table(tagged, scratch_folder(spark), partition_by=[_LAYOUT])
+    by_layout = write_table(tagged.hint("rebalance", FILE_NAME), scratch_folder(spark), partition_by=[_LAYOUT])
 
     with new_version(spark, output_path) as folder:
 

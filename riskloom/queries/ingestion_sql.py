@@ -34,13 +34,13 @@ _PARSED_LINES = r"""(
             CASE WHEN regexp_full_match(field, '[0-9]{1,18}(\.0)?') THEN split_part(field, '.', 1)::BIGINT END
             FOR field IN fields
         ] AS numbers FROM split
-    ), judged AS (
+    ), checked AS (
         SELECT *, len(numbers) = 2 AND numbers[1] IS NOT NULL AND numbers[2] IN (0, 1) AS is_ok FROM numbered
     )
     SELECT file_name, line_no, received_at,
         CASE WHEN is_ok THEN numbers[1] END AS id, CASE WHEN is_ok THEN numbers[2]::INT END AS flag,
         CASE WHEN is_ok THEN 'ok' WHEN trim(line, white_space) = '' THEN 'blank' ELSE 'bad' END AS status
-    FROM judged
+    FROM checked
 )"""
 
 LABEL_LINES = f"SELECT * EXCLUDE (received_at) FROM {_PARSED_LINES}"

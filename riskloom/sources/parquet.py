@@ -81,8 +81,11 @@ def read_declared(
 def read_drifting(spark: SparkSession, path: str, files: FileRange | None = None) -> DataFrame:
     """Stack files whose columns differ, by name and with their ``file_name``. What a file lacks is null."""
     options = {} if files is None else {"basePath": resolve(spark, path)}
-    reader = spark.read.options(mergeSchema=True, **options)
-    return _with_file_name(reader.parquet(*chosen_paths(spark, path, files)))
+    paths = chosen_paths(spark, path, files)
+    merged = spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
+    # Left to itself, Spark would read the folders file_name=7 and file_name=007 as the same number.
+    schema = StructType([StructField(FILE_NAME, StringType()) if f.name == FILE_NAME else f for f in merged])
+    return _with_file_name(spark.read.options(**options).schema(schema).parquet(*paths))
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:

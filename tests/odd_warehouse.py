@@ -19,7 +19,7 @@ FILES = [
     "train_0.parquet",
     "train_10.parquet",
     "train_2.parquet",
-    "train_3.parquet",
+    "train_0\u00e9\U0001f600",
     "train a+b%20{c}[*].parquet",
     "train/nested=1",
     "train",
@@ -111,11 +111,11 @@ def _label_lines(draw):
     # Deliberately corrupted lines, made up for the test, beside usable ones in every allowed spelling.
     usable = ["101,1", "102,0", " 104 ,\t1\r", '"105","0"', "106.0,1.0", "000107,001", "9" * 18 + ",1", "104,0"]
     usable += ['950,"1.0"', "702,0"]
-    unusable = ["", " \t\r", "id,flag", "﻿101,1", "101", "101,1,", "101;1", "101,2", "+101,1", "101,-0"]
-    unusable += ["١٠١,1", "101,1 ", "9" * 19 + ",1", '"101,1"', '" 101",1', '""101"",1', "101.00,1", ","]
-    unusable += ["101,1\n", "101,1 ", "101," + "0" * 19, '"101,1', "\x0b", " " * 20_000 + "note"]
+    unusable = ["", " \t\r", "id,flag", "\ufeff101,1", "101", "101,1,", "101;1", "101,2", "+101,1", "101,-0"]
+    unusable += ["\u0661\u0660\u0661,1", "101,1\u00a0", "9" * 19 + ",1", '"101,1"', '" 101",1', '""101"",1', "101.00,1", ","]
+    unusable += ["101,1\n", "101,1\u2028", "101," + "0" * 19, '"101,1', "\x0b", " " * 20_000 + "note"]
     rows = []
-    for name, day in (("b.csv", 1), ("a.csv", 1), ("é.csv", 1), ("z.csv", 0)):
+    for name, day in (("b.csv", 1), ("a.csv", 1), ("\u00e9.csv", 1), ("z.csv", 0)):
         lines = ["108,1", *draw.sample(usable, 7), *draw.sample(unusable, 18), f"109,{draw.randrange(2)}"]
         rows += [(name, number, line, MARCH + timedelta(day)) for number, line in enumerate(lines, start=1)]
     return {"file_name": pa.string(), "line_no": pa.int64(), "line": pa.string(), "received_at": INSTANT}, rows
@@ -185,7 +185,7 @@ def _curve_points(draw):
 
 
 def _events(draw):
-    kinds = ["click", "Click", "click ", "", "é", "é", "\U0001f600", "￮", None]
+    kinds = ["click", "Click", "click ", "", "\u00e9", "e\u0301", "\U0001f600", "\uffee", None]
     times = [None, *(datetime(2024, 1, day) for day in range(1, 5))]
     rows = [
         (draw.randrange(9), draw.choice(times), draw.choice([7, 7, None, draw.randrange(9)]), draw.choice(kinds))
@@ -203,7 +203,7 @@ def _orders(draw):
             draw.choice(["F", "O", "P", "f", "F ", None]),
             draw.choice([0.0, 99_999.99, 1e5, -0.5, 9.9e14, 1e15, -1e15, NAN, INF, None]),
             draw.choice([None, *(datetime(1996, month, 30, 23) for month in (3, 6, 12))]),
-            draw.choice(["1-URGENT", "5-LOW", "23", " 2", "٣-MEDIUM", "", None]),
+            draw.choice(["1-URGENT", "5-LOW", "23", " 2", "\u0663-MEDIUM", "", None]),
         )
         for key in range(100)
     ]

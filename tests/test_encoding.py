@@ -68,10 +68,9 @@ def test_the_wide_matrix(history, either_route):
     assert_rows(wide, MATRIX)
 
 
-def test_assembling_profiles_gives_the_same_matrix(history):
-    owners = history_lengths(history, SPEC).drop("n_rows")
-    profiles = count_profiles(history, SPEC), recency_profiles(history, SPEC)
-    wide = assemble(owners, *profiles, learn_vocabulary(history, SPEC))
+def test_assembling_profiles_gives_the_same_matrix(history, either_route):
+    staged = count_profiles(history, SPEC), recency_profiles(history, SPEC), history_lengths(history, SPEC)
+    wide = assemble(*staged, learn_vocabulary(history, SPEC)).to_wide(["id"], whole_counts=True)
     assert wide.columns == ["id", *COLUMNS]
     assert_rows(wide, MATRIX)
 

@@ -92,7 +92,8 @@ def test_a_backlog_is_cut_into_batches(spark, tmp_path, out):
 
 
 def test_late_and_redelivered_updates(spark, feed, out, run_with_a_failure):
-    newer, older, rejected = (2, 1, 1, 5, 5, FRIDAY, FRIDAY), (3, 1, 1, 4, 4, MONDAY, FRIDAY), (4, 1, *[None] * 4, FRIDAY)
+    newer, older = (2, 1, 1, 5, 5, FRIDAY, FRIDAY), (3, 1, 1, 4, 4, MONDAY, FRIDAY)
+    rejected = (4, 1, None, 0, 0, MONDAY, FRIDAY)
 
     def start():
         return updates.follow_newest_loans(spark, feed, out, f"{out}-rejected", SPEC)
