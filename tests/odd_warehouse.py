@@ -112,7 +112,8 @@ def _label_lines(draw):
     usable = ["101,1", "102,0", " 104 ,\t1\r", '"105","0"', "106.0,1.0", "000107,001", "9" * 18 + ",1", "104,0"]
     usable += ['950,"1.0"', "702,0"]
     unusable = ["", " \t\r", "id,flag", "\ufeff101,1", "101", "101,1,", "101;1", "101,2", "+101,1", "101,-0"]
-    unusable += ["\u0661\u0660\u0661,1", "101,1\u00a0", "9" * 19 + ",1", '"101,1"', '" 101",1', '""101"",1', "101.00,1", ","]
+    unusable += ["\u0661\u0660\u0661,1", "101,1\u00a0", "9" * 19 + ",1", '"101,1"', '" 101",1']
+    unusable += ['""101"",1', "101.00,1", ","]
     unusable += ["101,1\n", "101,1\u2028", "101," + "0" * 19, '"101,1', "\x0b", " " * 20_000 + "note"]
     rows = []
     for name, day in (("b.csv", 1), ("a.csv", 1), ("\u00e9.csv", 1), ("z.csv", 0)):
