@@ -95,13 +95,17 @@ def assemble_parts(
 ) -> Matrix:
     """Write the matrix of the count parts and share parts in one folder, and return it as read back.
 
-    Only ids that have counts, shares and, if labels are given, a label are kept.
+    Only ids that have counts, shares and, if labels are given, a label are kept. An id in several
+    parts is an error, because shares of partial histories cannot be combined.
     """
     counts, shares = (read_drifting(spark, parts_path, files) for files in (count_files, share_files))
+    for parts in (counts, shares):
+        if split := parts.groupBy(*spec.keys).count().where(F.col("count") > 1).first():
+            raise ValueError(f"{split} spans several parts; build the matrix from the raw histories instead")
     shares = shares.withColumnRenamed(OLD_HISTORY_LENGTH, HISTORY_LENGTH)
     wide, vocabulary = join_counts_and_shares(counts, shares, spec)
     if label_path is not None:
-        wide = wide.join(read_labels(spark, label_path), list(spec.keys))
+        wide = wide.join(read_labels(spark, label_path, spec), list(spec.keys))
     return Matrix.aligned(write_matrix(wide, vocabulary, output_path), vocabulary)
 
 

@@ -6,6 +6,8 @@ they answer in an interactive time. The jobs in ``riskloom.plans`` run the full
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models import search
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.settings import FAMILIES, FAST_BALANCED, PENALTY_KIND, SLOW_BALANCED, SUBSAMPLED, Settings
+from riskloom.models.validation import SearchResult
 from riskloom.operators.bounded import small_table
 from riskloom.operators.matrix import ROW_INDEX
 from riskloom.plans import scoring, selection
@@ -21,8 +24,10 @@ from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import FEATURES
 
 FIT_TREES = 20
-TREES_PER_FOLD = 10
-TREES_PER_SEARCH = 135
+TREES_PER_FOLD = 8
+
+# Shared out among all the fits that a query's searches make.
+SEARCH_TREES = 150
 
 
 def gbt_slow_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three depths by three leaf penalties on five stratified folds, marking the best."""
-    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.DEPTH_AND_PENALTY_GRID))
+    result = _search(Warehouse(spark, data_dir), search.DEPTH_AND_PENALTY_GRID)
     return small_table(
         spark,
         (
@@ -77,7 +82,7 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three depths on five shuffled folds with early stopping, and the trees that a refit should have."""
-    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.EARLY_STOPPED_DEPTH_GRID))
+    result = _search(Warehouse(spark, data_dir), search.EARLY_STOPPED_DEPTH_GRID)
     return small_table(
         spark,
         (
@@ -93,7 +98,7 @@ def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen seeded draws of depth, leaf budget and leaf penalty on one validation set."""
-    result = _experiment(Warehouse(spark, data_dir)).search(_shortened(search.SAMPLED_TREE_SHAPES))
+    result = _search(Warehouse(spark, data_dir), search.SAMPLED_TREE_SHAPES)
     return small_table(
         spark,
         (
@@ -109,7 +114,7 @@ def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole modelling run: tune, cross-validate, refit, test and save each family, and report."""
     tables = Warehouse(spark, data_dir)
-    searches = [_shortened(family) for family in search.FAMILY_SEARCHES]
+    searches = _shortened(search.FAMILY_SEARCHES)
     return _experiment(tables).compare_families(tables.output("comparison"), searches, TREES_PER_FOLD)
 
 
@@ -187,8 +192,13 @@ def _experiment(tables: Warehouse) -> Experiment:
     return Experiment(tables.spark, tables.path("credit_history"), tables.path("credit_target"))
 
 
-def _shortened(full: search.Search) -> search.Search:
-    return replace(full, trial_trees=TREES_PER_SEARCH // full.n_fits)
+def _shortened(searches: Sequence[search.Search]) -> list[search.Search]:
+    trees_per_fit = math.ceil(SEARCH_TREES / sum(full.n_fits for full in searches))
+    return [replace(full, trial_trees=trees_per_fit) for full in searches]
+
+
+def _search(tables: Warehouse, full: search.Search) -> SearchResult:
+    return _experiment(tables).search(*_shortened([full]))
 
 
 def _train(tables: Warehouse, family: Settings) -> DataFrame:

@@ -11,6 +11,7 @@ from riskloom.operators.splits import IS_TEST
 from riskloom.plans import datasets
 from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import FEATURES, HISTORY_LENGTH, LABEL
+from riskloom.sources.tables import read_table
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,9 @@ def modelling_split(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = datasets.split_histories(
         spark, tables.path("credit_history"), tables.path("credit_target"), tables.output("sets")
     )
-    length = sets.cell(HISTORY_LENGTH).cast("int").alias(HISTORY_LENGTH)
-    return sets.rows.select("id", LABEL, length, F.lit(len(sets.columns)).alias("n_features"), IS_TEST)
+    return read_table(spark, tables.output("sets")).select(
+        "id", LABEL, F.col(HISTORY_LENGTH).cast("int"), F.lit(len(sets.columns)).alias("n_features"), IS_TEST
+    )
 
 
 def saved_matrix_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxColumns": 2**17,
 }
 
 

@@ -10,7 +10,6 @@ from riskloom.schema import CREDIT, FILE_NAME, LABEL, HistorySpec
 from riskloom.sources.delimited import WHOLE_NUMBER, is_csv, read_csv
 from riskloom.sources.parquet import FileRange, read_declared
 
-LABELS = "id bigint, flag int"
 LABEL_LINES = "file_name string, line_no bigint, line string, received_at timestamp"
 FOLD_PREDICTIONS = "id bigint, candidate_id bigint, fold int, proba array<double>"
 CURVE_POINTS = (
@@ -28,6 +27,10 @@ def history_schema(spec: HistorySpec = CREDIT) -> StructType:
     return StructType(keys + [StructField(name, IntegerType()) for name in (spec.position, *spec.features)])
 
 
+def label_schema(spec: HistorySpec = CREDIT) -> StructType:
+    return StructType([*history_schema(spec)[: len(spec.keys)], StructField(LABEL, IntegerType())])
+
+
 def update_schema(spec: HistorySpec = CREDIT) -> StructType:
     """A whole history row, with the update's id, when it was reported and when it first arrived."""
     times = [StructField(name, TimestampType()) for name in ("reported_at", "received_at")]
@@ -50,10 +53,10 @@ def read_updates(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) ->
     return read_declared(spark, path, update_schema(spec))
 
 
-def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``id`` and ``flag``, one row per id: from CSV if the path ends in ``.csv``, else from Parquet."""
+def read_labels(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) -> DataFrame:
+    """Read keys and ``flag``, one row per key: from CSV if the path ends in ``.csv``, else from Parquet."""
     if not is_csv(path):
-        return read_declared(spark, path, LABELS)
-    labels = read_csv(spark, path, f"id {WHOLE_NUMBER}, flag double")
+        return read_declared(spark, path, label_schema(spec))
+    labels = read_csv(spark, path, ", ".join([*(f"{key} {WHOLE_NUMBER}" for key in spec.keys), f"{LABEL} double"]))
     flag = F.col(LABEL).try_cast("int")
-    return labels.select(F.col("id").cast("bigint"), F.when(flag == F.col(LABEL), flag).alias(LABEL))
+    return labels.withColumn(LABEL, F.when(flag == F.col(LABEL), flag)).to(label_schema(spec))

@@ -21,6 +21,8 @@ from riskloom.sources.outputs import Version, current_version, new_version, requ
 
 MAX_PARTS = 16
 
+_APPEND, _SUM, _UPSERT = "append", "sum", "upsert"
+
 _PART = "_part"
 _NEWEST_PART = "_newest_part"
 _CLEARED = "_cleared"
@@ -34,19 +36,18 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows. The result keeps showing this state, whatever is published later."""
     version = require_version(spark, path)
-    parts = _read_parts(spark, version)
-    rule = version.facts.get("merge")
-    return parts[0] if rule is None else _MERGES[rule](parts, version.facts["keys"]).drop(_CLEARED)
+    return _merge_parts(spark, version, version.parts)
 
 
 def append_rows(rows: DataFrame, path: str, batch_id: int | None = None) -> None:
-    _write_change(rows, path, "append", (), batch_id)
+    _write_change(rows, path, _APPEND, (), batch_id)
 
 
 def add_totals(rows: DataFrame, path: str, keys: Sequence[str], batch_id: int | None = None) -> None:
     """Add one row of numbers per key to the numbers that are stored for that key."""
-    _write_change(rows, path, "sum", keys, batch_id)
+    _write_change(rows, path, _SUM, keys, batch_id)
 
 
 def upsert_rows(
@@ -64,12 +65,13 @@ def upsert_rows(
     if cleared is not None:
         markers = cleared.select(*keys, F.lit(True).alias(_CLEARED))
         change = change.unionByName(markers, allowMissingColumns=True)
-    _write_change(change, path, "upsert", keys, batch_id)
+    _write_change(change, path, _UPSERT, keys, batch_id)
 
 
-def read_last_upsert(spark: SparkSession, path: str) -> DataFrame:
+def read_last_change(spark: SparkSession, path: str) -> DataFrame:
     """The rows that the newest change brought, without reading the rest of the table."""
-    return _keep_newest(_read_parts(spark, require_version(spark, path))[-1:], ()).drop(_CLEARED)
+    version = require_version(spark, path)
+    return _merge_parts(spark, version, [version.name])
 
 
 def compact_table(spark: SparkSession, path: str) -> None:
@@ -102,12 +104,18 @@ def _write_change(change: DataFrame, path: str, rule: str, keys: Sequence[str],
     write_table(change, path, builds_on=[] if version is None else version.parts, **facts)
 
 
-def _read_parts(spark: SparkSession, version: Version) -> list[DataFrame]:
+def _merge_parts(spark: SparkSession, version: Version, names: Sequence[str]) -> DataFrame:
     schema = StructType.fromJson(version.facts["schema"])
-    return [spark.read.schema(schema).parquet(f"{version.path}/{name}") for name in version.parts]
+    parts = [spark.read.schema(schema).parquet(f"{version.path}/{name}") for name in names]
+    rule = version.facts.get("merge")
+    if rule == _SUM:
+        return _sum(parts, version.facts["keys"])
+    if rule == _UPSERT:
+        return _keep_newest(parts, version.facts["keys"])
+    return _stack(parts)
 
 
-def _stack(parts: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+def _stack(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -125,7 +133,5 @@ def _keep_newest(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         changed = _stack(numbered[1:]).groupBy(*keys).agg(F.max(_PART).alias(_NEWEST_PART))
         is_newest = F.col(_PART) == F.coalesce(_NEWEST_PART, F.lit(0))
         rows = _stack(numbered).join(changed, list(keys), "left").where(is_newest).select(*rows.columns)
-    return rows.where(~F.col(_CLEARED).eqNullSafe(True))
-
-
-_MERGES = {"append": _stack, "sum": _sum, "upsert": _keep_newest}
+    # Only changes have the marker column; a table that was just compacted does not.
+    return rows.where(~F.col(_CLEARED).eqNullSafe(True)).drop(_CLEARED) if _CLEARED in rows.columns else rows

@@ -17,8 +17,8 @@ from riskloom.models.risk_model import RiskModel
 from riskloom.operators.profiles import CELL, count_profiles, recency_profiles
 from riskloom.operators.splits import labelled
 from riskloom.schema import CREDIT, HISTORY_LENGTH, LABEL, HistorySpec
-from riskloom.sources.inputs import LABELS, history_schema
-from riskloom.sources.tables import add_totals, append_rows, read_table, upsert_rows
+from riskloom.sources.inputs import history_schema, label_schema
+from riskloom.sources.tables import add_totals, append_rows, read_last_change, read_table, upsert_rows
 from riskloom.streaming.feeds import Feed
 
 
@@ -55,7 +55,7 @@ def follow_trainable_borrowers(
     small row per borrower, and combines a hot id's rows before the shuffle.
     """
     loans = history_feed.read(spark, history_schema(spec.with_features([]))).withColumn("is_loan", F.lit(True))
-    outcomes = labelled(label_feed.read(spark, LABELS))
+    outcomes = labelled(label_feed.read(spark, label_schema(spec)))
     borrowers = (
         loans.unionByName(outcomes, allowMissingColumns=True)
         .where(all_present(spec.keys))
@@ -82,7 +82,7 @@ def _follow_whole_histories(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         append_rows(batch, loans_path, batch_id)
-        loans, touched = read_table(batch.sparkSession, loans_path), batch.select(*spec.keys).distinct()
-        upsert_rows(compute(loans, owners=touched), output_path, spec.keys, batch_id)
+        touched = read_last_change(spark, loans_path).select(*spec.keys).distinct()
+        upsert_rows(compute(read_table(spark, loans_path), owners=touched), output_path, spec.keys, batch_id)
 
     return [feed.start(feed.read(spark, history_schema(spec)).where(all_present(spec.keys)), output_path, write)]

@@ -20,13 +20,15 @@ from riskloom.sources.matrices import load_vocabulary
 from riskloom.sources.tables import append_rows
 from riskloom.streaming.feeds import Feed
 
+_N_SALTS = 256
+
 
 def follow_newest_loans(
     spark: SparkSession, feed: Feed, output_path: str, quarantine_path: str, spec: HistorySpec = CREDIT
 ) -> list[StreamingQuery]:
     """Keep the newest version of every loan. A late, older version only adds to ``n_versions``."""
     updates = feed.read(spark, update_schema(spec))
-    newest = newest_versions(updates.where(names_a_loan(spec)).dropDuplicates(["update_id"]), spec)
+    newest = newest_versions(_first_copies(updates.where(names_a_loan(spec)), "update_id"), spec)
 
     def quarantine(rejected: DataFrame, batch_id: int) -> None:
         append_rows(rejected, quarantine_path, batch_id)
@@ -46,7 +48,7 @@ def follow_unseen_categories(
     number, category = map(F.col, CELL)
 
     # Known values are dropped before deduplication, so only the rare unseen ones enter the state.
-    daily = (
+    unseen = (
         feed.read(spark, update_schema(spec))
         .where(all_present([*spec.keys, "reported_at"]))
         .select(
@@ -57,8 +59,20 @@ def follow_unseen_categories(
         )
         .where(category.isNotNull() & slot_of(vocabulary, number, category).isNull())
         .withColumn("feature", array_literal(spec.features, "string")[number])
-        .dropDuplicates(["update_id", "feature"])
+    )
+    daily = (
+        _first_copies(unseen, "update_id", "feature")
         .groupBy("report_day", *CELL)
         .agg(F.count("*").alias("n_updates"), F.min("received_at").alias("first_received_at"))
     )
     return [feed.start_upserts(daily, output_path, ["report_day", *CELL])]
+
+
+def _first_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Drop redeliveries.
+
+    Streaming deduplication does not combine rows before its shuffle. So a salted pass first thins out
+    a flood of copies, which would otherwise all meet in one task.
+    """
+    salted = stream.withColumn("salt", F.spark_partition_id() % _N_SALTS)
+    return salted.dropDuplicates([*keys, "salt"]).drop("salt").dropDuplicates(list(keys))

@@ -25,9 +25,8 @@ from riskloom.sources.parquet import FileRange
 from riskloom.sources.tables import read_table
 from tests.helpers import assert_rows, write_parquet
 from tests.planted_signal import RISKY, SAFE, UNKNOWN
-from tests.tiny_history import COLUMNS, LOANS, MATRIX, SCHEMA, SPEC
+from tests.tiny_history import COLUMNS, LOANS, MATRIX, SCHEMA, SPEC, UPDATE_SCHEMA
 
-UPDATE_SCHEMA = f"update_id bigint, {SCHEMA}, reported_at timestamp, received_at timestamp"
 LABELLED_MATRIX = [(*MATRIX[0], 0), (*MATRIX[1], 1), (*MATRIX[2], None)]
 
 
@@ -125,6 +124,10 @@ def test_wide_parts_staged_elsewhere_are_assembled(spark, tiny, out, tmp_path):
     assert read_table(spark, out).columns[1:5] == ["a_2_x", "a_10_x", "b_1_x", "a_2_y"]
     assert_rows(read_table(spark, out), [(1, 1, 2, 0, 0.3, 0.7, 0, 3, 0), (2, 0, 0, 4, 0, 0, 1, 4, 1)])
 
+    write_parquet(parts / "count_2", [(2, 1)], "id bigint, b_1 bigint")
+    with pytest.raises(ValueError, match="spans several parts"):
+        wide_parts.assemble_parts(spark, str(parts), FileRange("count"), FileRange("share"), out, spec=SPEC)
+
 
 def test_the_two_sets_are_written_apart(spark, lender, out):
     datasets.split_histories(spark, lender.histories, lender.labels, out, SPEC)

@@ -30,7 +30,7 @@ def n_saved(odd_dir):
 def few_trees(monkeypatch):
     monkeypatch.setattr(modelling, "FIT_TREES", 3)
     monkeypatch.setattr(modelling, "TREES_PER_FOLD", 2)
-    monkeypatch.setattr(modelling, "TREES_PER_SEARCH", 45)
+    monkeypatch.setattr(modelling, "SEARCH_TREES", 45)
 
 
 def _mean(values):

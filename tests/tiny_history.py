@@ -4,6 +4,8 @@ from riskloom import HistorySpec
 
 SPEC = HistorySpec(("a", "b"))
 SCHEMA = "id bigint, rn int, a int, b int"
+LABEL_SCHEMA = "id bigint, flag int"
+UPDATE_SCHEMA = f"update_id bigint, {SCHEMA}, reported_at timestamp, received_at timestamp"
 
 LOANS = [
     (1, 1, 0, 1),
