@@ -21,9 +21,18 @@ def array_of(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(map(quoted, names))})")
 
 
-def unpacked(array: str, names: Iterable[str]) -> list[str]:
-    """SQL expressions that spread an array column over the named columns."""
-    return [f"{quoted(array)}[{index}] AS {quoted(name)}" for index, name in enumerate(names)]
+def unfused(expression: str) -> str:
+    """The same SQL value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused, several dozen columns become one method that the JVM needs a minute to compile, or refuses
+    to. Spark does not fuse a projection with a higher-order function; it generates small methods then.
+    """
+    return f"aggregate(array(), {expression}, (unchanged, nothing) -> unchanged)"
+
+
+def named(cells: Iterable[tuple[str, str]]) -> list[str]:
+    """A wide projection from pairs of SQL expression and column name."""
+    return [f"{cell if index else unfused(cell)} AS {quoted(name)}" for index, (cell, name) in enumerate(cells)]
 
 
 def array_literal(values: Iterable[object], element_type: str) -> Column:

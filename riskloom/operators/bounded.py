@@ -18,6 +18,11 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Mark a narrow table for broadcasting if it is small; a larger one is left to a shuffle join."""
+    return table.hint("broadcast") if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python tuples. Going through Arrow lets the optimizer see its true size."""
     if isinstance(schema, str):

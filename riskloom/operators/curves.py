@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.columns import finite_or_null
 from riskloom.functions.recency import round_half_even
+from riskloom.operators.bounded import broadcast_if_small
 from riskloom.operators.groups import Groups
 from riskloom.operators.metrics import CANDIDATE
 from riskloom.operators.running import Running
@@ -32,7 +33,7 @@ def stopping_points(points: DataFrame, candidates: DataFrame) -> DataFrame:
         Groups.of(usable, CURVE)
         .with_running(["iter", F.desc("valid_auc")], best=Running(F.max, point))
         .union()
-        .join(candidates.select(CANDIDATE, "patience"), CANDIDATE)
+        .join(broadcast_if_small(candidates.select(CANDIDATE, "patience")), CANDIDATE)
     )
 
     waited = F.col("iter") + F.col("best.earliness")
@@ -58,7 +59,7 @@ def summarise_runs(stops: DataFrame, candidates: DataFrame) -> DataFrame:
         F.avg("best_auc").alias("mean_auc"),
         round_half_even(F.avg("best_iteration")).alias("iteration"),
     )
-    runs = checkpointed(means.join(candidates.select(CANDIDATE, "family"), CANDIDATE))
+    runs = checkpointed(means.join(broadcast_if_small(candidates.select(CANDIDATE, "family")), CANDIDATE))
     winners = best_per_group(runs, ["family"], "mean_auc", RUN).select(*RUN, F.lit(True).alias("is_best"))
     return runs.join(winners, list(RUN), "left").select(
         *RUN,

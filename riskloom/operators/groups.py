@@ -24,6 +24,9 @@ DEFAULT_MAX_GROUP_ROWS = 25_000
 # ordinary route, which is just as exact; none of them can hold over 1/10,000 of the table.
 MAX_OVERSIZED_GROUPS = 10_000
 
+_SALT = "_salt"
+_N_SALTS = 4096
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -43,19 +46,9 @@ class Groups:
         Rows with a null key belong to no group and are dropped.
         """
         rows = rows.where(all_present(keys))
-        max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        # A filter on a plain key column reaches the Parquet reader; a composite key needs a hash.
-        tag = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-        largest = (
-            rows.groupBy(tag.alias("tag"))
-            .count()
-            .where(F.col("count") > max_rows)
-            .orderBy(F.desc("count"))
-            .take(MAX_OVERSIZED_GROUPS)
-        )
-        if not largest:
+        is_oversized = _find_oversized(rows, keys)
+        if is_oversized is None:
             return cls(tuple(keys), rows)
-        is_oversized = tag.isin([group.tag for group in largest])
         return cls(tuple(keys), rows.where(~is_oversized), rows.where(is_oversized), is_oversized)
 
     def apply(self, step: Step, oversized_step: Step | None = None) -> Groups:
@@ -110,11 +103,28 @@ class Groups:
         return self.ordinary if self.oversized is None else self.ordinary.unionByName(self.oversized)
 
 
-def as_lookup(table: DataFrame) -> DataFrame:
-    """Prepare a table that was just aggregated or joined by key for a join with skewed rows.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join with a table of one row per key, spread evenly over the tasks.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. A table that is already partitioned by the key would feed the join directly and rule
-    that out, so it is made to forget its partitioning.
+    The rows of an oversized key are dealt out by the partition that they come from, and only that key's
+    lookup row is repeated to meet them. Sizes are measured now, in one pass over the key columns.
     """
-    return table.hint("rebalance")
+    is_oversized = _find_oversized(rows, keys)
+    if is_oversized is None:
+        return rows.join(lookup, list(keys), how)
+    salt = F.when(is_oversized, F.spark_partition_id() % _N_SALTS).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_oversized, _N_SALTS - 1).otherwise(0))
+    repeated = lookup.withColumn(_SALT, F.explode(all_salts))
+    return rows.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _find_oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition on ``keys`` that picks the oversized groups, or None if there are none."""
+    max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    # A filter on a plain key column reaches the Parquet reader; a composite key needs a hash.
+    tag = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
+    sizes = rows.groupBy(tag.alias("tag")).count().where(F.col("count") > max_rows)
+    tags = [group.tag for group in sizes.orderBy(F.desc("count")).take(MAX_OVERSIZED_GROUPS)]
+    if None in tags:
+        return tag.isNull() | tag.isin(tags)
+    return tag.isin(tags) if tags else None

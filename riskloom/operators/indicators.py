@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, array_literal, array_of, quoted
+from riskloom.functions.columns import all_present, array_literal, quoted, unfused
 from riskloom.operators.vocabulary import Vocabulary
 
-
-def slot_of(vocabulary: Vocabulary, feature_number: Column, category: Column) -> Column:
-    """The slot of a value of the numbered feature; null if the value is null or unknown."""
-    slots: dict[str, dict[int | str, int]] = {feature: {} for feature in vocabulary.spec.features}
-    for slot, term in enumerate(vocabulary.terms):
-        slots[term.feature][term.category] = slot
-    known = array_literal(map(list, slots.values()), f"array<{vocabulary.category_type}>")
-    numbers = array_literal((list(own.values()) for own in slots.values()), "array<int>")
-    return F.get(numbers[feature_number], F.array_position(known[feature_number], category).cast("int") - 1)
+_NO_SLOT = -1
 
 
 def sparse_indicators(history: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Keys and position of each row, the number of indicators (``width``) and the slots that are 1."""
-    spec = vocabulary.spec
-    slots = F.transform(array_of(spec.features), lambda code, number: slot_of(vocabulary, number, code))
+    spec, category_type = vocabulary.spec, vocabulary.category_type
+    slots_by_feature: dict[str, dict[int | str, int]] = defaultdict(dict)
+    for slot, (feature, category) in enumerate(vocabulary.terms):
+        slots_by_feature[feature][category] = slot
+
+    lookups = []
+    for feature, slots in slots_by_feature.items():
+        slot_of = F.map_from_arrays(array_literal(slots, category_type), array_literal(slots.values(), "int"))
+        lookups.append(F.coalesce(F.try_element_at(slot_of, quoted(feature)), F.lit(_NO_SLOT)))
     return history.where(all_present(spec.keys)).select(
         *spec.keys,
         spec.position,
-        F.lit(len(vocabulary.terms)).alias("width"),
-        F.array_compact(slots).alias("ones"),
+        F.expr(unfused(str(len(vocabulary.terms)))).alias("width"),
+        F.array_remove(F.array(*lookups).cast("array<int>"), _NO_SLOT).alias("ones"),
     )
 
 

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, array_of
+from riskloom.functions.columns import all_present
 from riskloom.operators.bounded import small_table
-from riskloom.operators.groups import as_lookup
 from riskloom.operators.matrix import Matrix
 from riskloom.operators.metrics import CANDIDATE, auc_of_counts, roc_auc, score_counts, with_outcomes
+from riskloom.operators.packing import pack
 from riskloom.operators.profiles import CELL, aggregate_cells, full_profiles
 from riskloom.operators.scatter import PLACE
 from riskloom.operators.splits import ClassSizes, labelled, trainable_labels
 from riskloom.operators.vocabulary import COUNT, SHARE
-from riskloom.operators.weights import CODES, group_histories, history_lengths, portion_column, weigh
+from riskloom.operators.weights import group_histories, history_lengths, portion_column, weigh
 from riskloom.schema import CREDIT, HISTORY_LENGTH, LABEL, HistorySpec
 from riskloom.session import checkpointed
 
@@ -87,7 +87,7 @@ def auc_by_history_length(
         end = "+" if next_start is None else "" if next_start == start + 1 else f"-{next_start - 1}"
         band = F.when(F.col(HISTORY_LENGTH) >= start, f"{start}{end}").otherwise(band)
     borrowers = labels.join(history_lengths(history, spec), list(spec.keys), "left")
-    scored = with_outcomes(predictions, as_lookup(borrowers))
+    scored = with_outcomes(predictions, borrowers)
     return roc_auc(scored.withColumn("band", band), [CANDIDATE, "band"])
 
 
@@ -96,9 +96,7 @@ def approx_category_reach(history: DataFrame, spec: HistorySpec = CREDIT, precis
 
     Only sketches of ``2 ** precision`` registers are shuffled; the default has a standard error of 0.8%.
     """
-    packed = history.where(all_present(spec.keys)).select(
-        F.xxhash64(*spec.keys).alias("owner"), array_of(spec.features).alias(CODES)
-    )
+    packed = pack(history.where(all_present(spec.keys)), spec).withColumn("owner", F.xxhash64(*spec.keys))
     holders = F.approx_count_distinct("owner", rsd=1.11 / 2 ** (precision / 2))
     return aggregate_cells(packed, spec, [], F.count("*").alias("n_rows"), holders.alias("approx_ids"))
 

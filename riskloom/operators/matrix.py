@@ -13,7 +13,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import array_literal, array_of, quoted
+from riskloom.functions.columns import array_literal, array_of, named, quoted
 from riskloom.operators.scatter import PLACE, scatter_histories
 from riskloom.operators.vocabulary import COUNT, Vocabulary
 from riskloom.operators.weights import group_histories, owner_columns, weigh
@@ -76,10 +76,10 @@ class Matrix:
         encoded here, but a handed-over one may hold anything in those columns.
         """
         whole = {HISTORY_LENGTH, *(term.column(COUNT) for term in self.vocabulary.terms)}
-        cells = [
-            f"{FEATURES}[{place}]{'::bigint' if whole_counts and name in whole else ''} AS {quoted(name)}"
+        cells = named(
+            (f"{FEATURES}[{place}]{'::bigint' if whole_counts and name in whole else ''}", name)
             for place, name in enumerate(self.columns)
-        ]
+        )
         return self.rows.selectExpr(*map(quoted, before), *cells, *map(quoted, after))
 
     def cell(self, column: str) -> Column:

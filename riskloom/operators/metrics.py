@@ -20,6 +20,7 @@ from riskloom.functions.scores import (
     hard_label,
     positive_probability,
 )
+from riskloom.operators.groups import salted_join
 from riskloom.operators.running import BLOCK, Running, in_range_blocks, row_number, running_in_blocks
 from riskloom.operators.splits import FOLD, labelled
 from riskloom.schema import LABEL
@@ -35,12 +36,9 @@ def with_decisions(predictions: DataFrame) -> DataFrame:
 
 
 def with_outcomes(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Logged predictions as scored rows: those with a candidate, fold, probability and known outcome.
-
-    Both sides reach the join straight from a shuffle, so adaptive execution splits a hot id.
-    """
+    """Logged predictions as scored rows: those with a candidate, fold, probability and known outcome."""
     usable = with_decisions(predictions).where(all_present([CANDIDATE, FOLD, PROBABILITY]))
-    return usable.join(labelled(labels), "id")
+    return salted_join(usable, labelled(labels), ["id"])
 
 
 def prediction_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

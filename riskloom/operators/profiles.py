@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import array_literal
-from riskloom.operators.weights import CODES, group_histories, owner_columns, portion_column, weigh
+from riskloom.operators.packing import CODES
+from riskloom.operators.weights import group_histories, owner_columns, portion_column, weigh
 from riskloom.schema import CREDIT, HISTORY_LENGTH, HistorySpec
 
 CELL = ("feature", "category")
@@ -25,7 +26,7 @@ def aggregate_cells(
 
     Features are grouped by their number and named afterwards, which keeps the hash keys fixed-width.
     """
-    cells = rows.select("*", F.posexplode_outer(CODES).alias(*CELL))
+    cells = rows.drop(*CELL).select("*", F.posexplode_outer(CODES).alias(*CELL))
     if not keep_nulls:
         cells = cells.where(F.col("category").isNotNull())
     names = array_literal(spec.features, "string")

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, array_literal, array_of, unpacked
+from riskloom.functions.columns import all_present, array_literal, array_of
 from riskloom.functions.labels import is_known
 from riskloom.operators.groups import Groups
+from riskloom.operators.packing import CODES, pack, unpack
 from riskloom.operators.profiles import CELL, aggregate_cells, count_profiles
 from riskloom.operators.running import row_number
 from riskloom.operators.updates import loan_key
 from riskloom.operators.vocabulary import category_counts
-from riskloom.operators.weights import CODES
 from riskloom.schema import CREDIT, FILE_NAME, LABEL, HistorySpec
 
 VERDICT = "verdict"
@@ -34,7 +34,7 @@ def with_verdicts(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     spared and the others are ``repeated``. Different rows for one loan are all ``conflicting``,
     since nothing tells which is right. The rest is ``accepted``, and has one row per loan.
     """
-    packed = history.select(FILE_NAME, *loan_key(spec), array_of(spec.features).alias(CODES))
+    packed = pack(history, spec)
     has_owner = all_present(spec.keys)
     has_loan = has_owner & (F.col(spec.position) >= 1)
     unusable = packed.where(~F.coalesce(has_loan, F.lit(False))).withColumn(
@@ -50,8 +50,7 @@ def with_verdicts(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
         .union()
         .select(*packed.columns, verdict.alias(VERDICT))
     )
-    checked = usable.unionByName(unusable)
-    return checked.selectExpr(*loan_key(spec), *unpacked(CODES, spec.features), FILE_NAME, VERDICT)
+    return unpack(usable.unionByName(unusable), spec)
 
 
 def verdicts_per_file(checked: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def verdicts_per_file(checked: DataFrame) -> DataFrame:
 
 def file_feature_profile(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """Per file and feature: nulls, range, most frequent value, and values that no other file has."""
-    packed = history.select(FILE_NAME, array_of(spec.features).alias(CODES))
+    packed = pack(history, spec)
     cells = aggregate_cells(packed, spec, [FILE_NAME], F.count("*").alias("n"), keep_nulls=True)
     # After counting, a value has one row per file that holds it, however many loans do.
     cells = cells.withColumn("n_files", F.count("*").over(Window.partitionBy(*CELL)))

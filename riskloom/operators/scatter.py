@@ -17,8 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from riskloom.operators.packing import CODES
 from riskloom.operators.vocabulary import COUNT, SHARE, Vocabulary
-from riskloom.operators.weights import CODES, portion_column
+from riskloom.operators.weights import portion_column
 from riskloom.schema import FEATURES, HISTORY_LENGTH
 
 # Tasks receive this module's code with their closure, so executors need not have the package.
@@ -32,17 +33,27 @@ _MAX_CELLS_PER_STEP = 8_000_000
 Batches = Iterable[pa.RecordBatch]
 
 
+class _SlotFinder:
+    """Looks up packed feature values. Nulls and unknown values get one spare slot after the known ones."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        terms, features = vocabulary.terms, vocabulary.used_spec.features
+        self.spare = len(terms)
+        self._ranks = {value: rank for rank, value in enumerate(sorted({term.category for term in terms}))}
+        self._slots = np.full((len(features), len(self._ranks) + 1), self.spare, dtype=np.int32)
+        for slot, term in enumerate(terms):
+            self._slots[features.index(term.feature), self._ranks[term.category]] = slot
+
+    def __call__(self, codes: pa.ListArray) -> np.ndarray:
+        ranks = pc.index_in(codes.flatten(), pa.array(list(self._ranks))).fill_null(len(self._ranks))
+        n_features = len(self._slots)
+        return self._slots[np.arange(n_features), ranks.to_numpy().reshape(len(codes), n_features)]
+
+
 def scatter_histories(rows: DataFrame, vocabulary: Vocabulary, owner: Sequence[str]) -> DataFrame:
     """Per partition and history: the ``owner`` columns, ``n_rows`` and ``features`` of weighted rows."""
-    spec, terms = vocabulary.used_spec, vocabulary.terms
-    keys, ticks = spec.keys, spec.ticks
-
-    # Nulls and unknown values fall into one spare slot, which no column reads.
-    n_slots = len(terms) + 1
-    categories = {value: rank for rank, value in enumerate(sorted({term.category for term in terms}))}
-    slot_of = np.full((len(spec.features), len(categories) + 1), len(terms))
-    for slot, term in enumerate(terms):
-        slot_of[spec.features.index(term.feature), categories[term.category]] = slot
+    terms, keys, ticks = vocabulary.terms, vocabulary.spec.keys, vocabulary.spec.ticks
+    find_slots, n_slots = _SlotFinder(vocabulary), len(terms) + 1
 
     # Where each matrix column lies in [row count, counts, shares, history length, zero].
     source = {term.column(COUNT): 1 + slot for slot, term in enumerate(terms)}
@@ -51,10 +62,8 @@ def scatter_histories(rows: DataFrame, vocabulary: Vocabulary, owner: Sequence[s
     sources = [source.get(name, -1) for name in vocabulary.columns]
 
     def add_up(batch: pa.RecordBatch, history: np.ndarray) -> np.ndarray:
-        codes = batch[CODES].flatten()
-        ranks = pc.index_in(codes, pa.array(list(categories))).fill_null(len(categories)).to_numpy()
-        slots = slot_of[np.arange(len(slot_of)), ranks.reshape(len(batch), len(slot_of))]
-        portions = np.repeat(batch[_PORTION].to_numpy().astype(float), len(slot_of))
+        slots = find_slots(batch[CODES])
+        portions = np.repeat(batch[_PORTION].to_numpy().astype(float), slots.shape[1])
         counts, shares = _tally(history, slots, n_slots, None, portions)
         return np.hstack([np.bincount(history)[:, None], counts, shares], dtype=float)
 

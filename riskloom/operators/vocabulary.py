@@ -12,10 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, array_of
+from riskloom.functions.columns import all_present
 from riskloom.operators.bounded import collect_bounded, small_table
+from riskloom.operators.packing import pack
 from riskloom.operators.profiles import aggregate_cells
-from riskloom.operators.weights import CODES
 from riskloom.schema import CREDIT, HISTORY_LENGTH, HistorySpec
 
 # More values than this mean that some feature is an amount or an id rather than a category.
@@ -107,7 +107,7 @@ class Vocabulary:
 
 def category_counts(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:
     """``n_rows`` per ``feature`` and ``category``, over the rows that belong to a history."""
-    packed = history.where(all_present(spec.keys)).select(array_of(spec.features).alias(CODES))
+    packed = pack(history.where(all_present(spec.keys)), spec)
     return aggregate_cells(packed, spec, [], F.count("*").alias("n_rows"))
 
 

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import all_present, array_of
 from riskloom.functions.recency import portion_ticks, weight_ticks
 from riskloom.operators.groups import Groups
+from riskloom.operators.packing import CODES
 from riskloom.operators.running import row_number
 from riskloom.schema import CREDIT, HISTORY_LENGTH, HistorySpec
 
-CODES = "_codes"
-
 
 def weight_column(variant: int = 0) -> str:
     return f"_weight_{variant}"

@@ -11,14 +11,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, array_of, quoted
+from riskloom.functions.columns import all_present, quoted
 from riskloom.operators.assembly import fill_zero, join_counts_and_shares
 from riskloom.operators.bounded import collect_bounded, small_table
 from riskloom.operators.matrix import Matrix, encode
+from riskloom.operators.packing import pack
 from riskloom.operators.profiles import CELL, aggregate_cells
 from riskloom.operators.quality import column_coverage
 from riskloom.operators.vocabulary import COUNT, Term, Vocabulary
-from riskloom.operators.weights import CODES
 from riskloom.schema import CREDIT, FEATURES, FILE_NAME, HISTORY_LENGTH, OLD_HISTORY_LENGTH, HistorySpec
 from riskloom.session import checkpointed, run_concurrently, scratch_folder
 from riskloom.sources.inputs import read_histories, read_labels
@@ -111,10 +111,9 @@ def assemble_parts(
 
 def _find_layouts(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, list[Row]]:
     """A small table with each file's layout, and the ``terms`` of each distinct layout."""
-    packed = history.select(FILE_NAME, array_of(spec.features).alias(CODES))
     term = F.when(F.col("category").isNotNull(), F.struct(*CELL))
     files = checkpointed(
-        aggregate_cells(packed, spec, [FILE_NAME], F.count("*"), keep_nulls=True)
+        aggregate_cells(pack(history, spec), spec, [FILE_NAME], F.count("*"), keep_nulls=True)
         .groupBy(FILE_NAME)
         .agg(F.sort_array(F.collect_list(term)).alias("terms"))
         .withColumn(_LAYOUT, F.md5(F.to_json("terms")))

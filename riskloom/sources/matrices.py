@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from riskloom.functions.columns import quoted
+from riskloom.functions.columns import named, quoted
 from riskloom.functions.labels import as_flag
 from riskloom.operators.matrix import ROW_INDEX, Matrix
 from riskloom.operators.vocabulary import Vocabulary
@@ -56,7 +56,7 @@ def write_matrix_csv(wide: DataFrame, path: str) -> None:
         for field in wide.schema
     ]
     header = [_UNNAMED if name == ROW_INDEX else name for name in wide.columns]
-    write_csv(wide.selectExpr(*cells).toDF(*header), path)
+    write_csv(wide.selectExpr(*named(zip(cells, header, strict=True))), path)
 
 
 def read_matrix_csv(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) -> DataFrame:

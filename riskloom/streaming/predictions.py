@@ -17,7 +17,7 @@ def follow_prediction_metrics(
 ) -> list[StreamingQuery]:
     """Keep each candidate's decision counts and summed loss current.
 
-    The label join runs inside each batch, where adaptive execution can split a hot id.
+    The label join runs inside each batch, where a hot id can be found and salted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import all_present, array_literal, array_of, utc_date
-from riskloom.operators.indicators import slot_of
+from riskloom.operators.packing import pack, unpack
 from riskloom.operators.profiles import CELL
 from riskloom.operators.updates import loan_key, names_a_loan, newest_versions
 from riskloom.schema import CREDIT, HistorySpec
@@ -28,13 +28,13 @@ def follow_newest_loans(
 ) -> list[StreamingQuery]:
     """Keep the newest version of every loan. A late, older version only adds to ``n_versions``."""
     updates = feed.read(spark, update_schema(spec))
-    newest = newest_versions(_first_copies(updates.where(names_a_loan(spec)), "update_id"), spec)
+    usable = _first_copies(pack(updates.where(names_a_loan(spec)), spec), "update_id")
 
     def quarantine(rejected: DataFrame, batch_id: int) -> None:
         append_rows(rejected, quarantine_path, batch_id)
 
     return [
-        feed.start_upserts(newest, output_path, loan_key(spec)),
+        feed.start_upserts(unpack(newest_versions(usable, spec), spec), output_path, loan_key(spec)),
         feed.start(updates.where(~names_a_loan(spec)), quarantine_path, quarantine),
     ]
 
@@ -46,6 +46,7 @@ def follow_unseen_categories(
     vocabulary = load_vocabulary(spark, vocabulary_path)
     spec = vocabulary.spec
     number, category = map(F.col, CELL)
+    known = ([term.category for term in vocabulary.terms if term.feature == name] for name in spec.features)
 
     # Known values are dropped before deduplication, so only the rare unseen ones enter the state.
     unseen = (
@@ -57,7 +58,7 @@ def follow_unseen_categories(
             utc_date(F.col("reported_at")).alias("report_day"),
             F.posexplode(array_of(spec.features)).alias(*CELL),
         )
-        .where(category.isNotNull() & slot_of(vocabulary, number, category).isNull())
+        .where(~F.array_contains(array_literal(known, "array<int>")[number], category))
         .withColumn("feature", array_literal(spec.features, "string")[number])
     )
     daily = (

@@ -4,21 +4,10 @@ import pytest
 
 from riskloom import build_session
 from riskloom.operators.groups import MAX_GROUP_ROWS_SETTING
-from tests.helpers import settings
+from tests.helpers import LARGE_TABLE_SETTINGS, settings
 from tests.odd_warehouse import write_odd_warehouse
 from tests.planted_signal import write_lender
 
-# Makes a few hundred rows behave like a large table: oversized groups, many partitions and no free
-# broadcasts. The time zone is far from UTC, so that a result which depends on it shows.
-LARGE_TABLE_SETTINGS = {
-    MAX_GROUP_ROWS_SETTING: "12",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    "spark.sql.session.timeZone": "Pacific/Auckland",
-    "spark.sql.shuffle.partitions": "3",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():

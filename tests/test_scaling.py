@@ -1,13 +1,14 @@
 """The shape of the plans: what is read, what is shuffled, and what happens to a hot key."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import groups, insights, metrics, splits
-from riskloom.operators.bounded import small_table
-from riskloom.operators.groups import Groups
+from riskloom.operators import groups, metrics, splits
+from riskloom.operators.bounded import broadcast_if_small, small_table
+from riskloom.operators.groups import Groups, salted_join
 from riskloom.operators.matrix import encode
 from riskloom.operators.profiles import count_profiles, full_profiles
 from riskloom.operators.running import (
@@ -18,21 +19,12 @@ from riskloom.operators.running import (
     running_in_blocks,
     running_in_window,
 )
-from riskloom.operators.updates import apply_updates
 from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
 from riskloom.operators.weights import group_histories, weigh
 from riskloom.queries.warehouse import Warehouse
-from tests.helpers import assert_rows, final_plan, settings
+from tests.helpers import LARGE_TABLE_SETTINGS, assert_rows, final_plan, settings
 from tests.tiny_history import SPEC
 
-# Scales the thresholds for splitting a skewed join down to a few thousand rows.
-SMALL_SKEW = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-}
-
 
 @pytest.fixture
 def skewed(spark):
@@ -109,15 +101,18 @@ def test_no_rank_or_metric_gathers_rows_in_one_task(spark, sample_dir):
         assert "SinglePartition" not in final_plan(metric(scored, ["candidate_id"]))
 
 
-def test_joins_on_a_hot_key_are_split(spark, skewed):
-    labels = spark.range(4_000).selectExpr("id", "int(id % 2) AS flag")
-    predictions = skewed.selectExpr("id", "1 AS candidate_id", "a AS fold", "array(0, rn / 30001) AS proba")
-    one_loan = skewed.selectExpr("id", "int(id % 2) AS rn", "hash(rn) AS a", "hash(rn, 1) AS b")
-    updates = one_loan.where("id > 3000").selectExpr("*", "id AS update_id", "timestamp(NULL) AS reported_at")
-    with settings(spark, SMALL_SKEW):
-        for rows in (
-            metrics.log_loss(metrics.with_outcomes(predictions, labels), ["fold"]),
-            insights.auc_by_history_length(predictions, labels, skewed, spec=SPEC),
-            apply_updates(one_loan, updates, SPEC),
-        ):
-            assert "skew=true" in final_plan(rows)
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "1", "NULL"])
+def test_a_salted_join_is_a_plain_join_without_a_straggler(spark, skewed, how, hot_key):
+    rows = skewed.withColumn("id", F.expr(f"if(id = 0, {hot_key}, id)"))
+    lookup = spark.range(0, 4_000, 2).withColumn("half", F.col("id") / 2)
+    with settings(spark, LARGE_TABLE_SETTINGS | {"spark.sql.shuffle.partitions": "16"}):
+        joined = salted_join(rows, lookup, ["id"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(lookup, "id", how).collect()))
+    assert max(Counter(row.task for row in joined).values()) < 5_000
+
+
+def test_only_a_small_table_is_broadcast(spark, as_if_large):
+    for n_rows, is_broadcast in ((3, True), (4, False)):
+        joined = spark.range(10).join(broadcast_if_small(spark.range(n_rows), max_rows=3), "id")
+        assert ("BroadcastExchange" in final_plan(joined)) == is_broadcast
