@@ -18,6 +18,7 @@ from riskloom.operators.bounded import small_table
 from riskloom.plans import datasets, features, maintenance, scoring, selection
 from riskloom.plans.staging import StagedBuild
 from riskloom.plans.training import Experiment
+from riskloom.schema import FILE_NAME
 from riskloom.session import build_session
 from riskloom.sources.parquet import FileRange
 from riskloom.streaming.feeds import Feed, await_all
@@ -59,7 +60,7 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
 @_command("validate", "histories", "output", "--prefix")
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort delivered loans into accepted and quarantined rows."""
-    return maintenance.validate_histories(spark, args.histories, args.output, files=_files(args))
+    return maintenance.validate_histories(spark, args.histories, args.output, files=_files(args)).sort(FILE_NAME)
 
 
 @_command("merge-updates", "histories", "updates", "output", "quarantine")

@@ -9,6 +9,7 @@ deleted. One job at a time may write to a path.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import SparkSession
 
 from riskloom.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 
@@ -48,6 +51,7 @@ def new_version(spark: SparkSession, path: str, **facts: Any) -> Iterator[str]:
     folder = f"{path}/v{_number(names[-1]) + 1 if names else 1:06d}"
     yield folder
     filesystem.write_text(spark, f"{folder}/{_MANIFEST}", json.dumps(facts))
+    log.info("published %s", folder)
 
 
 def current_version(spark: SparkSession, path: str) -> Version | None:

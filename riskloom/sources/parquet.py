@@ -31,7 +31,8 @@ class SchemaError(ValueError):
 class FileRange:
     """``count`` files (all if None) from ``offset`` on, among those whose names start with ``prefix``.
 
-    Names sort as text, so ``train_10`` comes before ``train_2``.
+    Names sort as text, so ``train_10`` comes before ``train_2``. A range with a ``count`` may lie
+    beyond the last file. Asking for all files and finding none is an error.
     """
 
     prefix: str = "train"
@@ -48,12 +49,17 @@ def chosen_paths(spark: SparkSession, path: str, files: FileRange | None) -> lis
     folder = resolve(spark, path)
     if files is None:
         return [folder]
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"{path} does not exist")
     entries = {
         unquote(entry.removeprefix(_PARTITION_PREFIX)) if entry.startswith(_PARTITION_PREFIX) else entry: entry
         for entry in filesystem.list_names(spark, folder)
         if not entry.startswith(("_", "."))
     }
-    return [filesystem.literal_path(f"{folder}/{entries[name]}") for name in files.choose(entries)]
+    chosen = files.choose(entries)
+    if not chosen and files.count is None:
+        raise FileNotFoundError(f"no file in {path} matches {files}")
+    return [filesystem.literal_path(f"{folder}/{entries[name]}") for name in chosen]
 
 
 def read_declared(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
 from riskloom.sources.tables import has_batch, upsert_rows
 
@@ -27,11 +27,14 @@ class Feed:
     max_bytes_per_batch: int = 64 * 2**30
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """The files' rows in the declared types. Integers may be stored in any width."""
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        widest = [StructField(f.name, LongType()) if isinstance(f.dataType, IntegralType) else f for f in declared]
         # By default Spark skips files whose modification time is over a week behind the newest one.
         reader = spark.readStream.options(
             recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch, maxFileAge="36500d"
         )
-        return reader.schema(schema).parquet(self.path)
+        return reader.schema(StructType(widest)).parquet(self.path).to(declared)
 
     def start(self, stream: DataFrame, table_path: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``write``.

@@ -81,10 +81,10 @@ def test_profiles_are_current_after_every_delivery(spark, feed, out, run_with_a_
     assert_rows(read_table(spark, out), in_one_batch(small_table(spark, first + late, SCHEMA), SPEC))
 
 
-def test_a_backlog_is_cut_into_batches(spark, tmp_path, out):
+def test_a_backlog_of_mixed_integer_widths_is_cut_into_batches(spark, tmp_path, out):
     feed = Feed(str(tmp_path / "feed"), max_bytes_per_batch=1)
-    for loan in LOANS[:3]:
-        _deliver(feed, [loan])
+    for loan, width in zip(LOANS[:3], (" tinyint", " int", " bigint"), strict=True):
+        _deliver(feed, [loan], SCHEMA.replace(" int", width))
     await_all(histories.follow_count_profiles(spark, feed, out, SPEC))
     assert current_version(spark, out).facts["batch_id"] == 2
     assert_rows(read_table(spark, out), count_profiles(small_table(spark, LOANS[:3], SCHEMA), SPEC))
