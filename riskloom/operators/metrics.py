@@ -21,7 +21,14 @@ from riskloom.functions.scores import (
     positive_probability,
 )
 from riskloom.operators.groups import salted_join
-from riskloom.operators.running import BLOCK, Running, in_range_blocks, row_number, running_in_blocks
+from riskloom.operators.running import (
+    BLOCK,
+    Running,
+    in_range_blocks,
+    one_task_per_block,
+    row_number,
+    running_in_blocks,
+)
 from riskloom.operators.splits import FOLD, labelled
 from riskloom.schema import LABEL
 
@@ -69,7 +76,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABIL
 
 def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``roc_auc`` from ``score_counts``: pairs are won inside blocks of scores, then between blocks."""
-    blocks = in_range_blocks(counts, [*by, "score"])
+    blocks = one_task_per_block(in_range_blocks(counts, [*by, "score"]))
     per_block = _add_up_wins(_with_tied_wins(blocks), [*by, BLOCK], "score")
     return _wins_to_auc(_add_up_wins(per_block, by, BLOCK))
 

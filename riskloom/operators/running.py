@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, shuffle_partitions
 
 BLOCK = "_block"
 _SOURCE = "_source"
@@ -45,6 +45,11 @@ def in_range_blocks(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame
     )
 
 
+def one_task_per_block(blocks: DataFrame) -> DataFrame:
+    """Partition blocks for a window. Hashing them would pile some up in one task and leave others idle."""
+    return blocks.repartitionById(shuffle_partitions(blocks.sparkSession), BLOCK)
+
+
 def running_in_window(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], **totals: Running
 ) -> DataFrame:
@@ -81,7 +86,7 @@ def running_in_blocks(
         for name, total in totals.items()
         for column in filter(None, (name, total.group_total))
     }
-    continued = running_in_window(headed, [*by, BLOCK], [_IS_ROW, *order], **carried)
+    continued = running_in_window(one_task_per_block(headed), [*by, BLOCK], [_IS_ROW, *order], **carried)
     return continued.where(_IS_ROW).drop(BLOCK, _IS_ROW)
 
 

@@ -19,7 +19,7 @@ from riskloom.functions.labels import is_known
 from riskloom.operators.bounded import collect_bounded, small_table
 from riskloom.operators.running import row_number, running_in_blocks
 from riskloom.schema import LABEL
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, shuffle_partitions
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -174,7 +174,7 @@ def _with_shuffled_place(
     does not depend on how many buckets there are.
     """
     spark = rows.sparkSession
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions")) * _BUCKETS_PER_PARTITION
+    wanted = shuffle_partitions(spark) * _BUCKETS_PER_PARTITION
     bits = (min(wanted, _MAX_BUCKETS) - 1).bit_length()
     cell = ["_stratum", "_bucket"]
     draw = _draw(keys, salt)
