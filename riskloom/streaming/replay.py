@@ -52,5 +52,5 @@ class Replay:
 
 def run_replays(start: Callable[[], Iterable[StreamingQuery]], *replays: Replay) -> None:
     """After each delivery, start the job from its checkpoint and let it catch up."""
-    while [replay for replay in replays if replay.deliver_next()]:
+    while sum(replay.deliver_next() for replay in replays) > 0:
         await_all(start())
