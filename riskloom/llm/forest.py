@@ -3,28 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.models.trees import Tree, read_trees
 from riskloom.session import checkpointed
 
 FIT_PARTITIONS = 4
 
 
-class Split(NamedTuple):
-    """An inner node. A leaf is a float: the share of label 1 among its examples."""
-
-    feature: str
-    threshold: float
-    at_most: Split | float
-    above: Split | float
-
-
 def in_fit_order(examples: DataFrame) -> DataFrame:
     """Lay a bounded set of examples out by content. MLlib samples per partition, so this makes fits repeat."""
     content = F.xxhash64(*examples.columns)
@@ -38,20 +28,12 @@ def as_vectors(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
     return examples.select("label", array_to_vector(F.expr(f"array({values})")).alias("features"))
 
 
-def fit_forest(
-    examples: DataFrame, features: Sequence[str], n_trees: int, depth: int, seed: int
-) -> list[Split | float]:
-    """Fit bagged trees to a 0/1 ``label``. On such labels, splitting by variance is splitting by Gini impurity."""
+def fit_forest(examples: DataFrame, features: Sequence[str], n_trees: int, depth: int, seed: int) -> list[Tree]:
+    """Fit bagged trees to a 0/1 ``label``. Each leaf is the share of label 1 among its examples.
+
+    On such labels, splitting by variance is splitting by Gini impurity.
+    """
     learner = RandomForestRegressor(
         numTrees=n_trees, maxDepth=depth, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=seed
     )
-    model = learner.fit(as_vectors(examples, features))
-    return [_read(tree._java_obj.rootNode(), features) for tree in model.trees]
-
-
-def _read(node: JavaObject, features: Sequence[str]) -> Split | float:
-    if node.numDescendants() == 0:
-        return node.prediction()
-    split = node.split()
-    children = _read(node.leftChild(), features), _read(node.rightChild(), features)
-    return Split(features[split.featureIndex()], split.threshold(), *children)
+    return read_trees(learner.fit(as_vectors(examples, features)))

@@ -15,9 +15,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.forest import Split, as_vectors, fit_forest, in_fit_order
+from riskloom.llm.forest import as_vectors, fit_forest, in_fit_order
 from riskloom.llm.frames import labelled_examples
 from riskloom.llm.text_statistics import STATISTICS, text_statistics
+from riskloom.models.trees import Split, Tree
 
 
 class Condition(NamedTuple):
@@ -99,12 +100,13 @@ def keep_good_documents(docs: DataFrame, model: RuleEnsemble, min_score: float =
     return docs.where(model.probability("text") >= min_score)
 
 
-def tree_paths(tree: Split | float, path: Rule = ()) -> Iterator[Rule]:
+def tree_paths(tree: Tree, path: Rule = ()) -> Iterator[Rule]:
     """The conditions that lead to each node below the root. A tighter bound replaces an earlier one."""
     if isinstance(tree, Split):
+        statistic = STATISTICS[tree.place]
         for above, child in ((False, tree.at_most), (True, tree.above)):
-            others = (step for step in path if (step.statistic, step.above) != (tree.feature, above))
-            rule = tuple(sorted((*others, Condition(tree.feature, above, tree.threshold))))
+            others = (step for step in path if (step.statistic, step.above) != (statistic, above))
+            rule = tuple(sorted((*others, Condition(statistic, above, tree.threshold))))
             yield rule
             yield from tree_paths(child, rule)
 

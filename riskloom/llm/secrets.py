@@ -13,7 +13,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.forest import Split, fit_forest, in_fit_order
+from riskloom.llm.forest import fit_forest, in_fit_order
+from riskloom.models.trees import Split, Tree
 
 CONTEXT_CHARS = 40
 
@@ -102,16 +103,17 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
 class SecretForest:
     """Trees that tell real secrets from look-alikes, and the dictionary they were fitted with."""
 
-    trees: Sequence[Split | float]
+    trees: Sequence[Tree]
     dictionary: Sequence[str]
 
     def judge(self, findings: DataFrame) -> DataFrame:
         """The columns of ``find_candidates``, the trees' mean vote as ``score``, and ``is_secret`` from 0.5 on."""
         kept = ["doc_id", "path", "start", "candidate", "before", "after"]
-        features = findings.select(*kept).withColumns(candidate_features(self.dictionary))
+        features = candidate_features(self.dictionary)
+        votes = ", ".join(_as_sql(tree, list(features)) for tree in self.trees)
         # Summing through a higher-order function keeps the trees out of one generated method too large to compile.
-        votes = f"aggregate(array({', '.join(map(_as_sql, self.trees))}), 0D, (total, vote) -> total + vote)"
-        scored = features.select(*kept, (F.expr(votes) / len(self.trees)).alias("score"))
+        score = F.expr(f"aggregate(array({votes}), 0D, (total, vote) -> total + vote)") / len(self.trees)
+        scored = findings.select(*kept).withColumns(features).select(*kept, score.alias("score"))
         return scored.withColumn("is_secret", F.col("score") >= 0.5)
 
 
@@ -144,10 +146,11 @@ def scan_secrets(docs: DataFrame, forest: SecretForest, path: str = "source") ->
     return forest.judge(find_candidates(docs, path))
 
 
-def _as_sql(tree: Split | float) -> str:
+def _as_sql(tree: Tree, features: Sequence[str]) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({tree.feature} <= {tree.threshold!r}D, {_as_sql(tree.at_most)}, {_as_sql(tree.above)})"
+    at_most, above = (_as_sql(child, features) for child in (tree.at_most, tree.above))
+    return f"if({features[tree.place]} <= {tree.threshold!r}D, {at_most}, {above})"
 
 
 def _longest_of(words: Sequence[str]) -> str:
