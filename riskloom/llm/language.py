@@ -20,7 +20,8 @@ MAX_LANGUAGES = 1_000
 
 # A long text would soon serve as its own dictionary, so it is compressed piece by piece.
 _PIECE_BYTES = 4_096
-_LEVEL = 3
+# This level searches for the longest match. Faster ones take the first, which blurs the languages.
+_LEVEL = 6
 # A lead of this many bytes makes one language e times as likely as another.
 _BYTES_PER_NAT = 2.0
 # Turns every ASCII byte that is no letter into a space.
