@@ -19,6 +19,7 @@ from riskloom.session import checkpointed, shuffle_partitions
 
 # A point's key along an axis is its coordinate, then a hash of its group, then a hash of its id.
 _COORDINATE_BITS, _GROUP_BITS, _ID_BITS = 12, 30, 20
+_TIE_BITS = _GROUP_BITS + _ID_BITS
 _HISTOGRAM_BITS = 12
 # A group may always stay whole if it weighs less than this share of a shard.
 _WHOLE_GROUP_SHARE = 0.02
@@ -108,7 +109,7 @@ def _keys(values: Sequence[Column], extents: Sequence[Sequence[float | None]], t
     keys = []
     for value, (low, high) in zip(values, extents, strict=True):
         share = F.coalesce((value - low) / (high - low), F.lit(0.0)) if low != high else F.lit(0.0)
-        keys.append(F.shiftleft(F.floor(share * (2**_COORDINATE_BITS - 1)), _GROUP_BITS + _ID_BITS) + ties)
+        keys.append(F.shiftleft(F.floor(share * (2**_COORDINATE_BITS - 1)), _TIE_BITS) + ties)
     return F.array(*keys)
 
 
@@ -123,7 +124,7 @@ def _widest_axes(points: DataFrame, nodes: Mapping[int, _Node], n_axes: int, tar
     searches = {}
     for first, *spans in points.groupBy("shard").agg(*(F.array(F.min(key), F.max(key)) for key in keys)).collect():
         if node := nodes.get(first):
-            widths = [high - low for low, high in spans]
+            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in spans]
             axis = widths.index(max(widths))
             searches[first] = _Search(axis, *spans[axis], node.weight_before, (first + node.shards // 2) * target)
     return searches
@@ -197,7 +198,7 @@ def _children(nodes: Mapping[int, _Node], cuts: Mapping[int, _Cut]) -> dict[int,
 def _with_slots(rows: DataFrame, points: DataFrame, n_shards: int) -> DataFrame:
     """Number each shard's rows in hash order. A shard is cut into lanes, so that no task has to hold all of it."""
     lanes = math.ceil(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / n_shards)
-    draw = F.col("keys")[0] % 2 ** (_GROUP_BITS + _ID_BITS)
+    draw = F.col("keys")[0] % 2**_TIE_BITS
     sizes = points.groupBy("shard", (draw % lanes).alias("lane")).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     # One row per lane: at most the number of shards plus a few per shuffle partition.
