@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import array_literal
 from riskloom.llm.text import Words, chunked, plain_words, text_udf
 
 # A word also counts as each of its stems of these lengths, written "stem-", so that inflected forms meet.
@@ -19,7 +20,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # The G statistic that chance exceeds about once in 10,000 terms, and how much likelier a term must be under label 1.
 _MIN_EVIDENCE = 15.0
 _MIN_LIFT = 4.0
-_TERMS_PER_EXAMPLE = 5
+# An example vouches for this many of its strongest terms, if they have this share of the evidence for its first.
+_TERMS_PER_EXAMPLE = 10
+_MIN_RELATIVE_EVIDENCE = 0.4
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
@@ -37,11 +40,17 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     apart = _log_likelihood(ones, zeros) + _log_likelihood(positives - ones, negatives - zeros)
     evidence = 2 * (apart - _log_likelihood(F.lit(positives), F.lit(negatives)))
     passed = counts.where((ones / positives >= _MIN_LIFT * zeros / negatives) & (evidence >= _MIN_EVIDENCE))
-    ranked = [row.term for row in passed.orderBy(evidence.desc(), "term").limit(max_terms).collect()]
-
-    strongest = F.slice(term_counts("text", ranked)["term"], 1, _TERMS_PER_EXAMPLE)
-    named = examples.where(F.col("label") == 1).select(F.explode(strongest).alias("term")).distinct()
-    return [ranked[number] for number in sorted(row.term for row in named.collect())]
+    ranked = passed.select("term", evidence).orderBy(evidence.desc(), "term").limit(max_terms).collect()
+    terms, strength = [term for term, _ in ranked], array_literal((value for _, value in ranked), "double")
+
+    strongest = F.slice(term_counts("text", terms)["term"], 1, _TERMS_PER_EXAMPLE).alias("strongest")
+    vouched = (
+        examples.where(F.col("label") == 1)
+        .select(strongest)
+        .select(F.explode("strongest").alias("term"), F.get("strongest", 0).alias("first"))
+        .where(strength[F.col("term")] >= _MIN_RELATIVE_EVIDENCE * strength[F.col("first")])
+    )
+    return [terms[row.term] for row in sorted(vouched.select("term").distinct().collect())]
 
 
 def term_counts(text: Column | str, terms: Sequence[str]) -> Column:
