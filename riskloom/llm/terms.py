@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import array_literal
-from riskloom.llm.text import Words, chunked, plain_words, text_udf
+from riskloom.llm.text import chunked, plain_words, run_starts, text_udf
 
-# A word also counts as each of its stems of these lengths, written "stem-", so that inflected forms meet.
+# A term is a word, or a shorter stem of one of these lengths, written "stem-", in which inflected forms meet.
 STEM_LENGTHS = (4, 5, 6, 7)
 
 # The G statistic that chance exceeds about once in 10,000 terms, and how much likelier a term must be under label 1.
@@ -23,12 +23,13 @@ _MIN_LIFT = 4.0
 # An example vouches for this many of its strongest terms, if they have this share of the evidence for its first.
 _TERMS_PER_EXAMPLE = 10
 _MIN_RELATIVE_EVIDENCE = 0.4
+_MIN_VOUCHERS = 2
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """At most ``max_terms`` terms that go with label 1 in ``examples`` (``text``, ``label``), strongest first.
 
-    A term must pass a G-test, and be among the few strongest of some example with label 1. The second condition
+    A term must pass a G-test, and be among the strongest of several examples with label 1. The second condition
     removes bystanders: words that look telling only because near copies of one such example repeat them.
     """
     total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -48,45 +49,54 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         examples.where(F.col("label") == 1)
         .select(strongest)
         .select(F.explode("strongest").alias("term"), F.get("strongest", 0).alias("first"))
-        .where(strength[F.col("term")] >= _MIN_RELATIVE_EVIDENCE * strength[F.col("first")])
+        .where(F.get(strength, "term") >= _MIN_RELATIVE_EVIDENCE * strength[F.col("first")])
+        .groupBy("term")
+        .count()
+        .where(F.col("count") >= _MIN_VOUCHERS)
     )
-    return [terms[row.term] for row in sorted(vouched.select("term").distinct().collect())]
+    return [terms[row.term] for row in sorted(vouched.collect())]
 
 
 def term_counts(text: Column | str, terms: Sequence[str]) -> Column:
-    """The ``terms`` that a text holds, as structs of ``term`` (a position in the list, ascending) and ``count``."""
+    """The result of ``count_terms`` for one text, as structs of ``term`` and ``count``."""
     return text_udf(partial(_as_lists, pa.array(terms, pa.string())), "array<struct<term int, count bigint>>")(text)
 
 
 def count_terms(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parallel arrays of text number, term number and count, sorted by text and then by term."""
-    words = plain_words(texts)
-    return _tally(words, pc.index_in(_forms(words.vocabulary), terms))
+    """Parallel arrays of text number, term number and count, sorted by text and then by term.
+
+    Each word counts for the first of ``terms`` that fits it. All other words count for one more term, numbered
+    last, so that a vector also shows how dense its terms are. A text without any of ``terms`` has no entries.
+    """
+    words, other = plain_words(texts), len(terms)
+    numbers = _by_form(pc.index_in(_forms(words.vocabulary), terms), other).min(axis=0)[words.codes]
+    owners = words.owners()
+    relevant = np.isin(owners, owners[numbers < other], kind="table")
+    pairs, counts = np.unique(owners[relevant] << 32 | numbers[relevant], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
 def _forms(vocabulary: pa.Array) -> pa.Array:
     """All words, and then all their stems of each length in turn; null where a word is too short."""
     lengths = pc.utf8_length(vocabulary)
     stems = (
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_replace_slice(vocabulary, length, 2**31, "-"), None)
+        pc.if_else(pc.greater(lengths, length), pc.utf8_replace_slice(vocabulary, length, 2**31, "-"), None)
         for length in STEM_LENGTHS
     )
     return pa.concat_arrays([vocabulary, *stems])
 
 
-def _tally(words: Words, form_numbers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    numbers = form_numbers.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, len(words.vocabulary))
-    relevant = (numbers >= 0).any(axis=0)[words.codes]
-    held = numbers[:, words.codes[relevant]]
-    pairs, counts = np.unique((words.owners()[relevant] << 32 | held)[held >= 0], return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+def _by_form(numbers: pa.Array, missing: int) -> np.ndarray:
+    return numbers.fill_null(missing).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
 
 
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunked(batches):
         words = plain_words(chunk["text"])
         forms = _forms(words.vocabulary).dictionary_encode()
-        texts, terms, _ = _tally(words, forms.indices)
+        held = _by_form(forms.indices, -1)[:, words.codes]
+        pairs = np.sort((words.owners() << 32 | held)[held >= 0])
+        texts, terms = np.divmod(pairs[run_starts(pairs)], 1 << 32)
         cells = np.bincount(2 * terms + chunk["label"].to_numpy()[texts], minlength=2 * len(forms.dictionary))
         yield pa.record_batch({"term": forms.dictionary, "ones": cells[1::2], "zeros": cells[::2]})
 

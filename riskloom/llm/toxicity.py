@@ -1,7 +1,7 @@
 """Toxicity scores from the most similar labelled examples, which are returned as evidence.
 
-Similarity is the exact cosine of TF-IDF vectors. The vectors span only terms that bear on the label: over all
-words, a few insults would be drowned by whatever else two long documents happen to share.
+Similarity is the exact cosine of TF-IDF vectors. Only terms that bear on the label get a dimension of their own,
+and all other words share one. Otherwise a few insults would be drowned by whatever else two texts have in common.
 """
 
 from __future__ import annotations
@@ -107,9 +107,10 @@ def platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def _inverse_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
     held = docs.select(F.explode(term_counts("text", terms)["term"]).alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(len(terms))
+    holders = np.zeros(len(terms) + 1)
     holders[held["term"].to_numpy()] = held["count"].to_numpy()
-    return 1 + np.log((1 + docs.count()) / (1 + holders))
+    # The last term stands for all other words, which nearly every document has.
+    return np.append(1 + np.log((1 + docs.count()) / (1 + holders[:-1])), 1)
 
 
 def _index_examples(sample: DataFrame, terms: list[str], idf: np.ndarray) -> Examples:
@@ -138,7 +139,7 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> list[tuple]:
     for text, terms, nearest, cosines in examples.search(texts, model.k):
         evidence = zip(examples.ids[nearest].tolist(), examples.labels[nearest].tolist(), cosines.tolist(), strict=True)
         score = model.probability(examples.vote(nearest, cosines))
-        verdicts[text] = (score, examples.terms.take(terms).to_pylist(), list(evidence))
+        verdicts[text] = (score, examples.terms.take(terms[terms < len(examples.terms)]).to_pylist(), list(evidence))
     return verdicts
 
 
