@@ -32,7 +32,7 @@ class Matrix:
     @classmethod
     def from_wide(cls, wide: DataFrame, spec: HistorySpec = CREDIT) -> Matrix:
         """Separate the features from row index, keys and label, none of which a model may see."""
-        reserved = (ROW_INDEX, *spec.keys, LABEL)
+        reserved = (ROW_INDEX, *spec.keys, spec.label)
         columns = [name for name in wide.columns if name not in reserved]
         return cls.aligned(wide, Vocabulary.from_columns(columns, spec))
 
@@ -42,15 +42,15 @@ class Matrix:
 
         Of the other columns only row index, keys, label and those in ``carried`` are kept.
         """
-        types = dict(wide.dtypes)
-        kept = [name for name in (ROW_INDEX, *vocabulary.spec.keys, LABEL, *carried) if name in types]
+        types, spec = dict(wide.dtypes), vocabulary.spec
+        kept = [quoted(name) for name in (ROW_INDEX, *spec.keys, spec.label, *carried) if name in types]
         # One cast per run of equally typed columns keeps the generated code small enough to be compiled.
         runs = (
             array_of(names) if stored_type else F.array_repeat(F.lit(0), len(list(names)))
             for stored_type, names in groupby(vocabulary.columns, types.get)
         )
         cells = F.concat(*(run.cast("array<double>") for run in runs))
-        return cls(wide.select(*kept, cells.alias(FEATURES)), vocabulary)
+        return cls(wide.select(*kept, cells.alias(FEATURES)).withColumnRenamed(spec.label, LABEL), vocabulary)
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -69,8 +69,18 @@ class Matrix:
     def with_rows(self, rows: DataFrame) -> Matrix:
         return replace(self, rows=rows)
 
+    def where(self, condition: Column) -> Matrix:
+        return self.with_rows(self.rows.where(condition))
+
+    def in_columns_of(self, vocabulary: Vocabulary) -> Matrix:
+        """The same rows with another vocabulary's columns; those that this matrix lacks are 0."""
+        place = {name: index for index, name in enumerate(self.columns)}
+        sources = array_literal(map(place.get, vocabulary.columns), "int")
+        cells = F.transform(sources, lambda source: F.when(source.isNull(), 0.0).otherwise(F.col(FEATURES)[source]))
+        return Matrix(self.rows.withColumn(FEATURES, cells), vocabulary)
+
     def to_wide(self, before: Sequence[str], after: Sequence[str] = (), whole_counts: bool = False) -> DataFrame:
-        """One named column per cell, between the columns ``before`` and ``after``.
+        """One named column per cell, between the columns ``before`` and ``after``. The label gets its own name.
 
         ``whole_counts`` types counts and the history length as integers. That is safe for a matrix
         encoded here, but a handed-over one may hold anything in those columns.
@@ -80,7 +90,9 @@ class Matrix:
             (f"{FEATURES}[{place}]{'::bigint' if whole_counts and name in whole else ''}", name)
             for place, name in enumerate(self.columns)
         )
-        return self.rows.selectExpr(*map(quoted, before), *cells, *map(quoted, after))
+        label = f"{LABEL} AS {quoted(self.vocabulary.spec.label)}"
+        before, after = ([label if name == LABEL else quoted(name) for name in names] for names in (before, after))
+        return self.rows.selectExpr(*before, *cells, *after)
 
     def cell(self, column: str) -> Column:
         return F.col(FEATURES)[self.columns.index(column)]

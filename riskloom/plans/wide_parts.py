@@ -1,36 +1,34 @@
-"""Profiles kept as wide files, one per delivered file, each with only the columns that it needs.
+"""Profiles kept as wide files, each with only the columns that it needs.
 
-This is how single-machine tools stage and exchange profiles. A borrower whose loans span delivered
-files has one partial row in each part; ``StagedBuild`` does not have that flaw.
+This is how single-machine tools stage and exchange profiles. Where each delivered file is staged alone, a
+borrower whose loans span files has one partial row in each part; ``export_parts`` does not have that flaw.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import all_present, quoted
-from riskloom.operators.assembly import fill_zero, join_counts_and_shares
-from riskloom.operators.bounded import collect_bounded, small_table
+from riskloom.functions.columns import array_of
+from riskloom.operators.assembly import cell_columns, fill_zero, join_counts_and_shares
+from riskloom.operators.bounded import small_table
 from riskloom.operators.matrix import Matrix, encode
-from riskloom.operators.packing import pack
-from riskloom.operators.profiles import CELL, aggregate_cells
 from riskloom.operators.quality import column_coverage
-from riskloom.operators.vocabulary import COUNT, Term, Vocabulary
-from riskloom.schema import CREDIT, FEATURES, FILE_NAME, HISTORY_LENGTH, OLD_HISTORY_LENGTH, HistorySpec
-from riskloom.session import checkpointed, run_concurrently, scratch_folder
+from riskloom.operators.vocabulary import COUNT, Vocabulary, learn_vocabulary
+from riskloom.schema import CREDIT, FEATURES, FILE_NAME, HISTORY_LENGTH, LABEL, OLD_HISTORY_LENGTH, HistorySpec
+from riskloom.session import checkpointed, run_concurrently, run_together
+from riskloom.sources.delimited import is_csv, read_csv, write_csv
 from riskloom.sources.inputs import read_histories, read_labels
 from riskloom.sources.matrices import write_matrix
-from riskloom.sources.outputs import new_version
+from riskloom.sources.outputs import current_version, new_version
 from riskloom.sources.parquet import FileRange, read_drifting
 from riskloom.sources.tables import write_table
+from riskloom.sources.wide_files import write_wide_files
 
-MAX_FILES = 500_000
-MAX_LAYOUTS = 5_000
-
-_LAYOUT = "layout"
+COUNT_FILES, SHARE_FILES = FileRange("count_"), FileRange("share_")
 
 
 def stage_count_parts(
@@ -40,34 +38,14 @@ def stage_count_parts(
     spec: HistorySpec = CREDIT,
     files: FileRange | None = None,
 ) -> None:
-    """Write each delivered file's own counts, with a column for each value that the file holds.
-
-    All files are counted in one pass. Files with the same layout of columns then share one write.
-    """
-    per_file = replace(spec, keys=(FILE_NAME, *spec.keys))
+    """Write each delivered file's own counts under its name, with a column for each value that the file holds."""
     history = read_histories(spark, history_path, spec, files, with_file_name=True)
-    file_layouts, layouts = _find_layouts(history.where(all_present(per_file.keys)), spec)
-
-    terms = Vocabulary.from_terms({term for layout in layouts for term in layout.terms}, spec).terms
-    counts = encode(history, Vocabulary(per_file, terms, tuple(term.column(COUNT) for term in terms)))
-    tagged = counts.rows.select(*per_file.keys, FEATURES).join(F.broadcast(file_layouts), FILE_NAME)
-    by_layout = write_table(tagged.hint("rebalance", FILE_NAME), scratch_folder(spark), partition_by=[_LAYOUT])
-
-    with new_version(spark, output_path) as folder:
-
-        def write_files(layout: Row) -> None:
-            own = set(map(Term._make, layout.terms))
-            cells = [
-                f"{FEATURES}[{slot}]::bigint AS {quoted(term.column())}"
-                for slot, term in enumerate(terms)
-                if term in own
-            ]
-            rows = by_layout.where(F.col(_LAYOUT) == layout[_LAYOUT]).selectExpr(*per_file.keys, *cells)
-            rows.write.partitionBy(FILE_NAME).parquet(f"{folder}/{_LAYOUT}={layout[_LAYOUT]}")
-
-        run_concurrently(spark, write_files, layouts)
-        if not layouts:
-            by_layout.select(*per_file.keys).write.parquet(folder)
+    terms = learn_vocabulary(history, spec).terms
+    per_file = Vocabulary(replace(spec, keys=(FILE_NAME, *spec.keys)), terms, tuple(t.column(COUNT) for t in terms))
+    counts = checkpointed(encode(history, per_file).rows)
+    cells = F.col(FEATURES).cast("array<bigint>")
+    with new_version(spark, output_path, is_empty=counts.isEmpty()) as folder:
+        write_wide_files(counts, spec.keys, cells, cells.cast("array<boolean>"), [t.column() for t in terms], folder)
 
 
 def stack_count_parts(
@@ -78,12 +56,74 @@ def stack_count_parts(
     files: FileRange | None = None,
 ) -> DataFrame:
     """Write count parts as one zero-filled table, and report for each column what the parts lacked."""
-    stack = read_drifting(spark, parts_path, files).drop(_LAYOUT)
-    columns = [name for name in stack.columns if name not in (FILE_NAME, *spec.keys)]
+    stack = _stack(spark, parts_path, files, spec)
+    columns = [name for name in stack.columns if name not in (FILE_NAME, HISTORY_LENGTH, *spec.keys)]
     write_table(fill_zero(stack, columns), output_path)
     return column_coverage(stack, columns)
 
 
+def export_parts(
+    spark: SparkSession,
+    history_path: str,
+    output_path: str,
+    spec: HistorySpec = CREDIT,
+    files: FileRange | None = None,
+) -> None:
+    """Write the pairs ``count_<part>`` and ``share_<part>``, replacing all parts of an earlier export.
+
+    A whole history goes to one part, named after the first of the delivered files that hold its loans.
+    """
+    history = read_histories(spark, history_path, spec, files, with_file_name=True)
+    vocabulary = learn_vocabulary(history, spec)
+    owners = history.groupBy(*spec.keys).agg(F.min(FILE_NAME).alias(FILE_NAME))
+    rows = checkpointed(encode(history, vocabulary, owners).rows)
+    columns = [term.column() for term in vocabulary.terms]
+    counts, shares = (F.slice(FEATURES, 1 + side * len(columns), len(columns)) for side in (0, 1))
+    counts, held = counts.cast("array<bigint>"), counts.cast("array<boolean>")
+    with new_version(spark, output_path, is_empty=rows.isEmpty()) as folder:
+        run_together(
+            spark,
+            lambda: write_wide_files(_prefixed(rows, COUNT_FILES), spec.keys, counts, held, columns, folder),
+            lambda: write_wide_files(
+                _prefixed(rows, SHARE_FILES), [*spec.keys, HISTORY_LENGTH], shares, held, columns, folder
+            ),
+        )
+
+
+def read_exported_parts(
+    spark: SparkSession, parts_path: str, spec: HistorySpec = CREDIT, parts: FileRange = FileRange("")
+) -> DataFrame:
+    """Each history in a range of exported parts: its ``part``, that part's ``counts`` and ``shares``, its length."""
+
+    def side(kind: FileRange, name: str, *others: str) -> DataFrame:
+        stack = _stack(spark, parts_path, replace(parts, prefix=kind.prefix + parts.prefix), spec)
+        part = F.substr(F.col(FILE_NAME), F.lit(len(kind.prefix) + 1)).alias("part")
+        own_cells = F.array_compact(array_of(cell_columns(stack, spec))).alias(name)
+        return stack.select(*spec.keys, part, own_cells, *others)
+
+    joined = side(COUNT_FILES, "counts").join(side(SHARE_FILES, "shares", HISTORY_LENGTH), [*spec.keys, "part"])
+    types = {"counts": "array<bigint>", "shares": "array<double>", HISTORY_LENGTH: "int"}
+    return joined.withColumns({name: F.col(name).cast(wanted) for name, wanted in types.items()})
+
+
+def unstack_parts(counts: DataFrame, shares: DataFrame, output_path: str, spec: HistorySpec = CREDIT) -> None:
+    """Turn two stacks back into the files ``count_<file_name>`` and ``share_<file_name>``.
+
+    A file gets the cell columns that are not null in all of its rows.
+    """
+    spark = counts.sparkSession
+    with new_version(spark, output_path, is_empty=counts.isEmpty() or shares.isEmpty()) as folder:
+
+        def write(side: tuple[DataFrame, FileRange]) -> None:
+            stack = _prefixed(*side)
+            columns = cell_columns(stack, spec)
+            carried = [name for name in (*spec.keys, HISTORY_LENGTH) if name in stack.columns]
+            rows = checkpointed(stack.select(FILE_NAME, *carried, array_of(columns).alias(FEATURES)))
+            write_wide_files(rows, carried, F.col(FEATURES), F.transform(FEATURES, F.isnotnull), columns, folder)
+
+        run_concurrently(spark, write, [(counts, COUNT_FILES), (shares, SHARE_FILES)])
+
+
 def assemble_parts(
     spark: SparkSession,
     parts_path: str,
@@ -92,34 +132,37 @@ def assemble_parts(
     output_path: str,
     label_path: str | None = None,
     spec: HistorySpec = CREDIT,
+    columns: Collection[str] | None = None,
+    pair_split_ids: bool = False,
 ) -> Matrix:
     """Write the matrix of the count parts and share parts in one folder, and return it as read back.
 
-    Only ids that have counts, shares and, if labels are given, a label are kept. An id in several
-    parts is an error, because shares of partial histories cannot be combined.
+    The output is CSV if its path ends in ``.csv``. ``columns`` keeps only those ``<feature>_<value>`` cells. Only
+    ids that have counts, shares and, if labels are given, a label are kept. Shares of partial histories cannot be
+    combined, so an id in several parts is an error, unless ``pair_split_ids`` asks for a row per pair of its rows.
     """
-    counts, shares = (read_drifting(spark, parts_path, files) for files in (count_files, share_files))
-    for parts in (counts, shares):
+    counts, shares = (_stack(spark, parts_path, files, spec) for files in (count_files, share_files))
+    for parts in () if pair_split_ids else (counts, shares):
         if split := parts.groupBy(*spec.keys).count().where(F.col("count") > 1).first():
             raise ValueError(f"{split} spans several parts; build the matrix from the raw histories instead")
-    shares = shares.withColumnRenamed(OLD_HISTORY_LENGTH, HISTORY_LENGTH)
-    wide, vocabulary = join_counts_and_shares(counts, shares, spec)
+    matrix = join_counts_and_shares(counts, shares, spec, columns)
     if label_path is not None:
-        wide = wide.join(read_labels(spark, label_path, spec), list(spec.keys))
-    return Matrix.aligned(write_matrix(wide, vocabulary, output_path), vocabulary)
-
-
-def _find_layouts(history: DataFrame, spec: HistorySpec) -> tuple[DataFrame, list[Row]]:
-    """A small table with each file's layout, and the ``terms`` of each distinct layout."""
-    term = F.when(F.col("category").isNotNull(), F.struct(*CELL))
-    files = checkpointed(
-        aggregate_cells(pack(history, spec), spec, [FILE_NAME], F.count("*"), keep_nulls=True)
-        .groupBy(FILE_NAME)
-        .agg(F.sort_array(F.collect_list(term)).alias("terms"))
-        .withColumn(_LAYOUT, F.md5(F.to_json("terms")))
-    )
-    names = files.select(FILE_NAME, _LAYOUT)
-    return (
-        small_table(history.sparkSession, collect_bounded(names, MAX_FILES, "delivered files"), names.schema),
-        collect_bounded(files.drop(FILE_NAME).distinct(), MAX_LAYOUTS, "different layouts of columns"),
-    )
+        matrix = matrix.with_rows(matrix.rows.join(read_labels(spark, label_path, spec), list(spec.keys)))
+    wide = matrix.to_wide(spec.keys, [] if label_path is None else [LABEL], whole_counts=True)
+    if not is_csv(output_path):
+        return Matrix.aligned(write_matrix(wide, matrix.vocabulary, output_path), matrix.vocabulary)
+    write_csv(wide, output_path)
+    return Matrix.aligned(read_csv(spark, output_path, wide.schema), matrix.vocabulary)
+
+
+def _prefixed(rows: DataFrame, kind: FileRange) -> DataFrame:
+    return rows.withColumn(FILE_NAME, F.concat(F.lit(kind.prefix), FILE_NAME))
+
+
+def _stack(spark: SparkSession, parts_path: str, files: FileRange | None, spec: HistorySpec) -> DataFrame:
+    """The chosen parts as one table. An input without rows leaves no file to take columns from."""
+    version = current_version(spark, parts_path)
+    if version is not None and version.facts.get("is_empty"):
+        keys = ", ".join(f"{key} bigint" for key in spec.keys)
+        return small_table(spark, [], f"{keys}, {HISTORY_LENGTH} int, {FILE_NAME} string")
+    return read_drifting(spark, parts_path, files).withColumnRenamed(OLD_HISTORY_LENGTH, HISTORY_LENGTH)

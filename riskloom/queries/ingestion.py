@@ -31,6 +31,25 @@ def scan_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_parts.stack_count_parts(spark, tables.output("parts"), tables.output("stack"))
 
 
+def export_wide_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand whole histories over as pairs of wide count and share files, and return their rows as read back."""
+    tables = Warehouse(spark, data_dir)
+    wide_parts.export_parts(spark, tables.path("credit_history"), tables.output("parts"))
+    return wide_parts.read_exported_parts(spark, tables.output("parts"))
+
+
+def assemble_wide_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join handed-over count and share files, each with its own columns, and the labels into one CSV matrix."""
+    tables = Warehouse(spark, data_dir)
+    counts, shares = (spark.read.parquet(tables.path(name)) for name in ("count_parts", "share_parts"))
+    wide_parts.unstack_parts(counts, shares, tables.output("parts"))
+    parts = tables.output("parts"), wide_parts.COUNT_FILES, wide_parts.SHARE_FILES
+    matrix = wide_parts.assemble_parts(
+        spark, *parts, tables.output("matrix.csv"), tables.path("credit_target"), pair_split_ids=True
+    )
+    return matrix.rows.select("id", LABEL, FEATURES)
+
+
 def scan_labels_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw outcome lines into ids and flags, setting malformed lines aside."""
     tables = Warehouse(spark, data_dir)

@@ -1,6 +1,6 @@
 """What the queries in ``ingestion`` return, in DuckDB SQL."""
 
-from riskloom.queries.common_sql import FEATURE_LIST, SAVED_CELLS, WINNING_UPDATES, cells, profiles
+from riskloom.queries.common_sql import FEATURE_LIST, SAVED_CELLS, WINNING_UPDATES, cells, lengths, profiles, vocabulary
 
 HISTORY_FILE_RANGE = """
     SELECT file_name, id, rn, pre_since_opened, pre_since_confirmed, pre_pterm, pre_fterm
@@ -139,3 +139,40 @@ VOCABULARY_DRIFT = f"""
         CASE WHEN train_rows = 0 THEN 'unseen' WHEN scoring_rows = 0 THEN 'absent' ELSE 'shared' END AS status
     FROM counted
 """
+
+EXPORTED_PARTS = f"""
+    WITH owners AS (SELECT id, min(file_name) AS part FROM credit_history WHERE id IS NOT NULL GROUP BY id),
+    held AS (SELECT * FROM {profiles("credit_history")} JOIN {vocabulary("credit_history")} USING (feature, category)),
+    layouts AS (SELECT DISTINCT part, slot FROM held JOIN owners USING (id)),
+    filled AS (
+        SELECT id, list(coalesce(cnt, 0) ORDER BY slot) AS counts, list(coalesce(share, 0) ORDER BY slot) AS shares
+        FROM owners JOIN layouts USING (part) LEFT JOIN held USING (id, slot) GROUP BY id
+    )
+    SELECT id, part, coalesce(counts, []) AS counts, coalesce(shares, []) AS shares, history_length
+    FROM owners LEFT JOIN filled USING (id) JOIN {lengths("credit_history")} USING (id)
+"""
+
+
+def _filled_cells(table: str) -> str:
+    """Each row's cells as a list, without the columns that are null throughout, and with 0 for null and NaN."""
+    return f"""(
+        WITH lists AS (
+            SELECT id, file_name,
+                list_value(*COLUMNS(lambda name: name NOT IN ('id', 'file_name', 'history_length')))::DOUBLE[] AS cells
+            FROM {table}
+        ),
+        long AS (SELECT id, file_name, unnest(cells) AS cell, generate_subscripts(cells, 1) AS place FROM lists),
+        marked AS (SELECT *, count(cell) OVER (PARTITION BY place) > 0 AS is_held FROM long)
+        SELECT id, file_name, list(if(NOT isnan(cell), cell, 0) ORDER BY place) FILTER (is_held) AS cells
+        FROM marked GROUP BY id, file_name
+    )"""
+
+
+ASSEMBLED_PARTS = f"""
+    WITH shares AS (
+        SELECT id, list_append(cells, coalesce(history_length, 0)) AS cells
+        FROM {_filled_cells("share_parts")} JOIN share_parts USING (id, file_name)
+    )
+    SELECT id, flag, list_concat(counts.cells, shares.cells) AS features
+    FROM {_filled_cells("count_parts")} AS counts JOIN shares USING (id) JOIN credit_target USING (id)
+"""

@@ -70,6 +70,7 @@ class HistorySpec:
         position: Integer column with a row's place in its history; higher is more recent.
         exponent: A row weighs ``(position / highest position) ** exponent``.
         decimals: Decimal places kept of each weight and of each row's portion of the total weight.
+        label: The outcome's name in label tables and in stored matrices. In between, it is called ``flag``.
     """
 
     features: tuple[str, ...]
@@ -77,6 +78,7 @@ class HistorySpec:
     position: str = "rn"
     exponent: float = 1.4
     decimals: int = 4
+    label: str = LABEL
 
     def __post_init__(self) -> None:
         if len({name.lower() for name in self.columns}) < len(self.columns):

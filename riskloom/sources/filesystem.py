@@ -23,7 +23,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _locate(spark, folder)
     if not filesystem.isDirectory(location):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+    # Joined in the JVM, because asking each entry for its name would take several calls per file.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark would resolve it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from riskloom.functions.columns import quoted
 from riskloom.schema import CREDIT, FILE_NAME, LABEL, HistorySpec
 from riskloom.sources.delimited import WHOLE_NUMBER, is_csv, read_csv
 from riskloom.sources.parquet import FileRange, read_declared
@@ -28,7 +29,7 @@ def history_schema(spec: HistorySpec = CREDIT) -> StructType:
 
 
 def label_schema(spec: HistorySpec = CREDIT) -> StructType:
-    return StructType([*history_schema(spec)[: len(spec.keys)], StructField(LABEL, IntegerType())])
+    return StructType([*history_schema(spec)[: len(spec.keys)], StructField(spec.label, IntegerType())])
 
 
 def update_schema(spec: HistorySpec = CREDIT) -> StructType:
@@ -54,9 +55,12 @@ def read_updates(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) ->
 
 
 def read_labels(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) -> DataFrame:
-    """Read keys and ``flag``, one row per key: from CSV if the path ends in ``.csv``, else from Parquet."""
-    if not is_csv(path):
-        return read_declared(spark, path, label_schema(spec))
-    labels = read_csv(spark, path, ", ".join([*(f"{key} {WHOLE_NUMBER}" for key in spec.keys), f"{LABEL} double"]))
-    flag = F.col(LABEL).try_cast("int")
-    return labels.withColumn(LABEL, F.when(flag == F.col(LABEL), flag)).to(label_schema(spec))
+    """Read keys and the outcome as ``flag``, one row per key: from CSV if the path ends in ``.csv``, else Parquet."""
+    if is_csv(path):
+        fields = [*(f"{key} {WHOLE_NUMBER}" for key in spec.keys), f"{quoted(spec.label)} double"]
+        written = F.col(quoted(spec.label))
+        whole = F.when(written.try_cast("int") == written, written.try_cast("int"))
+        labels = read_csv(spark, path, ", ".join(fields)).withColumn(spec.label, whole).to(label_schema(spec))
+    else:
+        labels = read_declared(spark, path, label_schema(spec))
+    return labels.withColumnRenamed(spec.label, LABEL)

@@ -13,7 +13,7 @@ from riskloom.functions.columns import named, quoted
 from riskloom.functions.labels import as_flag
 from riskloom.operators.matrix import ROW_INDEX, Matrix
 from riskloom.operators.vocabulary import Vocabulary
-from riskloom.schema import CREDIT, HISTORY_LENGTH, LABEL, OLD_HISTORY_LENGTH, HistorySpec
+from riskloom.schema import CREDIT, HISTORY_LENGTH, OLD_HISTORY_LENGTH, HistorySpec
 from riskloom.sources import filesystem
 from riskloom.sources.delimited import WHOLE_NUMBER, is_csv, read_csv, read_header, write_csv
 from riskloom.sources.outputs import current_version, new_version, require_version
@@ -86,6 +86,6 @@ def read_matrix(spark: SparkSession, path: str, spec: HistorySpec = CREDIT) -> M
 
 def _typed(wide: DataFrame, spec: HistorySpec) -> DataFrame:
     casts = {name: F.col(name).cast("bigint") for name in (ROW_INDEX, *spec.keys)}
-    casts[LABEL] = as_flag(F.col(LABEL))
+    casts[spec.label] = as_flag(F.col(quoted(spec.label)))
     typed = wide.withColumns({name: cast for name, cast in casts.items() if name in wide.columns})
     return typed.withColumnRenamed(OLD_HISTORY_LENGTH, HISTORY_LENGTH)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, IntegralType, LongType, StringType, StructField, StructType
@@ -18,6 +19,7 @@ from riskloom.operators.bounded import small_table
 from riskloom.schema import FILE_NAME
 from riskloom.sources import filesystem
 from riskloom.sources.outputs import resolve
+from riskloom.sources.wide_files import stored_columns
 
 _PARTITION_PREFIX = f"{FILE_NAME}="
 _ABSENT = -(2**31)
@@ -78,6 +80,7 @@ def read_declared(
     found = spark.read.options(**options).parquet(*paths)
     stored = _stored_fields(declared, found.schema, path)
     if len(found.inputFiles()) > 1:
+        stored = with_widest_integers(stored)
         _require_in_every_file(spark, paths, stored)
 
     rows = spark.read.options(**options).schema(stored).parquet(*paths)
@@ -85,15 +88,28 @@ def read_declared(
 
 
 def read_drifting(spark: SparkSession, path: str, files: FileRange | None = None) -> DataFrame:
-    """Stack files whose columns differ, by name and with their ``file_name``. What a file lacks is null."""
+    """Stack files whose columns differ, by name and with their ``file_name``.
+
+    What a file lacks is null. Numbers that are stored in several widths come back at the widest.
+    """
     options = {} if files is None else {"basePath": resolve(spark, path)}
     paths = chosen_paths(spark, path, files)
-    merged = spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
+    try:
+        merged = spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        merged = _merge_widths(spark.read.options(**options).parquet(*paths), paths)
     # Left to itself, Spark would read the folders file_name=7 and file_name=007 as the same number.
     schema = StructType([StructField(FILE_NAME, StringType()) if f.name == FILE_NAME else f for f in merged])
     return _with_file_name(spark.read.options(**options).schema(schema).parquet(*paths))
 
 
+def with_widest_integers(schema: StructType) -> StructType:
+    """A schema that can read files whatever the width of their integers."""
+    return StructType([StructField(f.name, LongType()) if isinstance(f.dataType, IntegralType) else f for f in schema])
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) -> str:
     """A digest that changes when a file is added, removed or rewritten, or when a setting changes."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
@@ -101,6 +117,17 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], *settings: object) ->
     return hashlib.sha256(repr((*files, *settings)).encode()).hexdigest()
 
 
+def _merge_widths(sample: DataFrame, paths: Sequence[str]) -> StructType:
+    """The columns of all files, after those that Spark found in ``sample``, one file and its folders."""
+    listing = sample.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    found = sorted(stored_columns(listing.select(F.col("_metadata.file_path").alias("path"))).collect())
+    if len(dict(found)) < len(found):
+        clashes = sorted({name for name, kind in found if dict(found)[name] != kind})
+        raise SchemaError(f"the files hold {clashes} in types that cannot be stacked")
+    types = dict(sample.dtypes) | dict(found)
+    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()))
+
+
 def _with_file_name(rows: DataFrame) -> DataFrame:
     if FILE_NAME in rows.columns:
         return rows

@@ -1,8 +1,8 @@
 """Published Parquet tables, written whole or change by change.
 
 A change is stored as a new version that builds on the earlier ones, and ``read_table`` merges them.
-Writing a change thus costs as much as the change and not as much as the table. Every so often the
-parts are merged into one version again, which keeps reads cheap.
+Writing a change thus costs as much as the change and not as much as the table. Sums and upserts
+are merged into one version again every so often, which keeps reads cheap; appended rows stay put.
 
 A change that is given a ``batch_id`` is applied once, however often a stream replays that batch.
 """
@@ -98,7 +98,7 @@ def _write_change(change: DataFrame, path: str, rule: str, keys: Sequence[str],
         raise ValueError(f"{path} takes changes by {earlier['merge']} on {earlier['keys']}, not by {rule}")
     facts["batch_id"] = earlier.get("batch_id", -1) if batch_id is None else batch_id
 
-    if version is not None and len(version.parts) >= MAX_PARTS:
+    if rule != _APPEND and version is not None and len(version.parts) >= MAX_PARTS:
         compact_table(spark, path)
         version = require_version(spark, path)
     write_table(change, path, builds_on=[] if version is None else version.parts, **facts)
@@ -106,13 +106,11 @@ def _write_change(change: DataFrame, path: str, rule: str, keys: Sequence[str],
 
 def _merge_parts(spark: SparkSession, version: Version, names: Sequence[str]) -> DataFrame:
     schema = StructType.fromJson(version.facts["schema"])
-    parts = [spark.read.schema(schema).parquet(f"{version.path}/{name}") for name in names]
-    rule = version.facts.get("merge")
-    if rule == _SUM:
-        return _sum(parts, version.facts["keys"])
-    if rule == _UPSERT:
-        return _keep_newest(parts, version.facts["keys"])
-    return _stack(parts)
+    folders, rule = [f"{version.path}/{name}" for name in names], version.facts.get("merge", _APPEND)
+    if rule == _APPEND:
+        return spark.read.schema(schema).parquet(*folders)
+    merge = _sum if rule == _SUM else _keep_newest
+    return merge([spark.read.schema(schema).parquet(folder) for folder in folders], version.facts["keys"])
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:

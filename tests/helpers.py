@@ -1,4 +1,5 @@
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -91,6 +92,19 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def count_jobs(spark, action):
+    """The Spark jobs that ``action`` runs, without adaptive execution, whose number varies with timing."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def _kind(arrow_type):
     if pa.types.is_list(arrow_type):
         return f"list of {_kind(arrow_type.value_type)}"

@@ -48,6 +48,8 @@ def write_odd_warehouse(folder, seed=7):
         "curve_points": _curve_points(draw),
         "events": _events(draw),
         "orders": _orders(draw),
+        "count_parts": _wide_parts(draw, pa.int32(), [0, 1, 7, -1, INT_MAX], {}),
+        "share_parts": _wide_parts(draw, pa.float64(), [0.0, 0.1234, 1 / 3, NAN, INF], {"history_length": pa.int32()}),
     }
     for name, (types, rows) in tables.items():
         draw.shuffle(rows)
@@ -211,3 +213,14 @@ def _orders(draw):
     types = {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderstatus": pa.string()}
     types |= {"o_totalprice": pa.float64(), "o_orderdate": pa.timestamp("us"), "o_orderpriority": pa.string()}
     return types, rows
+
+
+def _wide_parts(draw, cell_type, values, lengths):
+    cells = ["pre_pterm_2", "pre_pterm_10", "pre_util_0", "enc_paym_1_0", "enc_paym_1_1", "enc_paym_10_0"]
+    somewhere, rows = draw.sample(cells, 5), []
+    for name in FILES:
+        own = draw.sample(somewhere, draw.randrange(5))
+        for id_ in draw.sample(IDS, 6):
+            row = [draw.choice([None, *values]) if cell in own else None for cell in cells]
+            rows.append((id_, *row, *(draw.choice([None, 3]) for _ in lengths), name))
+    return {"id": pa.int64()} | dict.fromkeys(cells, cell_type) | lengths | {"file_name": pa.string()}, rows

@@ -38,6 +38,8 @@ CASES = [
     (features.encode_event_histories, features_sql.EVENT_PROFILES),
     (ingestion.scan_history_files, ingestion_sql.HISTORY_FILE_RANGE),
     (ingestion.scan_feature_parts, ingestion_sql.PART_COLUMN_COVERAGE),
+    (ingestion.export_wide_parts, ingestion_sql.EXPORTED_PARTS),
+    (ingestion.assemble_wide_parts, ingestion_sql.ASSEMBLED_PARTS),
     (ingestion.scan_labels_csv, ingestion_sql.LABEL_LINES),
     (ingestion.matrix_csv_round_trip, ingestion_sql.SAVED_VECTORS),
     (ingestion.validate_histories, ingestion_sql.VERDICTS_PER_FILE),
