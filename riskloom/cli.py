@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.scores import DEFAULT_CUTOFF, PREDICTION
 from riskloom.models.risk_model import RiskModel
 from riskloom.models.search import FAMILY_SEARCHES
-from riskloom.models.settings import FAMILIES, SUBSAMPLED
+from riskloom.models.settings import FAMILIES, SUBSAMPLED, Settings
 from riskloom.operators.bounded import small_table
-from riskloom.plans import datasets, features, maintenance, scoring, selection
+from riskloom.plans import datasets, features, maintenance, retraining, scoring, selection, wide_parts
 from riskloom.plans.staging import StagedBuild
 from riskloom.plans.training import Experiment
-from riskloom.schema import FILE_NAME
+from riskloom.schema import CREDIT, FILE_NAME, LABEL, HistorySpec
 from riskloom.session import build_session
 from riskloom.sources.parquet import FileRange
 from riskloom.streaming.feeds import Feed, await_all
@@ -32,6 +32,8 @@ _PATHS = {
     "labels": "id and flag, as Parquet or as *.csv",
     "matrix": "wide feature matrix, as Parquet or as *.csv",
     "updates": "Parquet feed of corrected and new loans",
+    "lines": "Parquet feed of raw label lines",
+    "parts": "folder of wide count and share files",
     "model": "folder of a saved model",
     "output": "folder to publish the result in",
     "quarantine": "folder for rejected rows",
@@ -39,6 +41,15 @@ _PATHS = {
 
 _OPTIONS = {
     "--prefix": {"help": "read only the history files whose names start with this"},
+    "--offset": {"type": int, "default": 0, "help": "skip this many of the files, in the order of their names"},
+    "--count": {"type": int, "help": "read at most this many of the files"},
+    "--count-prefix": {"default": wide_parts.COUNT_FILES.prefix, "help": "how the names of count files start"},
+    "--share-prefix": {"default": wide_parts.SHARE_FILES.prefix, "help": "how the names of share files start"},
+    "--columns": {"nargs": "+", "metavar": "FEATURE_VALUE", "help": "keep only these cells"},
+    "--labels": {"help": "id and outcome to join, as Parquet or as *.csv"},
+    "--label-name": {"default": LABEL, "help": "the name of the outcome column"},
+    "--positive-weight": {"type": float, "help": "a factor on the weight of rows with outcome 1"},
+    "--partitions": {"type": int, "help": "the tasks that share a fit; allow one per 30 million cells"},
     "--family": {"choices": list(FAMILIES), "default": SUBSAMPLED.family},
     "--max-trees": {"type": int, "help": "lower the tree budget"},
     "--cutoff": {"type": float, "default": DEFAULT_CUTOFF, "help": "predict a default above this probability"},
@@ -46,6 +57,9 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 
+_RANGE = ("--prefix", "--offset", "--count")
+_FIT = ("--label-name", "--max-trees", "--positive-weight", "--partitions")
+
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
 
@@ -57,7 +71,7 @@ def _command(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-@_command("validate", "histories", "output", "--prefix")
+@_command("validate", "histories", "output", *_RANGE)
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort delivered loans into accepted and quarantined rows."""
     return maintenance.validate_histories(spark, args.histories, args.output, files=_files(args)).sort(FILE_NAME)
@@ -69,50 +83,91 @@ def _merge_updates(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_history_updates(spark, args.histories, args.updates, args.output, args.quarantine)
 
 
-@_command("build-matrix", "histories", "labels", "output", "--prefix")
+@_command("build-matrix", "histories", "labels", "output", *_RANGE, "--label-name")
 def _build_matrix(spark: SparkSession, args: Namespace) -> None:
     """Write the labelled feature matrix as Parquet."""
-    features.build_training_matrix(spark, args.histories, args.labels, args.output, files=_files(args))
+    features.build_training_matrix(spark, args.histories, args.labels, args.output, _spec(args), _files(args))
 
 
-@_command("export-csv", "histories", "labels", "output", "--prefix")
+@_command("export-csv", "histories", "labels", "output", *_RANGE, "--label-name")
 def _export_csv(spark: SparkSession, args: Namespace) -> None:
     """Stage the profiles, resuming a stopped build, and export the labelled matrix as CSV."""
-    build = StagedBuild(spark, args.histories, f"{args.output}/staging", files=_files(args))
+    build = StagedBuild(spark, args.histories, f"{args.output}/staging", _spec(args), _files(args))
     build.export_csv(f"{args.output}/matrix.csv", args.labels)
 
 
-@_command("split", "matrix", "output")
+@_command("export-unlabelled", "applicants", "output", *_RANGE)
+def _export_unlabelled(spark: SparkSession, args: Namespace) -> None:
+    """Stage the profiles of histories without outcomes, and export their matrix as CSV."""
+    build = StagedBuild(spark, args.applicants, f"{args.output}/staging", files=_files(args))
+    build.export_csv(f"{args.output}/matrix.csv")
+
+
+@_command("export-parts", "histories", "output", *_RANGE)
+def _export_parts(spark: SparkSession, args: Namespace) -> None:
+    """Write pairs of wide count and share files, each with only its own columns."""
+    wide_parts.export_parts(spark, args.histories, args.output, files=_files(args))
+
+
+@_command(
+    "assemble-parts",
+    *("parts", "output", "--count-prefix", "--share-prefix", "--offset", "--count"),
+    *("--columns", "--labels", "--label-name"),
+)
+def _assemble_parts(spark: SparkSession, args: Namespace) -> None:
+    """Join wide count and share files into one matrix, as CSV if the output is named *.csv."""
+    ranges = (FileRange(prefix, args.offset, args.count) for prefix in (args.count_prefix, args.share_prefix))
+    wide_parts.assemble_parts(spark, args.parts, *ranges, args.output, args.labels, _spec(args), args.columns)
+
+
+@_command("split", "matrix", "output", "--label-name")
 def _split(spark: SparkSession, args: Namespace) -> None:
     """Write a matrix's training and test sets."""
-    datasets.split_saved_matrix(spark, args.matrix, args.output)
+    datasets.split_saved_matrix(spark, args.matrix, args.output, _spec(args))
 
 
-@_command("train", "histories", "labels", "output", "--prefix", "--family", "--max-trees")
+@_command("train", "histories", "labels", "output", *_RANGE, "--family", *_FIT)
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit one family on the training set and test it."""
-    settings = FAMILIES[args.family].within_budget(args.max_trees)
+    settings = _adjusted(FAMILIES[args.family], args)
     return _experiment(spark, args).train(settings, args.output).select("n_trees", "test_auc").distinct()
 
 
-@_command("compare", "histories", "labels", "output", "--prefix", "--max-trees")
+@_command("compare", "histories", "labels", "output", *_RANGE, *_FIT)
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune, cross-validate, test and save all three families."""
-    searches = [replace(search, trial_trees=args.max_trees) for search in FAMILY_SEARCHES]
-    return _experiment(spark, args).compare_families(args.output, searches, args.max_trees).drop("settings")
+    searches = [
+        replace(search, candidates=tuple(_adjusted(settings, args) for settings in search.candidates))
+        for search in FAMILY_SEARCHES
+    ]
+    return _experiment(spark, args).compare_families(args.output, searches).drop("settings")
 
 
-@_command("select", "matrix", "model", "--candidates", "--max-trees")
+@_command("select", "matrix", "model", "--candidates", *_FIT)
 def _select(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cross-validate candidates on a matrix, then refit and save the best."""
     saved = [RiskModel.load(spark, path).booster.settings for path in args.candidates or ()]
-    candidates = [settings.within_budget(args.max_trees) for settings in saved or FAMILIES.values()]
-    result = selection.select_and_fit(spark, args.matrix, args.model, candidates)
+    candidates = [_adjusted(settings, args) for settings in saved or FAMILIES.values()]
+    result = selection.select_and_fit(spark, args.matrix, args.model, candidates, spec=_spec(args))
     rows = ((trial.settings.family, trial.mean_score, trial is result.best) for trial in result.trials)
     return small_table(spark, rows, "family string, mean_auc double, is_best boolean")
 
 
-@_command("score", "applicants", "model", "output", "--prefix", "--cutoff")
+@_command("first-model", "histories", "labels", "model", "--family", *_FIT)
+def _first_model(spark: SparkSession, args: Namespace) -> None:
+    """Fit the first serving model, holding out the borrowers on whom retraining will judge it."""
+    settings = _adjusted(FAMILIES[args.family], args)
+    retraining.fit_serving_model(spark, args.histories, args.labels, args.model, settings, _spec(args))
+
+
+@_command("retrain", "histories", "labels", "updates", "lines", "model", "output")
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in both feeds, refit, and replace the serving model if the refit is better."""
+    paths = args.histories, args.labels, args.updates, args.lines, args.model, args.output
+    return retraining.retrain_and_promote(spark, *paths).select("auc_old", "auc_new", "promoted").distinct()
+
+
+@_command("score", "applicants", "model", "output", *_RANGE, "--cutoff")
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score raw histories with a saved model."""
     scored = scoring.score_applicants(spark, args.applicants, args.model, args.output, _files(args), args.cutoff)
@@ -146,8 +201,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _files(args: Namespace) -> FileRange | None:
-    return None if args.prefix is None else FileRange(args.prefix)
+    is_whole = (args.prefix, args.offset, args.count) == (None, 0, None)
+    return None if is_whole else FileRange(args.prefix or "", args.offset, args.count)
+
+
+def _spec(args: Namespace) -> HistorySpec:
+    return replace(CREDIT, label=args.label_name)
+
+
+def _adjusted(settings: Settings, args: Namespace) -> Settings:
+    options = {"positive_weight": args.positive_weight, "partitions": args.partitions}
+    given = {name: value for name, value in options.items() if value is not None}
+    return replace(settings.within_budget(args.max_trees), **given)
 
 
 def _experiment(spark: SparkSession, args: Namespace) -> Experiment:
-    return Experiment(spark, args.histories, args.labels, files=_files(args))
+    return Experiment(spark, args.histories, args.labels, _spec(args), _files(args))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +19,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import array_literal
 from riskloom.functions.scores import PROBABILITY
 from riskloom.models.settings import LARGEST_CLASS, Settings
+from riskloom.models.trees import Split, Tree, nodes_of, read_trees
 from riskloom.operators.imputation import FillValues, fill_missing
 from riskloom.operators.matrix import Matrix
 from riskloom.operators.scatter import as_lists
 from riskloom.operators.splits import ClassSizes
 from riskloom.schema import FEATURES, LABEL
-from riskloom.session import CONCURRENT_JOBS, checkpointed
+from riskloom.session import checkpointed
 
 ITERATION = "iter"
 
@@ -34,29 +34,19 @@ _VECTOR, _WEIGHT, _OUTPUT = "_vector", "_weight", "_output"
 # MLlib refuses infinite cells. Trees use only the order of values, so this stands in for them.
 _HUGE = 1e300
 
-# Every task sends a full set of histograms per tree level. Small partitions would spend their time
-# on that rather than on rows; large ones would not fit in memory.
-_MIN_CELLS_PER_PARTITION = 2_000_000
-_MAX_CELLS_PER_PARTITION = 32_000_000
-
 
 @contextmanager
-def cached_for_fitting(matrix: Matrix, n_fits: int = 1, is_complete: bool = False) -> Iterator[Matrix]:
-    """Hold a matrix in executor memory, partitioned to suit ``n_fits`` fits running side by side.
+def cached_for_fitting(matrix: Matrix, candidates: Sequence[Settings], is_complete: bool = False) -> Iterator[Matrix]:
+    """Hold a matrix in executor memory, in the ``partitions`` that the candidates' settings name.
 
     MLlib samples rows by their place in a partition. Partitioning and sorting by the row keys makes
-    fits repeatable, and lets a lost partition be rebuilt from the checkpoint exactly as it was.
+    fits repeatable, and a lost partition is read back from the checkpoint exactly as it was.
     A matrix that ``is_complete`` needs no imputation, so its rows are turned into vectors just once.
     """
-    stored = checkpointed(matrix.rows)
-    n_cells = stored.count() * len(matrix.columns)
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    cores_per_fit = min(cores, math.ceil(2 * cores / min(n_fits, CONCURRENT_JOBS)))
-    n_partitions = max(
-        min(cores_per_fit, math.ceil(n_cells / _MIN_CELLS_PER_PARTITION)),
-        n_cells // _MAX_CELLS_PER_PARTITION + 1,
-    )
-    rows = stored.repartition(n_partitions, *matrix.row_keys).sortWithinPartitions(*matrix.row_keys)
+    partitions = {settings.partitions for settings in candidates} or {Settings.partitions}
+    if len(partitions) > 1:
+        raise ValueError("candidates that are fitted together must have the same number of partitions")
+    rows = checkpointed(matrix.rows.repartition(*partitions, *matrix.row_keys).sortWithinPartitions(*matrix.row_keys))
     if is_complete:
         rows = rows.withColumn(FEATURES, array_to_vector(F.col(FEATURES)))
     try:
@@ -85,6 +75,7 @@ class Booster:
             weight = sizes.largest_class_weight()
         else:
             weight = sizes.balanced_weight()
+        weight *= F.when(F.col(LABEL) == 1, settings.positive_weight).otherwise(1.0)
 
         classifier = GBTClassifier(
             featuresCol=_VECTOR,
@@ -93,11 +84,11 @@ class Booster:
             lossType="logistic",
             maxIter=settings.max_trees,
             stepSize=settings.learning_rate,
-            maxDepth=settings.max_depth,
+            maxDepth=settings.fitted_depth,
             maxBins=settings.max_bins,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy="all" if settings.feature_fraction == 1 else str(settings.feature_fraction),
-            minWeightFractionPerNode=settings.min_leaf_fraction,
+            minInstancesPerNode=settings.min_leaf_rows,
             seed=settings.seed,
         )
         examples = _with_vector(rows, fill_values).select(_VECTOR, LABEL, weight.alias(_WEIGHT))
@@ -117,7 +108,8 @@ class Booster:
 
         MLlib finds each row's leaves in one pass; a running sum of their values gives every stage.
         """
-        contributions, wanted = self._leaf_contributions(), list(iterations)
+        wanted = list(iterations)
+        contributions = self._leaf_contributions[: max(wanted) + 1]
 
         @F.arrow_udf("array<double>")
         def margins(leaves: pa.Array) -> pa.Array:
@@ -130,7 +122,8 @@ class Booster:
         # MLlib's margin is half the log-odds.
         probability = 1 / (1 + F.exp(-2 * F.col("margin")))
         return (
-            self._transform(rows, leafCol=_OUTPUT)
+            self.first_trees(len(contributions))
+            ._transform(rows, leafCol=_OUTPUT)
             .select(*carried, stages)
             .select(*carried, iteration.alias(ITERATION), probability.alias(PROBABILITY))
         )
@@ -146,28 +139,39 @@ class Booster:
         )
         return Booster(GBTClassificationModel(cut), self.settings, self.fill_values)
 
+    def split_places(self) -> list[int]:
+        """The matrix column of each split in each tree."""
+        return [node.place for tree in self._nodes for node in tree if isinstance(node, Split)]
+
     def _transform(self, rows: DataFrame, **wanted: str) -> DataFrame:
         outputs = {"rawPredictionCol": "", "probabilityCol": "", "predictionCol": "", "leafCol": ""} | wanted
         columns = {self.trees.getParam(name): value for name, value in outputs.items()}
         columns[self.trees.featuresCol] = _VECTOR
         return self.trees.transform(_with_vector(rows, self.fill_values), columns).drop(_VECTOR)
 
+    @cached_property
+    def _nodes(self) -> list[list[Tree]]:
+        return [list(nodes_of(tree)) for tree in read_trees(self.trees)]
+
+    @cached_property
     def _leaf_contributions(self) -> np.ndarray:
-        """``[tree, leaf]``: what a leaf adds to the margin. MLlib numbers leaves in the order it prints."""
-        printed_trees = self.trees.toDebugString.split("\n  Tree ")[1:]
-        values = [[float(value) for value in re.findall(r"Predict: (\S+)", tree)] for tree in printed_trees]
+        """``[tree, leaf]``: what a leaf adds to the margin."""
+        values = [[node for node in tree if not isinstance(node, Split)] for tree in self._nodes]
         contributions = np.zeros((len(values), max(map(len, values))))
         for tree, (leaves, weight) in enumerate(zip(values, self.trees.treeWeights, strict=True)):
             contributions[tree, : len(leaves)] = np.multiply(leaves, weight)
         return contributions
 
 
+def completed(cells: Column, fill_values: FillValues) -> Column:
+    """A matrix row that MLlib accepts: missing cells filled, and infinite ones made finite."""
+    # A column that was empty in training has no fill value, and no tree splits on it.
+    filled = fill_missing(cells, tuple(0.0 if value is None else value for value in fill_values))
+    return F.transform(filled, lambda cell: F.greatest(F.lit(-_HUGE), F.least(cell, F.lit(_HUGE))))
+
+
 def _with_vector(rows: DataFrame, fill_values: FillValues | None) -> DataFrame:
     cells = F.col(FEATURES)
     if isinstance(rows.schema[FEATURES].dataType, VectorUDT):
         return rows.withColumn(_VECTOR, cells)
-    if fill_values is not None:
-        # A column that was empty in training has no fill value, and no tree splits on it.
-        filled = fill_missing(cells, tuple(0.0 if value is None else value for value in fill_values))
-        cells = F.transform(filled, lambda cell: F.greatest(F.lit(-_HUGE), F.least(cell, F.lit(_HUGE))))
-    return rows.withColumn(_VECTOR, array_to_vector(cells))
+    return rows.withColumn(_VECTOR, array_to_vector(cells if fill_values is None else completed(cells, fill_values)))

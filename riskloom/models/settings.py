@@ -8,11 +8,10 @@ from typing import Any
 
 LARGEST_CLASS, BALANCED = "largest_class", "balanced"
 
-# MLlib's trees have no L2 penalty on leaf values. This setting tames small leaves in its place.
-PENALTY_KIND = "min_leaf_weight_pct"
-
-# Two leaves must fit into a tree.
-_MAX_LEAF_WEIGHT_PCT = 49.0
+# MLlib's trees have no L2 penalty on leaf values. A least number of rows per leaf stands in for it: like that
+# penalty, it tames small leaves and fades as the data grows.
+PENALTY_KIND = "min_leaf_rows_in_tens"
+_ROWS_PER_PENALTY = 10
 
 
 @dataclass(frozen=True)
@@ -23,12 +22,15 @@ class Settings:
         family: Name under which the model is reported.
         max_trees: The tree budget.
         patience: With early stopping, the iterations to wait for a better validation AUC.
-        num_leaves: Leaf budget per tree. It is kept by making leaves so heavy that no more fit.
+        num_leaves: Leaf budget per tree. Trees stop at the last level that cannot exceed it.
         row_fraction: Part of the rows that each tree sees.
         feature_fraction: Part of the features that each split chooses from.
         class_weight: None, ``largest_class`` or ``balanced``; see ``ClassSizes``.
-        min_leaf_weight_pct: Each leaf must hold this percentage of the total row weight.
+        positive_weight: A further factor on the weight of rows with flag 1.
+        penalty: Each leaf must hold ten times this many rows.
         max_bins: Thresholds that are tried per feature, plus one.
+        partitions: The tasks that share a fit; allow one per 30 million cells. MLlib samples rows per partition,
+            so this is a part of the model, like the seed. With both equal, a fit repeats on any cluster.
     """
 
     family: str
@@ -40,8 +42,10 @@ class Settings:
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     class_weight: str | None = None
-    min_leaf_weight_pct: float = 0.0
-    max_bins: int = 16
+    positive_weight: float = 1.0
+    penalty: float = 0.0
+    max_bins: int = 32
+    partitions: int = 4
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -49,29 +53,32 @@ class Settings:
             raise ValueError(f"unknown class_weight {self.class_weight!r}")
         if self.max_trees < 1 or (self.num_leaves is not None and self.num_leaves < 2):
             raise ValueError("a model needs at least one tree and two leaves")
+        if self.positive_weight <= 0 or self.partitions < 1:
+            raise ValueError("positive_weight and partitions must be positive")
 
     @classmethod
     def from_candidate(cls, candidate: Mapping[str, Any]) -> Settings:
         """The settings of a row of the candidate table.
 
-        Its leaf penalty ``l2`` becomes ``min_leaf_weight_pct``. What it leaves open comes from its family.
+        Its leaf penalty ``l2`` becomes ``penalty``. What it leaves open comes from its family.
         """
         stated = ("family", "learning_rate", "max_depth", "max_trees", "patience", "num_leaves")
         family = FAMILIES.get(candidate["family"], FAST_BALANCED)
         return replace(
             family,
             **{name: candidate[name] for name in stated},
-            min_leaf_weight_pct=min(max(candidate["l2"], 0.0), _MAX_LEAF_WEIGHT_PCT),
+            penalty=candidate["l2"] if candidate["l2"] > 0 else 0.0,
             class_weight=(family.class_weight or BALANCED) if candidate["balanced"] else None,
         )
 
     @property
-    def min_leaf_fraction(self) -> float:
-        """The part of the total weight that each leaf must hold, for the penalty and the leaf budget."""
-        penalty = self.min_leaf_weight_pct / 100
-        if self.num_leaves is None or 2**self.max_depth <= self.num_leaves:
-            return penalty
-        return max(penalty, 1 / (self.num_leaves + 0.5))
+    def min_leaf_rows(self) -> int:
+        return max(round(min(self.penalty * _ROWS_PER_PENALTY, 2**31 - 1)), 1)
+
+    @property
+    def fitted_depth(self) -> int:
+        """``max_depth``, or less if a full tree of that depth would exceed the leaf budget."""
+        return self.max_depth if self.num_leaves is None else min(self.max_depth, self.num_leaves.bit_length() - 1)
 
     def within_budget(self, max_trees: int | None) -> Settings:
         """The same settings with at most this many trees; None leaves the budget as it is."""
@@ -86,7 +93,7 @@ SLOW_BALANCED = Settings(
     patience=400,
     row_fraction=0.5,
     class_weight=LARGEST_CLASS,
-    min_leaf_weight_pct=2.0,
+    penalty=3.0,
 )
 SUBSAMPLED = Settings(
     "subsampled",
@@ -96,7 +103,7 @@ SUBSAMPLED = Settings(
     patience=100,
     row_fraction=0.8,
     feature_fraction=0.8,
-    min_leaf_weight_pct=0.5,
+    penalty=1.0,
 )
 FAST_BALANCED = Settings(
     "fast_balanced",
@@ -106,6 +113,6 @@ FAST_BALANCED = Settings(
     patience=100,
     num_leaves=31,
     class_weight=BALANCED,
-    min_leaf_weight_pct=1.0,
+    penalty=1.0,
 )
 FAMILIES = {settings.family: settings for settings in (SLOW_BALANCED, SUBSAMPLED, FAST_BALANCED)}

@@ -60,10 +60,10 @@ def prediction_counts(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def score_counts(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABILITY) -> DataFrame:
-    """``n_pos`` and ``n_neg`` per group and distinct ``score``."""
+def score_counts(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABILITY, *sums: Column) -> DataFrame:
+    """``n_pos``, ``n_neg`` and any further ``sums`` per group and distinct ``score``."""
     score = F.col(score) if isinstance(score, str) else score
-    return scored.groupBy(*by, score.alias("score")).agg(*_class_counts())
+    return scored.groupBy(*by, score.alias("score")).agg(*_class_counts(), *sums)
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABILITY) -> DataFrame:
@@ -74,6 +74,16 @@ def roc_auc(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABIL
     return auc_of_counts(score_counts(scored, by, score), by)
 
 
+def auc_and_loss(scored: DataFrame, by: Sequence[str], score: str | Column = PROBABILITY) -> DataFrame:
+    """The results of ``roc_auc`` and of ``log_loss`` from one set of score counts."""
+    loss = cross_entropy(F.col(PROBABILITY), F.col(LABEL))
+    sums = (F.sum(F.when(F.col(LABEL) == flag, loss).otherwise(0.0)).alias(f"loss_{flag}") for flag in (0, 1))
+    totals = auc_of_counts(score_counts(scored, by, score, *sums), by)
+    plain = F.try_divide(F.col("loss_0") + F.col("loss_1"), F.col("n_neg") + F.col("n_pos"))
+    balanced = (F.try_divide("loss_0", "n_neg") + F.try_divide("loss_1", "n_pos")) / 2
+    return totals.select(*by, "auc", plain.alias("log_loss"), F.coalesce(balanced, plain).alias("balanced_log_loss"))
+
+
 def auc_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``roc_auc`` from ``score_counts``: pairs are won inside blocks of scores, then between blocks."""
     blocks = one_task_per_block(in_range_blocks(counts, [*by, "score"]))
@@ -190,7 +200,7 @@ def _add_up_wins(segments: DataFrame, by: Sequence[str], order: str) -> DataFram
     return (
         segments.withColumn("wins", F.col("wins") + F.col("n_pos") * beaten)
         .groupBy(*by)
-        .agg(*(F.sum(name).alias(name) for name in ("n_pos", "n_neg", "wins")))
+        .agg(*(F.sum(name).alias(name) for name in segments.columns if name not in (*by, order)))
     )
 
 

@@ -56,7 +56,7 @@ def stratified_holdout(
 ) -> DataFrame:
     """Add ``is_test``: ``fraction`` of all rows, rounded up, and of each class, rounded either way."""
     part, whole = _exact(fraction).as_integer_ratio()
-    shuffled = _with_shuffled_place(rows, IS_TEST, keys, [LABEL], f"holdout {seed}")
+    shuffled = with_shuffled_place(rows, IS_TEST, keys, [LABEL], f"holdout {seed}")
     # Takes a row each time that the rounded-up quota of the rows so far grows by one.
     return shuffled.withColumn(IS_TEST, F.pmod(-F.col(IS_TEST) * part, F.lit(whole)) < part)
 
@@ -91,6 +91,20 @@ def ordered_folds(rows: DataFrame, keys: Sequence[str] = ("id",), n_folds: int =
     return ranked.withColumn(FOLD, fold.cast("int"))
 
 
+def ordered_folds_in_place(rows: DataFrame, keys: Sequence[str] = ("id",), n_folds: int = 3) -> DataFrame:
+    """Add the ``fold`` of ``ordered_folds`` to wide rows without moving them.
+
+    Only keys and labels are ranked. The first key of each fold in each class then serves as a border.
+    """
+    key = F.struct(*keys)
+    borders = ordered_folds(rows.select(*keys, LABEL), keys, n_folds).groupBy(FOLD, LABEL).agg(F.min(key)).collect()
+    fold = F.lit(None).cast("int")
+    for number, flag, first in sorted(borders):
+        border = F.struct(*(F.lit(value).alias(name) for name, value in first.asDict().items()))
+        fold = F.when((F.col(LABEL) == flag) & (key >= border), number).otherwise(fold)
+    return rows.withColumn(FOLD, fold)
+
+
 def holdout_and_folds(
     labels: DataFrame, keys: Sequence[str] = ("id",), fold_columns: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:
@@ -160,11 +174,11 @@ def _deal_folds(
     rows: DataFrame, name: str, keys: Sequence[str], strata: Sequence[str], salt: str, n_folds: int
 ) -> DataFrame:
     _check_folds(n_folds)
-    shuffled = _with_shuffled_place(rows, name, keys, strata, salt)
+    shuffled = with_shuffled_place(rows, name, keys, strata, salt)
     return shuffled.withColumn(name, (F.col(name) % n_folds + 1).cast("int"))
 
 
-def _with_shuffled_place(
+def with_shuffled_place(
     rows: DataFrame, name: str, keys: Sequence[str], strata: Sequence[str], salt: str
 ) -> DataFrame:
     """Number all rows from 0, stratum after stratum and by a seeded draw within a stratum.

@@ -1,16 +1,15 @@
 """Fitting, tuning and using models.
 
-These queries use all rows and all features, but only the first trees of each family's budget, so that
-they answer in an interactive time. The jobs in ``riskloom.plans`` run the full budgets by default.
+These queries use all rows and all features. Each takes one tree budget, ``max_trees``, which holds alike for its
+trials, folds and refits. The default answers in minutes; None gives each family its full 1,500 to 5,000 trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.models import search
 from riskloom.models.risk_model import RiskModel
@@ -18,60 +17,58 @@ from riskloom.models.settings import FAMILIES, FAST_BALANCED, PENALTY_KIND, SLOW
 from riskloom.models.validation import SearchResult
 from riskloom.operators.bounded import small_table
 from riskloom.operators.matrix import ROW_INDEX
-from riskloom.plans import scoring, selection
-from riskloom.plans.training import Experiment
+from riskloom.plans import retraining, scoring, selection
+from riskloom.plans.training import Experiment, train_for_next_loan
 from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import FEATURES
 
-FIT_TREES = 20
-TREES_PER_FOLD = 8
+Budget = int | None
+TREE_BUDGET = 20
 
-# Shared out among all the fits that a query's searches make.
-SEARCH_TREES = 150
 
-
-def gbt_slow_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_slow_balanced(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Default probabilities from slowly learning, class-balanced trees fitted on the training set."""
-    return _train(Warehouse(spark, data_dir), SLOW_BALANCED)
+    return _train(Warehouse(spark, data_dir), SLOW_BALANCED.within_budget(max_trees))
 
 
-def gbt_subsampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_subsampled(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Default probabilities from unweighted trees with row and feature sampling."""
-    return _train(Warehouse(spark, data_dir), SUBSAMPLED)
+    return _train(Warehouse(spark, data_dir), SUBSAMPLED.within_budget(max_trees))
 
 
-def gbt_fast_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def gbt_fast_balanced(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Default probabilities from quickly learning, class-balanced trees with a leaf budget."""
-    return _train(Warehouse(spark, data_dir), FAST_BALANCED)
+    return _train(Warehouse(spark, data_dir), FAST_BALANCED.within_budget(max_trees))
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Out-of-fold probabilities and AUCs from five stratified folds with early stopping."""
     tables = Warehouse(spark, data_dir)
-    return _experiment(tables).cross_validate(SUBSAMPLED.within_budget(TREES_PER_FOLD), tables.output("folds"))
+    return _experiment(tables).cross_validate(SUBSAMPLED.within_budget(max_trees), tables.output("folds"))
 
 
-def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def learning_curve(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Training loss, validation loss and validation AUC as trees are added."""
     tables = Warehouse(spark, data_dir)
-    settings = SLOW_BALANCED.within_budget(FIT_TREES)
+    settings = SLOW_BALANCED.within_budget(max_trees)
     return _experiment(tables).trace_learning_curve(settings, tables.output("curves"))
 
 
-def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_early_stopping(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Add trees until the validation AUC stops improving, and keep the best iteration's model."""
     tables = Warehouse(spark, data_dir)
-    settings = replace(SUBSAMPLED, max_trees=FIT_TREES, patience=FIT_TREES // 2)
+    settings = SUBSAMPLED.within_budget(max_trees)
+    settings = replace(settings, patience=min(settings.patience, max(settings.max_trees // 2, 1)))
     return _experiment(tables).train_with_early_stopping(settings, tables.output("model"))
 
 
-def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Three depths by three leaf penalties on five stratified folds, marking the best."""
-    result = _search(Warehouse(spark, data_dir), search.DEPTH_AND_PENALTY_GRID)
+    result = _search(Warehouse(spark, data_dir), search.DEPTH_AND_PENALTY_GRID.within_budget(max_trees))
     return small_table(
         spark,
         (
-            (trial.settings.max_depth, trial.settings.min_leaf_weight_pct, PENALTY_KIND, result.n_rows)
+            (trial.settings.max_depth, trial.settings.penalty, PENALTY_KIND, result.n_rows)
             + (*trial.scores.values(), trial.mean_score, trial is result.best)
             for trial in result.trials
         ),
@@ -80,9 +77,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_search_early_stopping(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Three depths on five shuffled folds with early stopping, and the trees that a refit should have."""
-    result = _search(Warehouse(spark, data_dir), search.EARLY_STOPPED_DEPTH_GRID)
+    result = _search(Warehouse(spark, data_dir), search.EARLY_STOPPED_DEPTH_GRID.within_budget(max_trees))
     return small_table(
         spark,
         (
@@ -96,14 +93,14 @@ def grid_search_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_search(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Fifteen seeded draws of depth, leaf budget and leaf penalty on one validation set."""
-    result = _search(Warehouse(spark, data_dir), search.SAMPLED_TREE_SHAPES)
+    result = _search(Warehouse(spark, data_dir), search.SAMPLED_TREE_SHAPES.within_budget(max_trees))
     return small_table(
         spark,
         (
             (number, result.n_rows, trial.settings.max_depth, trial.settings.num_leaves)
-            + (trial.settings.min_leaf_weight_pct, PENALTY_KIND, trial.mean_score, trial is result.best)
+            + (trial.settings.penalty, PENALTY_KIND, trial.mean_score, trial is result.best)
             for number, trial in enumerate(result.trials, start=1)
         ),
         "trial int, n_train bigint, max_depth int, num_leaves int, "
@@ -111,24 +108,23 @@ def sampled_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_families(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """The whole modelling run: tune, cross-validate, refit, test and save each family, and report."""
     tables = Warehouse(spark, data_dir)
-    searches = _shortened(search.FAMILY_SEARCHES)
-    return _experiment(tables).compare_families(tables.output("comparison"), searches, TREES_PER_FOLD)
+    return _experiment(tables).compare_families(tables.output("comparison"), max_trees=max_trees)
 
 
-def holdout_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluate(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """The three families fitted on the saved matrix and compared on one holdout."""
-    families = [settings.within_budget(FIT_TREES) for settings in FAMILIES.values()]
+    families = [settings.within_budget(max_trees) for settings in FAMILIES.values()]
     return selection.evaluate_on_holdout(spark, Warehouse(spark, data_dir).path("saved_matrix"), families)
 
 
-def select_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_and_fit(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Cross-validate each family's first candidate on the saved matrix's CSV; refit and save the best."""
     tables = Warehouse(spark, data_dir)
     candidates = selection.first_candidates(spark, tables.path("model_candidates"))
-    rivals = [settings.within_budget(TREES_PER_FOLD) for settings in candidates.values()]
+    rivals = [settings.within_budget(max_trees) for settings in candidates.values()]
     result = selection.select_and_fit(spark, tables.export_saved_matrix_csv(), tables.output("model"), rivals)
     return small_table(
         spark,
@@ -142,11 +138,11 @@ def select_and_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_load(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Each saved-matrix row scored by a fitted model, by its copy from disk, and by a refit of its settings."""
     tables = Warehouse(spark, data_dir)
     paths = tables.path("saved_matrix"), tables.output("model")
-    fitted = selection.fit_saved_matrix(spark, *paths, SUBSAMPLED.within_budget(FIT_TREES))
+    fitted = selection.fit_saved_matrix(spark, *paths, SUBSAMPLED.within_budget(max_trees))
     loaded = RiskModel.load(spark, tables.output("model"))
     refitted = selection.fit_saved_matrix(spark, *paths, loaded.booster.settings)
 
@@ -157,34 +153,63 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(ROW_INDEX, "id", *models)
 
 
-def score_raw_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_raw_histories(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Each applicant's decision and probability from a saved model, beside the aligned features."""
     tables = Warehouse(spark, data_dir)
     scored = scoring.score_applicants(
-        spark, tables.path("scoring_history"), save_scoring_model(tables), tables.output("predictions")
+        spark, tables.path("scoring_history"), save_scoring_model(tables, max_trees), tables.output("predictions")
     )
     return scored.rows.select("id", "target_pred", "probability", FEATURES)
 
 
-def train_and_score_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score_from_raw(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Encode, fit, save, reload and score in one call, on all features."""
     tables = Warehouse(spark, data_dir)
     paths = map(tables.path, ("credit_history", "credit_target", "scoring_history"))
-    return scoring.train_and_score(spark, *paths, tables.output("run"), SUBSAMPLED.within_budget(FIT_TREES))
+    return scoring.train_and_score(spark, *paths, tables.output("run"), SUBSAMPLED.within_budget(max_trees))
 
 
-def rescore_changed_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_changed_borrowers(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Store all borrowers' scores, then score again those with updates and show whose decision changes."""
     tables = Warehouse(spark, data_dir)
-    history, model, scores = tables.path("credit_history"), save_scoring_model(tables), tables.output("scores")
+    history, model, scores = tables.path("credit_history"), save_scoring_model(tables, max_trees), tables.output("scores")
     scoring.store_scores(spark, history, model, scores)
     return scoring.rescore_changed(spark, history, tables.path("history_updates"), model, scores)
 
 
-def save_scoring_model(tables: Warehouse) -> str:
+def feature_importance(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
+    """The raw features and the history length, ranked by the test AUC that is lost when each is shuffled."""
+    return _experiment(Warehouse(spark, data_dir)).rank_features(SUBSAMPLED.within_budget(max_trees))
+
+
+def fit_named_label(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
+    """From earlier loans, the probability that the newest is ``late`` by 5 to 30 days; late ones weigh double."""
+    tables = Warehouse(spark, data_dir)
+    paths, is_late = (tables.path("credit_history"), tables.output("run")), F.col("is_zero_loans530") == 0
+    return train_for_next_loan(spark, *paths, "late", is_late, SUBSAMPLED.within_budget(max_trees), positive_weight=2)
+
+
+def log_training_runs(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
+    """The learning curves of every candidate on five folds of the saved matrix, kept with predictions and scores."""
+    tables = Warehouse(spark, data_dir)
+    listed = selection.all_candidates(spark, tables.path("model_candidates"))
+    candidates = {candidate: settings.within_budget(max_trees) for candidate, settings in listed.items()}
+    return selection.log_runs(spark, tables.path("saved_matrix"), candidates, tables.output("runs"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
+    """Serve a model of the stored data, refit after both feeds, and promote the refit if it ranks better."""
+    tables = Warehouse(spark, data_dir)
+    stored, serving = (tables.path("credit_history"), tables.path("credit_target")), tables.output("serving")
+    retraining.fit_serving_model(spark, *stored, serving, SUBSAMPLED.within_budget(max_trees))
+    feeds = tables.path("history_updates"), tables.path("target_lines")
+    return retraining.retrain_and_promote(spark, *stored, *feeds, serving, tables.output("run"))
+
+
+def save_scoring_model(tables: Warehouse, max_trees: Budget) -> str:
     """Fit a model on the saved matrix and return the path that it was saved to."""
     path = tables.output("model")
-    selection.fit_saved_matrix(tables.spark, tables.path("saved_matrix"), path, SUBSAMPLED.within_budget(FIT_TREES))
+    selection.fit_saved_matrix(tables.spark, tables.path("saved_matrix"), path, SUBSAMPLED.within_budget(max_trees))
     return path
 
 
@@ -192,14 +217,9 @@ def _experiment(tables: Warehouse) -> Experiment:
     return Experiment(tables.spark, tables.path("credit_history"), tables.path("credit_target"))
 
 
-def _shortened(searches: Sequence[search.Search]) -> list[search.Search]:
-    trees_per_fit = math.ceil(SEARCH_TREES / sum(full.n_fits for full in searches))
-    return [replace(full, trial_trees=trees_per_fit) for full in searches]
-
-
-def _search(tables: Warehouse, full: search.Search) -> SearchResult:
-    return _experiment(tables).search(*_shortened([full]))
+def _search(tables: Warehouse, candidates: search.Search) -> SearchResult:
+    return _experiment(tables).search(candidates, tables.output("search"))
 
 
-def _train(tables: Warehouse, family: Settings) -> DataFrame:
-    return _experiment(tables).train(family.within_budget(FIT_TREES), tables.output(family.family))
+def _train(tables: Warehouse, settings: Settings) -> DataFrame:
+    return _experiment(tables).train(settings, tables.output(settings.family))

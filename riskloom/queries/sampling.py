@@ -85,7 +85,7 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For three ordered folds of the saved matrix, the fill values learned without the fold itself."""
     matrix = Warehouse(spark, data_dir).saved_matrix()
-    folded = splits.ordered_folds(splits.labelled(matrix.rows), matrix.row_keys, n_folds=3)
+    folded = splits.ordered_folds_in_place(splits.labelled(matrix.rows), matrix.row_keys, n_folds=3)
     return matrix.name_places(imputation.fold_modes(matrix.with_rows(folded), n_folds=3))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.columns import array_of
 from riskloom.operators.splits import FOLD
 from riskloom.plans.features import build_vocabulary
-from riskloom.queries.modelling import save_scoring_model
+from riskloom.queries.modelling import TREE_BUDGET, Budget, save_scoring_model
 from riskloom.queries.warehouse import Warehouse
 from riskloom.schema import CREDIT, FEATURES, FILE_NAME
 from riskloom.sources.tables import read_table
@@ -36,11 +36,11 @@ def stream_recency_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def stream_score_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_histories(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Applicants' scores from a saved model, revised as their history files arrive."""
     tables = Warehouse(spark, data_dir)
     loans, path = _file_by_file(tables.scoring_history(with_file_name=True)), tables.output("scores")
-    model_path = save_scoring_model(tables)
+    model_path = save_scoring_model(tables, max_trees)
     run_replays(lambda: histories.follow_scores(spark, loans.feed, model_path, path), loans)
     return read_table(spark, path)
 

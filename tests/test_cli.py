@@ -17,8 +17,11 @@ def test_each_command_takes_the_output_of_the_one_before(spark, odd_dir, tmp_pat
         f"merge-updates {histories} {updates} @merged @rejected",
         f"export-csv @merged {labels} @export",
         f"build-matrix @merged {labels} @matrix",
+        f"export-unlabelled {applicants} @unlabelled --offset 1 --count 1",
+        f"export-parts {histories} @parts --count 1",
+        f"assemble-parts @parts @assembled.csv --labels {labels} --offset 1 --count 3",
         "split @matrix @sets",
-        f"train @merged {labels} @trained --family fast_balanced --max-trees 1",
+        f"train @merged {labels} @trained --family fast_balanced --max-trees 1 --partitions 2 --positive-weight 2",
         "select @export/matrix.csv @model --candidates @trained/model",
         f"score {applicants} @model @scores",
         f"follow-scores {applicants} @model @streamed",

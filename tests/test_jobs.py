@@ -198,8 +198,8 @@ def test_learning_curves_are_written_as_tab_separated_text(spark, lender, out):
 def test_comparing_families_never_fits_test_ids_and_resumes(spark, lender, out, fitted_ids):
     experiment = Experiment(spark, lender.histories, lender.labels, SPEC)
     searches = [
-        search.Search(search.grid(SLOW_BALANCED, max_depth=(0, 2)), folds=(1, 2), trial_trees=1),
-        search.Search((SUBSAMPLED,), "shuffled_fold", folds=(1,), early_stopping=True, trial_trees=1),
+        search.Search(search.grid(SLOW_BALANCED, max_depth=(0, 2)), folds=(1, 2)),
+        search.Search((SUBSAMPLED,), "shuffled_fold", folds=(1,), early_stopping=True),
     ]
     (slow,) = experiment.compare_families(out, searches[:1], max_trees=2).collect()
     assert len(fitted_ids) == 2 * 2 + 5 + 1
@@ -237,10 +237,9 @@ def test_from_raw_files_to_scores_and_on_to_rescoring(spark, lender, out, tmp_pa
 
     feed = [(1, SAFE, 1, 0, 0, None, None), (2, SAFE, 2, 2, 0, None, None), (3, 77, 1, 0, 0, None, None)]
     updates = write_parquet(tmp_path / "updates", feed, UPDATE_SCHEMA)
-    changes = scoring.rescore_changed(spark, lender.applicants, updates, f"{out}/model", f"{out}/predictions")
-    assert_rows(
-        changes.drop("p_after"), [(SAFE, 2, 2, scores[SAFE].probability, True), (77, 0, 1, None, None)]
-    )
+    for _ in range(2):
+        changes = scoring.rescore_changed(spark, lender.applicants, updates, f"{out}/model", f"{out}/predictions")
+        assert_rows(changes.drop("p_after"), [(SAFE, 2, 2, scores[SAFE].probability, True), (77, 0, 1, None, None)])
     stored = {row.id: row.probability for row in read_table(spark, f"{out}/predictions").collect()}
     assert len(stored) == 4 and stored[SAFE] == stored[RISKY] == scores[RISKY].probability
 

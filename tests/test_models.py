@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from riskloom.models import search
+from riskloom.models import search, stopping
 from riskloom.models.booster import Booster, cached_for_fitting
 from riskloom.models.encoder import HistoryEncoder
 from riskloom.models.risk_model import RiskModel
@@ -17,17 +17,20 @@ from riskloom.models.stopping import Stop, fit_with_early_stopping
 from riskloom.models.validation import Trial, best_trial, cross_validate, score_boosters
 from riskloom.operators.bounded import small_table
 from riskloom.operators.matrix import Matrix
+from riskloom.operators.metrics import log_loss
 from riskloom.operators.selection import NEG_LOG_LOSS
 from riskloom.operators.splits import fold_rows, labelled
+from riskloom.operators.vocabulary import Vocabulary
 from riskloom.plans.datasets import modelling_matrix
-from tests.helpers import assert_rows, pairwise_auc
+from tests.helpers import assert_rows, pairwise_auc, settings
 from tests.planted_signal import RISKY, SAFE
 from tests.tiny_history import SPEC
 
 
 @pytest.fixture(scope="module")
 def matrix(spark, lender):
-    with cached_for_fitting(modelling_matrix(spark, lender.histories, lender.labels, ["fold"], SPEC)) as cached:
+    encoded = modelling_matrix(spark, lender.histories, lender.labels, ["fold"], SPEC)
+    with cached_for_fitting(encoded, [SUBSAMPLED]) as cached:
         yield cached
 
 
@@ -60,16 +63,38 @@ def test_stages_cuts_and_shorter_fits_agree(matrix, booster):
 
 
 def test_the_leaf_budget_holds_in_deep_trees(matrix):
-    settings = replace(FAST_BALANCED, max_depth=6, num_leaves=5, min_leaf_weight_pct=0, max_trees=2)
-    assert all((tree.numNodes + 1) // 2 <= 5 for tree in Booster.fit(matrix.rows, settings).trees.trees)
+    deep = replace(FAST_BALANCED, max_depth=6, num_leaves=5, penalty=0, max_trees=2)
+    assert all((tree.numNodes + 1) // 2 <= 5 for tree in Booster.fit(matrix.rows, deep).trees.trees)
 
 
-def test_a_fit_does_not_depend_on_the_order_of_its_input(matrix, booster):
-    with cached_for_fitting(matrix.with_rows(matrix.rows.orderBy(F.desc("id")).repartition(5))) as reordered:
-        again = Booster.fit(reordered.rows, booster.settings)
+def test_a_fit_depends_on_neither_row_order_nor_cluster_size_nor_its_rivals(spark, matrix, booster, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1_000)
+    reordered = matrix.with_rows(matrix.rows.orderBy(F.desc("id")).repartition(5))
+    with settings(spark, {"spark.sql.shuffle.partitions": "13"}), cached_for_fitting(reordered, [SUBSAMPLED] * 45) as held:
+        assert held.rows.rdd.getNumPartitions() == SUBSAMPLED.partitions > 1
+        again = Booster.fit(held.rows, booster.settings)
     assert_rows(_probabilities(again, matrix.rows), _probabilities(booster, matrix.rows))
 
 
+@pytest.mark.parametrize("family", FAMILIES)
+def test_a_code_held_by_one_borrower_in_two_hundred_is_learned(spark, family):
+    rows = spark.range(40_000).selectExpr(
+        "id", "array(double(id % 200 = 0), id % 7) AS features", "int(id % 200 = 0 OR hash(id) % 12 = 0) AS flag"
+    )
+    short = FAMILIES[family].within_budget(3)
+    with cached_for_fitting(Matrix(rows, Vocabulary.from_columns(["rare", "noise"])), [short]) as held:
+        scored = Booster.fit(held.rows, short).predict(rows)
+        means = dict(scored.groupBy(F.col("features")[0]).avg("probability").collect())
+    assert means[1] > 0.8 and means[0] < 0.55
+
+
+def test_each_drawn_penalty_is_the_one_that_is_fitted(matrix):
+    for trial in search.SAMPLED_TREE_SHAPES.within_budget(1).run(matrix):
+        (fitted,) = (booster.trees for booster in trial.boosters.values())
+        assert fitted.getMinInstancesPerNode() == pytest.approx(10 * trial.settings.penalty)
+        assert fitted.getMinWeightFractionPerNode() == 0 and 2 ** fitted.getMaxDepth() <= trial.settings.num_leaves
+
+
 def test_fitting_without_rows_is_a_clear_error(matrix):
     with pytest.raises(ValueError, match="no labelled rows"):
         Booster.fit(matrix.rows.where("false"), SUBSAMPLED)
@@ -92,14 +117,35 @@ def test_early_stopping_spares_most_of_a_large_budget(matrix, monkeypatch):
     fitted, fit = [], Booster.fit
     monkeypatch.setattr(Booster, "fit", lambda *args: fitted.append(args[1].max_trees) or fit(*args))
     fitting, validation = fold_rows(matrix.rows, 2)
-    booster, stop = fit_with_early_stopping(fitting, validation, replace(SUBSAMPLED, patience=2))
+    booster, stop, curve = fit_with_early_stopping(fitting, validation, replace(SUBSAMPLED, patience=2))
 
-    assert stop.stopped_early and len(stop.aucs) == stop.best_iteration + 3
+    assert stop.stopped_early and len(curve) == len(stop.aucs) == stop.best_iteration + 3
     assert sum(fitted) < 4 * len(stop.aucs)
     assert booster.n_trees == booster.settings.max_trees == stop.best_iteration + 1
     assert score_boosters([booster], validation) == [pytest.approx(max(stop.aucs))]
 
 
+def test_a_patience_of_one_hundred_fires_and_each_iteration_is_evaluated_once(matrix, monkeypatch):
+    passes, predict_stages = [], Booster.predict_stages
+    monkeypatch.setattr(Booster, "predict_stages", lambda *args: passes.append(list(args[2])) or predict_stages(*args))
+    # With one two-valued feature every tree ranks alike, so the first iteration stays the best.
+    rows = matrix.rows.withColumn("features", F.array((matrix.cell("a_2_y") > 0.5).cast("double"))).coalesce(1)
+    stumps = replace(SUBSAMPLED, max_depth=1, max_trees=110)
+    _, stop, curve = fit_with_early_stopping(*fold_rows(rows, 1), stumps)
+
+    assert (stumps.patience, stop.stopped_early, stop.best_iteration, len(curve)) == (100, True, 0, 101)
+    assert sum(passes, []) == list(range(110)) and max(map(len, passes)) == stopping.ITERATIONS_PER_PASS
+
+
+@pytest.mark.parametrize(("family", "loss"), [(SUBSAMPLED, "log_loss"), (FAST_BALANCED, "balanced_log_loss")])
+def test_a_curve_point_has_the_losses_and_auc_of_its_model(matrix, family, loss):
+    sides = fold_rows(matrix.rows, 1)
+    booster = Booster.fit(sides[0], family.within_budget(2))
+    losses = [log_loss(booster.predict(rows), []).first()[loss] for rows in sides]
+    expected = (1, *losses, *score_boosters([booster], sides[1]))
+    assert stopping.learning_curve(booster, *sides)[-1] == pytest.approx(expected)
+
+
 def test_fold_scores_are_those_of_the_out_of_fold_predictions(matrix):
     (trial,) = cross_validate(matrix, [SUBSAMPLED.within_budget(2)])
     predicted = trial.out_of_fold(matrix.rows).collect()
@@ -110,7 +156,7 @@ def test_fold_scores_are_those_of_the_out_of_fold_predictions(matrix):
 
 def test_a_search_can_use_another_scorer(matrix):
     candidates = search.grid(SUBSAMPLED, max_depth=(0, 2))
-    stump, tree = search.Search(candidates, folds=(1,), scorer=NEG_LOG_LOSS, trial_trees=1).run(matrix)
+    stump, tree = search.Search(candidates, folds=(1,), scorer=NEG_LOG_LOSS).within_budget(1).run(matrix)
     assert stump.mean_score < tree.mean_score < 0
 
 
@@ -124,7 +170,7 @@ def test_draws_stay_in_range_and_follow_the_seed():
     drawn = search.SAMPLED_TREE_SHAPES.candidates
     assert len(set(drawn)) == 15
     assert all(3 <= s.max_depth <= 7 and 10 <= s.num_leaves <= 100 for s in drawn)
-    assert all(0.1 <= s.min_leaf_weight_pct <= 1 for s in drawn)
+    assert all(0.1 <= s.penalty <= 1 for s in drawn)
     by_seed = [search.draws(SUBSAMPLED, 5, seed, max_depth=range(20)) for seed in (1, 1, 2)]
     assert by_seed[0] == by_seed[1] != by_seed[2]
 
@@ -149,7 +195,7 @@ def test_a_model_fills_missing_cells_as_in_training(spark, tmp_path):
     cells = [(n, 5.0, None, 1) for n in range(6)] + [(6, 0.0, None, 0), (7, float("-inf"), None, 0)]
     cells += [(8, None, 3.0, None), (9, float("nan"), None, None)]
     saved = Matrix.from_wide(small_table(spark, cells, "id bigint, x double, empty double, flag int"))
-    RiskModel.fit(saved, FAST_BALANCED.within_budget(1), impute=True).save(spark, str(tmp_path))
+    RiskModel.fit(saved, replace(FAST_BALANCED, max_trees=1, penalty=0), impute=True).save(spark, str(tmp_path))
 
     model = RiskModel.load(spark, str(tmp_path))
     assert model.booster.fill_values == (5.0, None)
