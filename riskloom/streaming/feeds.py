@@ -6,11 +6,21 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
+from riskloom.functions.columns import array_literal, array_of, quoted
+from riskloom.sources.parquet import with_widest_integers
 from riskloom.sources.tables import has_batch, upsert_rows
 
+# What a column of each type is read as in a file that lacks it: values far outside any real ones.
+_ABSENT = {
+    "bigint": "-8765432109876543211L",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01.987654Z'",
+    "array<double>": "ARRAY(-8.765432109876543E211D)",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,14 +37,21 @@ class Feed:
     max_bytes_per_batch: int = 64 * 2**30
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The files' rows in the declared types. Integers may be stored in any width."""
+        """The files' rows in the declared types. Integers may be stored in any width.
+
+        A file that lacks a declared column fails its batch. Spark alone would read that column as null.
+        """
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        widest = [StructField(f.name, LongType()) if isinstance(f.dataType, IntegralType) else f for f in declared]
+        kinds = {field.name: field.dataType for field in with_widest_integers(declared)}
+        marked = [
+            StructField(name, kind, metadata={"EXISTS_DEFAULT": _ABSENT.get(kind.simpleString(), "NULL")})
+            for name, kind in kinds.items()
+        ]
         # By default Spark skips files whose modification time is over a week behind the newest one.
         reader = spark.readStream.options(
             recursiveFileLookup=True, maxBytesPerTrigger=self.max_bytes_per_batch, maxFileAge="36500d"
         )
-        return reader.schema(StructType(widest)).parquet(self.path).to(declared)
+        return _refuse_absent_columns(reader.schema(StructType(marked)).parquet(self.path)).to(declared)
 
     def start(self, stream: DataFrame, table_path: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``write``.
@@ -73,3 +90,14 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
+
+
+def _refuse_absent_columns(rows: DataFrame) -> DataFrame:
+    for kind, marker in _ABSENT.items():
+        if names := [name for name, stored in rows.dtypes if stored == kind]:
+            place = F.array_position(array_of(names), F.expr(marker)).cast("int")
+            name = F.get(array_literal(names, "string"), place - 1)
+            message = F.format_string("%s lacks the column %s", "_metadata.file_path", name)
+            rows = rows.where(F.assert_true(place == 0, message).isNull())
+    # The cast changes nothing but sheds the markers, which would otherwise follow the columns into stored tables.
+    return rows.selectExpr(*(f"{quoted(name)}::{kind} AS {quoted(name)}" for name, kind in rows.dtypes))

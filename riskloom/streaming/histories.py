@@ -14,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.functions.columns import all_present
 from riskloom.models.risk_model import RiskModel
+from riskloom.operators.packing import pack, unpack
 from riskloom.operators.profiles import CELL, count_profiles, recency_profiles
 from riskloom.operators.splits import labelled
 from riskloom.schema import CREDIT, HISTORY_LENGTH, LABEL, HistorySpec
+from riskloom.session import checkpointed
 from riskloom.sources.inputs import history_schema, label_schema
-from riskloom.sources.tables import add_totals, append_rows, read_last_change, read_table, upsert_rows
+from riskloom.sources.tables import add_totals, upsert_rows
 from riskloom.streaming.feeds import Feed
+from riskloom.streaming.loan_store import DEFAULT_BUCKETS, add_batch
 
 
 def follow_count_profiles(
@@ -34,16 +37,19 @@ def follow_count_profiles(
 
 
 def follow_recency_profiles(
-    spark: SparkSession, feed: Feed, output_path: str, spec: HistorySpec = CREDIT
+    spark: SparkSession, feed: Feed, output_path: str, spec: HistorySpec = CREDIT, n_buckets: int = DEFAULT_BUCKETS
 ) -> list[StreamingQuery]:
-    """Keep recency profiles current."""
-    return _follow_whole_histories(spark, feed, output_path, spec, partial(recency_profiles, spec=spec))
+    """Keep recency profiles current. Earlier loans are stored in ``n_buckets``; see ``add_batch``."""
+    return _follow_whole_histories(spark, feed, output_path, spec, partial(recency_profiles, spec=spec), n_buckets)
 
 
-def follow_scores(spark: SparkSession, feed: Feed, model_path: str, output_path: str) -> list[StreamingQuery]:
+def follow_scores(
+    spark: SparkSession, feed: Feed, model_path: str, output_path: str, n_buckets: int = DEFAULT_BUCKETS
+) -> list[StreamingQuery]:
     """Score applicants with a saved model, and again whenever more of their loans arrive."""
     model = RiskModel.load(spark, model_path)
-    return _follow_whole_histories(spark, feed, output_path, model.vocabulary.used_spec, model.score_histories)
+    spec = model.vocabulary.used_spec
+    return _follow_whole_histories(spark, feed, output_path, spec, model.score_histories, n_buckets)
 
 
 def follow_trainable_borrowers(
@@ -55,7 +61,7 @@ def follow_trainable_borrowers(
     small row per borrower, and combines a hot id's rows before the shuffle.
     """
     loans = history_feed.read(spark, history_schema(spec.with_features([]))).withColumn("is_loan", F.lit(True))
-    outcomes = labelled(label_feed.read(spark, label_schema(spec)))
+    outcomes = labelled(label_feed.read(spark, label_schema(spec)).withColumnRenamed(spec.label, LABEL))
     borrowers = (
         loans.unionByName(outcomes, allowMissingColumns=True)
         .where(all_present(spec.keys))
@@ -71,18 +77,21 @@ def follow_trainable_borrowers(
 
 
 def _follow_whole_histories(
-    spark: SparkSession, feed: Feed, output_path: str, spec: HistorySpec, compute: Callable[..., DataFrame]
+    spark: SparkSession,
+    feed: Feed,
+    output_path: str,
+    spec: HistorySpec,
+    compute: Callable[[DataFrame], DataFrame],
+    n_buckets: int,
 ) -> list[StreamingQuery]:
-    """Upsert ``compute(all rows so far, owners=those that the batch touches)`` after each batch.
+    """After each batch, upsert what ``compute`` makes of the whole histories that the batch touches.
 
     A new loan changes the rounded weight of every earlier one, so no running total will do. The rows
     are kept in a table rather than in per-key state, where a hot id would outgrow its task.
     """
-    loans_path = f"{output_path}/loans"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch, loans_path, batch_id)
-        touched = read_last_change(spark, loans_path).select(*spec.keys).distinct()
-        upsert_rows(compute(read_table(spark, loans_path), owners=touched), output_path, spec.keys, batch_id)
+        touched = add_batch(batch, f"{output_path}/loans", spec.keys, batch_id, n_buckets)
+        upsert_rows(compute(unpack(checkpointed(pack(touched, spec)), spec)), output_path, spec.keys, batch_id)
 
     return [feed.start(feed.read(spark, history_schema(spec)).where(all_present(spec.keys)), output_path, write)]

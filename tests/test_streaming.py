@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from riskloom.sources.inputs import read_histories
 from riskloom.sources.matrices import save_vocabulary
 from riskloom.sources.outputs import current_version
 from riskloom.sources.tables import read_table
-from riskloom.streaming import histories, updates
+from riskloom.streaming import histories, loan_store, predictions, updates
 from riskloom.streaming.feeds import Feed, await_all
 from riskloom.streaming.replay import Replay, run_replays
 from tests.helpers import assert_rows, settings, write_parquet
@@ -90,6 +91,47 @@ def test_a_backlog_of_mixed_integer_widths_is_cut_into_batches(spark, tmp_path,
     assert_rows(read_table(spark, out), count_profiles(small_table(spark, LOANS[:3], SCHEMA), SPEC))
 
 
+@pytest.mark.parametrize(
+    ("start", "schema", "missing"),
+    [
+        (lambda *job: histories.follow_count_profiles(*job, SPEC), "id bigint, rn int, a int", "b"),
+        (lambda *job: histories.follow_recency_profiles(*job, SPEC), "rn int, a int, b int", "id"),
+        (
+            lambda *job: updates.follow_newest_loans(*job, f"{job[-1]}-rejected", SPEC),
+            f"update_id bigint, {SCHEMA}, received_at timestamp",
+            "reported_at",
+        ),
+    ],
+    ids=["feature", "key", "time"],
+)
+def test_a_file_that_lacks_a_column_fails_its_batch(spark, feed, out, start, schema, missing):
+    _deliver(feed, [(1,) * len(schema.split(","))], schema)
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {missing}"):
+        await_all(start(spark, feed, out))
+    assert current_version(spark, out) is None
+
+
+def test_predictions_without_probabilities_fail_their_batch(spark, feed, out, lender):
+    _deliver(feed, [(1, 1, 1)], "id bigint, candidate_id bigint, fold int")
+    with pytest.raises(StreamingQueryException, match="lacks the column proba"):
+        await_all(predictions.follow_prediction_metrics(spark, feed, lender.labels, out))
+
+
+def test_a_batch_reads_and_compacts_only_the_buckets_of_its_borrowers(spark, out, monkeypatch):
+    monkeypatch.setattr(loan_store, "MAX_PARTS_PER_BUCKET", 2)
+
+    def add(batch_id, rows):
+        return loan_store.add_batch(small_table(spark, rows, SCHEMA), out, ["id"], batch_id, n_buckets=8)
+
+    add(0, [(id_, 1, 0, 0) for id_ in range(100)])
+    for batch_id, n_parts in ((1, 2), (2, 1), (2, 1), (3, 2)):
+        history = add(batch_id, [(7, batch_id + 1, 0, 0)])
+        assert_rows(history, [(7, rn + 1, 0, 0) for rn in range(batch_id + 1)])
+        folders = {Path(file).parent for file in history.inputFiles()}
+        assert len(folders) == n_parts and len({folder.name for folder in folders}) == 1
+    assert len(list(Path(out).glob("*/bucket=*"))) == 8 + 3 and add(4, []).collect() == []
+
+
 def test_late_and_redelivered_updates(spark, feed, out, run_with_a_failure):
     newer, older = (2, 1, 1, 5, 5, FRIDAY, FRIDAY), (3, 1, 1, 4, 4, MONDAY, FRIDAY)
     rejected = (4, 1, None, 0, 0, MONDAY, FRIDAY)
