@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import curves, insights, metrics, selection
+from riskloom.operators import calibration, curves, insights, metrics, selection
 from riskloom.operators.metrics import CANDIDATE
 from riskloom.operators.splits import FOLD
 from riskloom.plans.reports import write_cv_report
 from riskloom.queries.warehouse import Warehouse
+from riskloom.sources.tables import write_table
 
 # A warning by example: negating a metric of which more is better puts the worst candidate first.
 NEG_LABEL_AUC = selection.Scorer("neg_label_auc", selection.decision_auc, "auc", greater_is_better=False)
@@ -24,6 +25,12 @@ def prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.prediction_counts(predict_label(spark, data_dir), [CANDIDATE])
 
 
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save and return each candidate's steps from score to default rate, learned from all its folds."""
+    tables = Warehouse(spark, data_dir)
+    return write_table(calibration.fit_calibration(tables.scored_predictions(), [CANDIDATE]), tables.output("levels"))
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per candidate and fold."""
     return metrics.roc_auc(Warehouse(spark, data_dir).scored_predictions(), [CANDIDATE, FOLD])
