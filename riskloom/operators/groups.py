@@ -24,6 +24,10 @@ DEFAULT_MAX_GROUP_ROWS = 25_000
 # ordinary route, which is just as exact; none of them can hold over 1/10,000 of the table.
 MAX_OVERSIZED_GROUPS = 10_000
 
+# Sizes are estimated from a sample in which a group at the limit has this many rows, so to about 3%. They only
+# choose between routes that give the same result, and the sample spares shuffling a count for every key.
+_SAMPLED_ROWS_AT_LIMIT = 1_000
+
 _SALT = "_salt"
 _N_SALTS = 4096
 
@@ -123,7 +127,9 @@ def _find_oversized(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     # A filter on a plain key column reaches the Parquet reader; a composite key needs a hash.
     tag = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
-    sizes = rows.groupBy(tag.alias("tag")).count().where(F.col("count") > max_rows)
+    fraction = min(_SAMPLED_ROWS_AT_LIMIT / max(max_rows, 1), 1.0)
+    sampled = rows.select(tag.alias("tag")).sample(fraction=fraction, seed=0)
+    sizes = sampled.groupBy("tag").count().where(F.col("count") > max_rows * fraction)
     tags = [group.tag for group in sizes.orderBy(F.desc("count")).take(MAX_OVERSIZED_GROUPS)]
     if None in tags:
         return tag.isNull() | tag.isin(tags)

@@ -71,7 +71,9 @@ def single_feature_auc(matrix: Matrix) -> DataFrame:
     pairs = zip(matrix.vocabulary.places(COUNT), matrix.vocabulary.places(SHARE), strict=True)
     unheld = [place for pair in pairs if held.isdisjoint(pair) for place in pair if place is not None]
     aucs = auc_of_counts(counts.where(~F.col(PLACE).isin(unheld)), [PLACE])
-    return matrix.name_places(aucs.select(PLACE, "auc"))
+    expected = ((place,) for place in sorted(set(range(len(matrix.columns))).difference(unheld)))
+    report = small_table(counts.sparkSession, expected, f"{PLACE} int").join(aucs, PLACE, "left")
+    return matrix.name_places(report.select(PLACE, "auc"))
 
 
 def auc_by_history_length(

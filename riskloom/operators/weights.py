@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import all_present, array_of
@@ -18,6 +18,7 @@ from riskloom.operators.groups import Groups
 from riskloom.operators.packing import CODES
 from riskloom.operators.running import row_number
 from riskloom.schema import CREDIT, HISTORY_LENGTH, HistorySpec
+from riskloom.session import checkpointed
 
 
 def weight_column(variant: int = 0) -> str:
@@ -63,19 +64,31 @@ def weigh(histories: Groups, spec: HistorySpec, exponents: Sequence[float] | Non
     Several ``exponents`` share one pass; their columns are told apart by their place in the list.
     """
     weights: dict[str, Column] = {}
-    totals: dict[str, Column] = {}
+    totals: dict[str, str] = {}
     portions: dict[str, Column] = {}
     for variant, exponent in enumerate(exponents or [spec.exponent]):
         weight, total = weight_column(variant), f"_total_{variant}"
         weights[weight] = weight_ticks(F.col(spec.position), F.col(HISTORY_LENGTH), exponent, spec.ticks)
-        totals[total] = F.sum(weight)
+        totals[total] = weight
         portions[portion_column(variant)] = portion_ticks(F.col(weight), F.col(total), spec.ticks)
-    return (
-        histories.with_aggregates(**{HISTORY_LENGTH: F.max(spec.position)})
-        .with_columns(**weights)
-        .with_aggregates(**totals)
-        .with_columns(**portions)
-    )
+    keys, history = list(histories.keys), Window.partitionBy(*histories.keys)
+
+    def by_window(rows: DataFrame) -> DataFrame:
+        weighed = rows.withColumn(HISTORY_LENGTH, F.max(spec.position).over(history)).withColumns(weights)
+        return weighed.withColumns({total: F.sum(weight).over(history) for total, weight in totals.items()})
+
+    def by_broadcast(rows: DataFrame) -> DataFrame:
+        # One narrow pass counts the rows per position. Length and total weight both follow from those counts.
+        positions = checkpointed(rows.groupBy(*keys, spec.position).agg(F.count("*").alias("_rows")))
+        lengths = positions.groupBy(keys).agg(F.max(spec.position).alias(HISTORY_LENGTH))
+        summary = (
+            positions.join(F.broadcast(lengths), keys)
+            .groupBy(*keys, HISTORY_LENGTH)
+            .agg(*(F.sum(weights[weight] * F.col("_rows")).alias(total) for total, weight in totals.items()))
+        )
+        return rows.join(F.broadcast(summary), keys).withColumns(weights)
+
+    return histories.apply(by_window, by_broadcast).with_columns(**portions)
 
 
 def history_lengths(history: DataFrame, spec: HistorySpec = CREDIT) -> DataFrame:

@@ -17,6 +17,7 @@ from riskloom.operators import vocabulary as vocabulary_module
 from riskloom.operators.assembly import assemble
 from riskloom.operators.bounded import small_table
 from riskloom.operators.indicators import indicator_columns, sparse_indicators
+from riskloom.operators.insights import single_feature_auc
 from riskloom.operators.matrix import Matrix, encode, preview
 from riskloom.operators.profiles import count_profiles, full_profiles, recency_profiles
 from riskloom.operators.vocabulary import Term, Vocabulary, learn_vocabulary
@@ -192,3 +193,15 @@ def test_long_and_dense_forms_follow_the_definition(spark, either_route, loans):
     expected = list(_profiles_by_definition(loans))
     assert_rows(full_profiles(history, SPEC).fillna({"history_length": 0}), expected)
     assert_rows(encode(history, learn_vocabulary(history, SPEC)).profiles(), expected)
+
+
+def test_without_labelled_borrowers_only_the_length_is_ranked(spark):
+    loans, nobody = small_table(spark, LOANS, SCHEMA), small_table(spark, [], "id bigint, flag int")
+    assert_rows(single_feature_auc(encode(loans, learn_vocabulary(loans, SPEC), nobody)), [("history_length", None)])
+
+
+def test_orders_are_numbered_by_date_and_encoded_like_loans(spark, either_route):
+    orders = [(1, "2024-03-01", 5, 0, 2), (1, None, 9, 0, 1), (1, "2024-03-01", 4, 1, 1), (None, None, 1, 0, 0)]
+    table = small_table(spark, orders, "id bigint, day string, number int, a int, b int")
+    expected = full_profiles(small_table(spark, LOANS[:3], SCHEMA), SPEC)
+    assert_rows(full_profiles(table, SPEC, order_by=("day", "number")), expected)

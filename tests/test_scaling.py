@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.models.settings import SUBSAMPLED
 from riskloom.operators import groups, metrics, splits
 from riskloom.operators.bounded import broadcast_if_small, small_table
 from riskloom.operators.groups import Groups, salted_join
@@ -21,6 +22,7 @@ from riskloom.operators.running import (
 )
 from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
 from riskloom.operators.weights import group_histories, weigh
+from riskloom.plans.selection import select_and_fit
 from riskloom.queries.warehouse import Warehouse
 from tests.helpers import LARGE_TABLE_SETTINGS, assert_rows, final_plan, settings
 from tests.tiny_history import SPEC
@@ -64,6 +66,20 @@ def test_a_hot_history_is_weighed_by_many_tasks(spark, skewed):
     assert len({row.task for row in rows if row.id == 0}) == 10
 
 
+def test_a_hot_history_costs_the_encoder_one_more_scan(spark, sample_dir):
+    history = Warehouse(spark, sample_dir).history()
+    with settings(spark, {groups.MAX_GROUP_ROWS_SETTING: "100"}):
+        assert final_plan(encode(history, learn_vocabulary(history)).rows).count("FileScan") == 2
+
+
+def test_selection_checkpoints_the_wide_rows_once(spark, sample_dir, tmp_path, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    select_and_fit(spark, f"{sample_dir}/saved_matrix.parquet", str(tmp_path), [SUBSAMPLED.within_budget(1)])
+    assert sum("features" in columns for columns in stored) == 1
+
+
 def test_oversized_groups_beyond_the_broadcast_bound_are_still_exact(spark, skewed, monkeypatch):
     expected = full_profiles(skewed, SPEC).collect()
     monkeypatch.setattr(groups, "MAX_OVERSIZED_GROUPS", 3)
