@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -146,9 +147,10 @@ def _search(index: _Index, rule: LeakRule, texts: pa.Array) -> list[list[dict]]:
         first, last = words.offsets[text : text + 2]
         around = sequence[max(start - latent.STRIDE, first) : min(passages.ends[passage] + latent.STRIDE, last)]
         leak = _verify(item, around.tolist(), rule)
-        known = best[text].get(item["item_id"])
-        if leak and (known is None or leak["lcs_share"] > known["lcs_share"]):
-            best[text][item["item_id"]] = leak | {"first_word": start - first, "cosine": round(min(cosine, 1), 3)}
+        if leak:
+            leak |= {"first_word": start - first, "cosine": round(min(cosine, 1), 3)}
+            known = best[text].get(item["item_id"], leak)
+            best[text][item["item_id"]] = max(known, leak, key=itemgetter("lcs_share", "cosine"))
     return [list(leaks.values()) for leaks in best]
 
 
