@@ -1,16 +1,17 @@
 """Shards of equal weight whose rows are alike in their metadata: the leaves of a k-d tree.
 
 The tree is grown a level at a time on a narrow table of points. Exact weighted medians are found by zooming into
-histograms, which are partial aggregates, so no point is shuffled and only a few numbers per node are collected.
+histograms, which are partial aggregates, so no point is shuffled and only a few bins per node are collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -20,18 +21,24 @@ from riskloom.session import checkpointed, shuffle_partitions
 # A point's key along an axis is its coordinate, then a hash of its group, then a hash of its id.
 _COORDINATE_BITS, _GROUP_BITS, _ID_BITS = 12, 30, 20
 _TIE_BITS = _GROUP_BITS + _ID_BITS
-_HISTOGRAM_BITS = 12
-# A group may always stay whole if it weighs less than this share of a shard.
-_WHOLE_GROUP_SHARE = 0.02
+# The nodes of a level share about 2^14 histogram bins, but each gets 2^4 at least.
+_HISTOGRAM_BITS, _MIN_HISTOGRAM_BITS = 14, 4
+# The share of a shard that a group may weigh and stay whole, and by which a cut may miss its goal.
+_TOLERANCE = 0.02
 _LANES_PER_PARTITION = 4
 
 
 class _Node(NamedTuple):
-    """A subtree, known by its first shard: how many shards it has, and the weight of all shards before them."""
+    """The subtree of the shards from ``first`` up to ``end``, and the weight of all shards before them."""
 
-    shards: int
+    first: int
+    end: int
     weight_before: int
 
+    @property
+    def middle(self) -> int:
+        return (self.first + self.end) // 2
+
 
 class _Search(NamedTuple):
     """The keys from ``low`` to ``high`` hold the place where the weight of all points so far reaches ``goal``."""
@@ -44,7 +51,7 @@ class _Search(NamedTuple):
 
 
 class _Cut(NamedTuple):
-    """Points whose key along ``axis`` exceeds ``key`` go to the upper half."""
+    """Points whose key along ``axis`` exceeds ``key`` go to the upper half, which has ``weight_before`` it."""
 
     axis: int
     key: int
@@ -63,7 +70,8 @@ def assign_shards(
 
     Nodes are split along their widest dimension, relative to its whole range, until each holds ``target_bytes`` of
     ``size`` on average; ``n_shards`` instead sets the target to that part of the total. A node with an odd number of
-    shards is cut at the matching quantile. Dimensions that are not numbers are ordered by hash.
+    shards is cut at the matching quantile. Only where one huge row lies across the cut is the next widest dimension
+    tried. Dimensions that are not numbers are ordered by hash.
 
     Ties are broken by ``group`` and then by ``doc_id``, so a value held by most rows is still spread. Rows that agree
     in all dimensions and in ``group`` stay together unless they outweigh both the largest row and 2% of a shard;
@@ -79,18 +87,12 @@ def assign_shards(
     total, heaviest, *extents = measured.agg(
         F.sum("weight"), F.max("weight"), *(F.array(F.min(value), F.max(value)) for value in stored)
     ).first()
-    n_shards = n_shards or max(math.ceil((total or 0) / target_bytes), 1)
+    points = measured.select("weight", _keys(stored, extents, F.col("ties")).alias("keys"))
 
-    points = measured.select("weight", _keys(stored, extents, F.col("ties")).alias("keys"), F.lit(0).alias("shard"))
-    rows = docs.select(F.struct("*").alias("row"), _keys(values, extents, ties).alias("keys"), F.lit(0).alias("shard"))
-    nodes = {0: _Node(n_shards, 0)} if total else {}
-    while nodes := {first: node for first, node in nodes.items() if node.shards > 1}:
-        target = total / n_shards
-        searches = _widest_axes(points, nodes, len(values), target)
-        cuts = _weighted_medians(points, searches, max(heaviest, _WHOLE_GROUP_SHARE * target))
-        points, rows = (table.withColumn("shard", _descend(nodes, cuts)) for table in (points, rows))
-        nodes = _children(nodes, cuts)
-    numbered = _with_slots(rows, points, n_shards)
+    n_shards = (n_shards or math.ceil(total / target_bytes)) if total else 1
+    shard = _shard_of_keys(_grow_tree(points, len(values), n_shards, total, heaviest), n_shards)
+    rows = docs.select(F.struct("*").alias("row"), _keys(values, extents, ties).alias("keys"))
+    numbered = _with_slots(rows.withColumn("shard", shard), points.withColumn("shard", shard), n_shards)
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return numbered.select(placed.alias("row")).select("row.*")
 
@@ -113,96 +115,129 @@ def _keys(values: Sequence[Column], extents: Sequence[Sequence[float | None]], t
     return F.array(*keys)
 
 
-def _per_node(values: Mapping[int, float], element_type: str = "bigint") -> Column:
-    """The value for a row's node, or null. The table is a constant with at most one entry per shard."""
-    table = array_literal(map(values.get, range(max(values, default=0) + 1)), element_type)
-    return F.get(table, F.col("shard"))
+def _grow_tree(points: DataFrame, n_axes: int, n_shards: int, total: int, heaviest: int) -> dict[int, _Cut]:
+    """The cut of every inner node, under the first shard of its upper half."""
+    cuts: dict[int, _Cut] = {}
+    level = [_Node(0, n_shards, 0)]
+    while nodes := {node.first: node for node in level if node.middle > node.first}:
+        target = total / n_shards
+        placed = points.withColumn("shard", _shard_of_keys(cuts, n_shards))
+        searches = _searches_by_width(placed, nodes, n_axes, target)
+        level = []
+        for first, cut in _even_cuts(placed, searches, _TOLERANCE * target, heaviest).items():
+            node = nodes[first]
+            cuts[node.middle] = cut
+            level += [node._replace(end=node.middle), _Node(node.middle, node.end, cut.weight_before)]
+    return cuts
+
+
+def _shard_of_keys(cuts: Mapping[int, _Cut], n_shards: int) -> Column:
+    """The first shard of the deepest node that a row's ``keys`` lead to. The expression is alike for any depth."""
 
+    def descend(node: Column, _: Column) -> Column:
+        middle = F.shiftright(node["first"] + node["end"], 1)
+        is_upper = F.get(node["keys"], _lookup(cuts, "axis", middle).cast("int")) > _lookup(cuts, "key", middle)
+        return (
+            F.when(middle == node["first"], node)
+            .when(is_upper, node.withField("first", middle))
+            .when(~is_upper, node.withField("end", middle))
+            .otherwise(node)
+        )
 
-def _widest_axes(points: DataFrame, nodes: Mapping[int, _Node], n_axes: int, target: float) -> dict[int, _Search]:
+    root = F.struct(F.lit(0).alias("first"), F.lit(n_shards).alias("end"), "keys")
+    steps = F.array_repeat(F.lit(0), (n_shards - 1).bit_length())
+    return F.coalesce(F.aggregate(steps, root, descend)["first"], F.lit(0))
+
+
+def _lookup(records: Mapping[int, tuple], field: str, number: Column) -> Column:
+    """A field of the record with that number, or null. The table is a constant with at most an entry per shard."""
+    table = (getattr(records.get(place), field, None) for place in range(max(records, default=0) + 1))
+    return F.get(array_literal(table, "bigint"), number)
+
+
+def _searches_by_width(
+    points: DataFrame, nodes: Mapping[int, _Node], n_axes: int, target: float
+) -> list[dict[int, _Search]]:
+    """Each node's search along its widest axis, then each node's along its second widest, and so on."""
     keys = [F.col("keys")[axis] for axis in range(n_axes)]
-    searches = {}
+    searches: list[dict[int, _Search]] = [{} for _ in keys]
     for first, *spans in points.groupBy("shard").agg(*(F.array(F.min(key), F.max(key)) for key in keys)).collect():
         if node := nodes.get(first):
             widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in spans]
-            axis = widths.index(max(widths))
-            searches[first] = _Search(axis, *spans[axis], node.weight_before, (first + node.shards // 2) * target)
+            for choice, axis in zip(searches, sorted(range(n_axes), key=widths.__getitem__, reverse=True), strict=True):
+                choice[first] = _Search(axis, *spans[axis], node.weight_before, node.middle * target)
     return searches
 
 
+def _even_cuts(
+    points: DataFrame, choices: Sequence[Mapping[int, _Search]], tolerance: float, heaviest: int
+) -> dict[int, _Cut]:
+    """Per node, the first of the choices whose cut comes within ``tolerance`` of its goal, or else the nearest."""
+    cuts, misses = {}, dict.fromkeys(choices[0], math.inf)
+    for searches in choices:
+        uneven = {first: search for first, search in searches.items() if misses[first] > tolerance}
+        for first, cut in _weighted_medians(points, uneven, max(heaviest, tolerance)).items():
+            miss = abs(cut.weight_before - searches[first].goal)
+            if miss < misses[first]:
+                cuts[first], misses[first] = cut, miss
+    return cuts
+
+
 def _weighted_medians(points: DataFrame, searches: Mapping[int, _Search], whole_group: float) -> dict[int, _Cut]:
     """Narrow all searches at once down to one key or one light group, and cut on its nearer side."""
     cuts = {}
     while searches:
         narrowed = {}
-        for first, low, high, weight, weight_before in _bins_at_goal(points, searches).collect():
-            search = searches[first]
+        for first, bins in groupby(sorted(_histograms(points, searches).collect()), key=lambda row: row.shard):
+            search, weight = _narrow(searches[first], bins)
+            axis, low, high, weight_before, goal = search
             if low != high and (low >> _ID_BITS != high >> _ID_BITS or weight > whole_group):
-                narrowed[first] = search._replace(low=low, high=high, weight_before=weight_before)
-            elif weight_before + weight / 2 <= search.goal:
-                cuts[first] = _Cut(search.axis, high, weight_before + weight)
+                narrowed[first] = search
+            elif weight_before + weight / 2 <= goal:
+                cuts[first] = _Cut(axis, high, weight_before + weight)
             else:
-                cuts[first] = _Cut(search.axis, low - 1, weight_before)
+                cuts[first] = _Cut(axis, low - 1, weight_before)
         searches = narrowed
     return cuts
 
 
-def _bins_at_goal(points: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
-    """Per search, the last bin that starts at or before its goal, or else its first bin."""
-
-    def field(name: str, element_type: str = "bigint") -> Column:
-        return _per_node({first: getattr(search, name) for first, search in searches.items()}, element_type)
-
-    shift = _per_node({first: _bin_bits(search) for first, search in searches.items()}, "int")
-    key = F.get("keys", field("axis", "int"))
-    # Points out of range fall into a null bin. A filter would be pushed below the levels and evaluate them anew.
-    bins = (
-        points.withColumn("key", F.when(key.between(field("low"), field("high")), key))
-        .groupBy("shard", F.call_function("shiftright", F.col("key"), shift))
+def _narrow(search: _Search, bins: Iterable[Row]) -> tuple[_Search, int]:
+    """The search within the first bin that reaches its goal, or else the last, and that bin's weight."""
+    reached = search.weight_before
+    for _, low, high, weight in bins:
+        reached += weight
+        if reached >= search.goal:
+            break
+    return search._replace(low=low, high=high, weight_before=reached - weight), weight
+
+
+def _histograms(points: DataFrame, searches: Mapping[int, _Search]) -> DataFrame:
+    """Each search's filled bins. A bin holds whole groups for as long as the search spans several."""
+    axis, low, high = (_lookup(searches, field, F.col("shard")) for field in ("axis", "low", "high"))
+    bits = max(_HISTOGRAM_BITS - len(searches).bit_length(), _MIN_HISTOGRAM_BITS)
+    one_group = F.shiftright(low, _ID_BITS) == F.shiftright(high, _ID_BITS)
+    even_width = F.shiftright(high - low, bits)
+    width = F.when(one_group, even_width).otherwise(even_width.bitwiseOR(2**_ID_BITS - 1)) + 1
+    key = F.get("keys", axis.cast("int"))
+    # Points out of range fall into a null bin. Filtering them out first would make each row descend the tree anew.
+    return (
+        points.withColumn("key", F.when(key.between(low, high), key))
+        .groupBy("shard", F.call_function("div", F.col("key"), width).alias("bin"))
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("weight"))
         .where(F.col("low").isNotNull())
+        .drop("bin")
     )
-    in_order = Window.partitionBy("shard").orderBy("low")
-    before = field("weight_before") + F.sum("weight").over(in_order) - F.col("weight")
-    return (
-        bins.withColumn("before", before)
-        .where(F.col("before") <= F.greatest(field("goal", "double"), field("weight_before")))
-        .groupBy("shard")
-        .agg(F.max(F.struct("low", "high", "weight", "before")).alias("bin"))
-        .select("shard", "bin.*")
-    )
-
-
-def _bin_bits(search: _Search) -> int:
-    """The number of low key bits that a bin spans. Bins hold whole groups for as long as several are left."""
-    one_group = search.low >> _ID_BITS == search.high >> _ID_BITS
-    return max((search.high - search.low).bit_length() - _HISTOGRAM_BITS, 0 if one_group else _ID_BITS)
-
-
-def _descend(nodes: Mapping[int, _Node], cuts: Mapping[int, _Cut]) -> Column:
-    key = F.get("keys", _per_node({first: cut.axis for first, cut in cuts.items()}, "int"))
-    is_upper = key > _per_node({first: cut.key for first, cut in cuts.items()})
-    upper_half = _per_node({first: first + nodes[first].shards // 2 for first in cuts}, "int")
-    return F.when(is_upper, upper_half).otherwise(F.col("shard"))
-
-
-def _children(nodes: Mapping[int, _Node], cuts: Mapping[int, _Cut]) -> dict[int, _Node]:
-    children = {}
-    for first, cut in cuts.items():
-        shards, weight_before = nodes[first]
-        children[first] = _Node(shards // 2, weight_before)
-        children[first + shards // 2] = _Node(shards - shards // 2, cut.weight_before)
-    return children
 
 
 def _with_slots(rows: DataFrame, points: DataFrame, n_shards: int) -> DataFrame:
     """Number each shard's rows in hash order. A shard is cut into lanes, so that no task has to hold all of it."""
     lanes = math.ceil(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / n_shards)
-    draw = F.col("keys")[0] % 2**_TIE_BITS
-    sizes = points.groupBy("shard", (draw % lanes).alias("lane")).count()
+    draw = F.col("keys")[0] % 2**_ID_BITS
+    lane = F.shiftright(draw * lanes, _ID_BITS)
+    sizes = points.groupBy("shard", lane.alias("lane")).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     # One row per lane: at most the number of shards plus a few per shuffle partition.
     offsets = F.broadcast(sizes.select("shard", "lane", earlier.alias("offset")))
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy(draw, "row.doc_id"))
-    in_lanes = rows.withColumn("lane", draw % lanes).join(offsets, ["shard", "lane"], "left")
+    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy(draw, "row.doc_id", "keys"))
+    in_lanes = rows.withColumn("lane", lane).join(offsets, ["shard", "lane"], "left")
     return in_lanes.withColumn("slot", F.col("offset") + place - 1)

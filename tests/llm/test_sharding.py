@@ -52,6 +52,11 @@ def test_light_groups_stay_whole_and_a_heavy_one_is_spread(spark):
     assert all(abs(len(own) - 600) <= 12 for own in shards.values())
 
 
+def test_a_deep_tree(spark):
+    shards = _shards(_shard_points(spark, [(n, 1, n % 50, n // 50) for n in range(1_500)], target_bytes=3))
+    assert sorted(shards) == list(range(500)) and {len(rows) for rows in shards.values()} == {3}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "a", "en"), (3, "a", "en"), (None, "b", None, "s"), (4, "long " * 400_000)]
     docs = with_clashing_columns(documents(spark, rows))
