@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.text import text_udf
@@ -36,18 +36,12 @@ def fit_dictionaries(
     They are filled with distinct sentences, in seeded order, from a seeded sample of ``docs_per_language``
     documents. Rows without an id or a language are ignored, and a language without any letters gets no dictionary.
     """
-    by_draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    numbered = docs.select("doc_id", "lang").dropna().withColumn("place", F.row_number().over(by_draw))
-    chosen = checkpointed(numbered.where(F.col("place") <= docs_per_language))
+    chosen = checkpointed(_draw_per_language(docs.select("doc_id", "lang").dropna(), F.lit(1), docs_per_language, seed))
     sample = docs.select("doc_id", "lang", "text").join(broadcast_if_small(chosen), ["doc_id", "lang"], "left_semi")
-
-    sentence = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}[^.\n]{0,200}"), 0))
-    in_order = Window.partitionBy("lang").orderBy(F.xxhash64("sentence", F.lit(seed)), "sentence")
+    sentence = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}[^.\n]{0,200}"), 0)).alias("sentence")
+    sentences = checkpointed(sample.select("lang", sentence).distinct())
     contents = (
-        sample.select("lang", sentence.alias("sentence"))
-        .distinct()
-        .withColumn("filled", F.sum(F.octet_length("sentence") + 1).over(in_order))
-        .where(F.col("filled") <= dictionary_bytes)
+        _draw_per_language(sentences, F.octet_length("sentence") + 1, dictionary_bytes, seed)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("filled", "sentence")))["sentence"], " "))
     )
@@ -72,6 +66,17 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     return docs.withColumns(measures | {"language": language})
 
 
+def _draw_per_language(rows: DataFrame, size: Column, budget: int, seed: int) -> DataFrame:
+    """Each language's first rows in a seeded order, up to a total ``size`` of ``budget``, with that running total.
+
+    Rows are first thinned to about twice the budget, so that no task sorts more, however large a language is.
+    """
+    totals = broadcast_if_small(checkpointed(rows.groupBy("lang").agg(F.sum(size).alias("total"))))
+    draw = F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.col("total"))
+    filled = F.sum(size).over(Window.partitionBy("lang").orderBy(draw, *rows.columns))
+    return rows.join(totals, "lang").where(draw < 2 * budget).withColumn("filled", filled).where(F.col("filled") <= budget)
+
+
 def _normalised(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
 
