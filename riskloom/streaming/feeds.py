@@ -97,7 +97,9 @@ def _refuse_absent_columns(rows: DataFrame) -> DataFrame:
         if names := [name for name, stored in rows.dtypes if stored == kind]:
             place = F.array_position(array_of(names), F.expr(marker)).cast("int")
             name = F.get(array_literal(names, "string"), place - 1)
-            message = F.format_string("%s lacks the column %s", "_metadata.file_path", name)
+            # The optimizer derives nothing from a condition with input_file_name. From any other over this many
+            # columns, it would derive one constraint for each way of renaming them.
+            message = F.format_string("%s lacks the column %s", F.input_file_name(), name)
             rows = rows.where(F.assert_true(place == 0, message).isNull())
     # The cast changes nothing but sheds the markers, which would otherwise follow the columns into stored tables.
     return rows.selectExpr(*(f"{quoted(name)}::{kind} AS {quoted(name)}" for name, kind in rows.dtypes))
