@@ -172,7 +172,8 @@ def _verify(item: dict, around: list[int], rule: LeakRule) -> dict | None:
         return None
     answered = _share_a_run(item["answer"], around, min(rule.quoted_words, len(item["answer"])))
     share, needed = common / len(wanted), rule.min_share_with_answer if answered else rule.min_share
-    if (common >= rule.min_common_words and share >= needed) or (common >= quote and _share_a_run(wanted, around, quote)):
+    is_paraphrase = common >= rule.min_common_words and share >= needed
+    if is_paraphrase or (common >= quote and _share_a_run(wanted, around, quote)):
         return {"item_id": item["item_id"], "lcs_share": share, "answer_found": answered}
     return None
 

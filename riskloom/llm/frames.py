@@ -23,7 +23,8 @@ def with_group_totals(
     """
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
-    per_salt = salted.groupBy(*keys, "_salt").agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    partials = (total(value).alias(name) for name, (total, value) in totals.items())
+    per_salt = salted.groupBy(*keys, "_salt").agg(*partials)
     group = Window.partitionBy(*keys)
     overall = per_salt.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
     return salted.join(overall, [*keys, "_salt"]).drop("_salt")

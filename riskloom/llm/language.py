@@ -74,7 +74,8 @@ def _draw_per_language(rows: DataFrame, size: Column, budget: int, seed: int) ->
     totals = broadcast_if_small(checkpointed(rows.groupBy("lang").agg(F.sum(size).alias("total"))))
     draw = F.pmod(F.xxhash64(*rows.columns, F.lit(seed)), F.col("total"))
     filled = F.sum(size).over(Window.partitionBy("lang").orderBy(draw, *rows.columns))
-    return rows.join(totals, "lang").where(draw < 2 * budget).withColumn("filled", filled).where(F.col("filled") <= budget)
+    thinned = rows.join(totals, "lang").where(draw < 2 * budget)
+    return thinned.withColumn("filled", filled).where(F.col("filled") <= budget)
 
 
 def _normalised(text: str) -> bytes:

@@ -90,18 +90,15 @@ def plan_mixture(
     size 0. Rows with the same id, null included, each count and are drawn together. Other columns are ignored, and
     no rows give an empty mix.
     """
-    spark = docs.sparkSession
     sized = checkpointed(docs.select("doc_id", "source", word_count("text").alias("size")))
     sizes = dict(collect_bounded(sized.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
     if callable(weights):
         weights = weights(sorted(sizes, key=lambda source: (source is None, source)))
     targets = fill_water(sizes, weights, Fraction(budget_share) * sum(sizes.values()), max_epochs)
+    epochs = {source: divmod(targets[source], max(size, 1)) for source, size in sizes.items()}
     plan = small_table(
-        spark,
-        (
-            (source, size, float(targets[source]), targets[source] // max(size, 1), float(targets[source] % max(size, 1)))
-            for source, size in sizes.items()
-        ),
+        docs.sparkSession,
+        ((name, sizes[name], float(targets[name]), whole, float(rest)) for name, (whole, rest) in epochs.items()),
         "source string, source_size bigint, target double, epochs bigint, remainder double",
     )
 

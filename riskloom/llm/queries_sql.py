@@ -11,9 +11,13 @@ EXACT_DUPLICATE_GROUPS = f"""
 """
 
 JACCARD_COMPONENTS = rf"""
-    WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+    ),
     starts AS (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM split WHERE len(words) > 0),
-    shingles AS (SELECT DISTINCT doc_id, concat_ws(' ', words[start], words[start + 1], words[start + 2]) AS shingle FROM starts),
+    shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', words[start], words[start + 1], words[start + 2]) AS shingle FROM starts
+    ),
     sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
     links AS MATERIALIZED (

@@ -125,13 +125,13 @@ def fit_secret_forest(
     max_examples: int = 50_000,
     seed: int = 42,
 ) -> SecretForest:
-    """Learn from reviewed findings: rows of ``find_candidates`` with a ``label``, 1 for a real secret, else 0.
+    """Learn from labelled findings: rows of ``find_candidates`` with a ``label``, 1 for a real secret, else 0.
 
     A seeded sample of at most ``max_examples`` distinct findings is used, and other labels are ignored. Without
     any labelled finding nothing can be ruled out: every candidate then scores 0.5 and counts as a secret.
     """
-    reviewed = findings.where(F.col("label").isin(0, 1)).select("path", "candidate", "before", "after", "label")
-    sample = reviewed.distinct().orderBy(F.xxhash64(*reviewed.columns, F.lit(seed))).limit(max_examples)
+    labelled = findings.where(F.col("label").isin(0, 1)).select("path", "candidate", "before", "after", "label")
+    sample = labelled.distinct().orderBy(F.xxhash64(*labelled.columns, F.lit(seed))).limit(max_examples)
     features = candidate_features(dictionary)
     examples = in_fit_order(sample).withColumns(features).select("label", *features).persist()
     try:

@@ -13,7 +13,7 @@ SYLLABLES = {
     "east": "ßch ung keit pf zü ach ge ver tz öl wei ein".split(),
 }
 # Names that operators use for their results or their intermediate columns.
-CLASHING = "score label size shard slot count digest node copies target epochs row keys notices language terms col".split()
+CLASHING = "score label size shard slot count digest node copies target epochs row keys notices language terms".split()
 
 
 def prose(seed, n_words=80, lang="north"):
@@ -24,7 +24,7 @@ def prose(seed, n_words=80, lang="north"):
 
 def edited(text, places):
     """The text with the words at ``places`` replaced by ones that occur nowhere else."""
-    return " ".join(f"edit{place}x{max(places)}" if place in places else word for place, word in enumerate(text.split()))
+    return " ".join(f"edit{n}x{max(places)}" if n in places else word for n, word in enumerate(text.split()))
 
 
 def documents(spark, rows):

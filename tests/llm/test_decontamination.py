@@ -62,7 +62,8 @@ def test_an_item_that_fills_much_of_the_corpus_is_still_found(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (2, ""), (2, ""), (3, ITEMS[3]), (3, ITEMS[3]), (None, "x"), (4, f"{prose(4, 150_000)} {ITEMS[9]}")]
+    rows = [(1, None), (2, ""), (2, ""), (3, ITEMS[3]), (3, ITEMS[3]), (None, "x")]
+    rows.append((4, f"{prose(4, 150_000)} {ITEMS[9]}"))
     docs = with_clashing_columns(documents(spark, rows))
     assert_rows(drop_leaks(docs, _benchmark(spark, [None, "", "?", *ITEMS, ITEMS[3]])), docs.where("doc_id < 3"))
     assert find_leaks(docs, _benchmark(spark, [])).collect() == []

@@ -82,7 +82,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_either_may_skip(overla
     apart = overlap * (100 - percent) // percent
     hashes = np.random.default_rng(seed).integers(0, 2**64, overlap + apart, np.uint64)
     own = round(apart * balance)
-    one, other = (list(Similarity(3, percent).signatures(np.sort(part))) for part in (hashes[: own + overlap], hashes[own:]))
+    sets = np.sort(hashes[: own + overlap]), np.sort(hashes[own:])
+    one, other = (list(Similarity(3, percent).signatures(shingles)) for shingles in sets)
     assert any(len(np.intersect1d(a.values, b.values)) > max(a.spare, b.spare) for a in one for b in other)
 
 
@@ -90,7 +91,8 @@ def test_the_tree_keeps_all_partners_and_prunes_most_others():
     texts = [text for text in TEXTS if text and text.strip()]
     similarity = Similarity(3, 90)
     tree = CountTree(list(similarity.shingle_sets(pa.array(texts))), similarity)
-    survivors = {(one, other) for one in range(len(texts)) for other in tree.candidates(one, np.arange(len(texts)) > one)}
+    numbers = np.arange(len(texts))
+    survivors = {(one, other) for one in numbers for other in tree.candidates(one, numbers > one)}
     partners = {link[:2] for link in _links([_shingles(text, 3) for text in texts], 90)}
     assert partners <= survivors and len(survivors) < 1.2 * len(partners)
 

@@ -37,4 +37,5 @@ def test_odd_rows_and_narrow_margins(spark, dictionaries):
 
 
 def test_without_training_texts_nothing_is_determined(spark):
-    assert identify_languages(documents(spark, ["abc"]), fit_dictionaries(documents(spark, []))).first().language == "und"
+    nothing = fit_dictionaries(documents(spark, []))
+    assert identify_languages(documents(spark, ["abc"]), nothing).first().language == "und"

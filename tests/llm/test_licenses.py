@@ -59,7 +59,8 @@ def test_tags_and_odd_rows(spark):
     tagged = "é // SPDX-License-Identifier: (MIT OR Apache-2.0) AND MPL-2.0\n# spdx-license-identifier:"
     rows = [(1, None), (2, ""), (2, ""), (None, tagged), (3, f"{prose(1, 200_000)} All Rights Reserved")]
     found = by_id(scan_licenses(with_clashing_columns(documents(spark, rows))))
-    assert all((found[n].n_words, found[n].notices, found[n].licenses, found[n].restriction) == (0, [], [], 0) for n in (1, 2))
+    for blank in (found[1], found[2]):
+        assert (blank.n_words, blank.notices, blank.licenses, blank.restriction) == (0, [], [], 0)
     assert [(notice.word, notice.restriction) for notice in found[None].notices] == [(1, 0.4), (13, 0.8)]
     assert found[None].licenses == ["apache-2", "mit", "mpl-2", "unknown"]
     assert (found[3].notices[0].word, found[3].restriction) == (200_000, 1)

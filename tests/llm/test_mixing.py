@@ -13,11 +13,12 @@ from tests.llm.corpus import documents, with_clashing_columns
 
 SOURCES = ["hot"] * 6 + ["b", "b", "É", None, "B"]
 ROWS = [(n, "word\x0b " * (1 + n % 17), None, SOURCES[n % 11]) for n in range(440)]
-ROWS += [(500, "one two", None, "tiny"), (501, None, None, "blank"), (502, "", None, "b"), (None, "x", None, "b"), ROWS[6]]
+ROWS += [(500, "one two", None, "tiny"), (501, None, None, "blank"), (502, "", None, "b")]
+ROWS += [(None, "x", None, "b"), ROWS[6]]
 
 
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 4)), max_size=8), st.integers(0, 900))
-def test_water_filling_equals_clamping_and_resharing_in_rounds(sources, budget):
+def test_water_filling_equals_clamping_and_resharing_until_none_is_over(sources, budget):
     sizes, weights = (dict(enumerate(source[side] for source in sources)) for side in (0, 1))
     full = {source: 0 for source in sizes if not weights[source]}
     while True:

@@ -14,10 +14,10 @@ FINDING = "path string, candidate string, before string, after string"
 KEY = "Zq7Lm2Xv9Rt4Bn8Kw3Yc"
 
 
-def _reviewed(seed, n_rounds):
+def _labelled(seed, n_each):
     """Rows whose id is odd if their one candidate is a secret."""
     draw, rows = random.Random(seed), []
-    for _ in range(n_rounds):
+    for _ in range(n_each):
         key = "".join(draw.choices(string.ascii_letters + string.digits, k=draw.randint(20, 40)))
         digest, word = draw.randbytes(20).hex(), "".join(draw.choices(SYLLABLES["north"], k=draw.randint(8, 12)))
         for statement, path, label in (
@@ -35,12 +35,12 @@ def _reviewed(seed, n_rounds):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    findings = find_candidates(documents(spark, _reviewed(1, 60))).selectExpr("*", "int(doc_id % 2) AS label")
+    findings = find_candidates(documents(spark, _labelled(1, 60))).selectExpr("*", "int(doc_id % 2) AS label")
     return fit_secret_forest(findings, common_words(documents(spark, [prose(0, 5_000), None]), 300), n_trees=12)
 
 
 def test_held_out_findings_are_told_apart(spark, forest):
-    found = scan_secrets(with_clashing_columns(documents(spark, _reviewed(2, 30))), forest)
+    found = scan_secrets(with_clashing_columns(documents(spark, _labelled(2, 30))), forest)
     assert_stays_in_the_jvm(found)
     rows = found.collect()
     assert len(rows) == 210 and all(0 <= row.score <= 1 for row in rows)
@@ -52,12 +52,13 @@ def test_candidates_have_exact_places_and_neighbours(spark):
     rows = sorted(find_candidates(documents(spark, [text])).collect(), key=lambda row: row.start)
     assert [row.candidate for row in rows] == [KEY, "p@ss!w0rd!", KEY, f"{KEY}=="]
     for row in rows:
-        assert text[: row.start].endswith(row.before.lstrip()) and text[row.start :].startswith(row.candidate + row.after)
+        assert text[: row.start].endswith(row.before.lstrip())
+        assert text[row.start :].startswith(row.candidate + row.after)
 
 
 def test_odd_rows(spark, forest):
     long_text = f"{prose(3, 100_000)} " + f"api_key: {KEY}\n" * 3_000
-    rows = [(1, None), (2, ""), (3, f"api_key: {KEY}"), (3, f"api_key: {KEY}"), (None, f"api_key: {KEY}"), (4, long_text)]
+    rows = [(1, None), (2, ""), *((doc_id, f"api_key: {KEY}") for doc_id in (3, 3, None)), (4, long_text)]
     found = scan_secrets(documents(spark, rows), forest).where("is_secret")
     assert_rows(found.groupBy("doc_id").count(), [(3, 1), (None, 1), (4, 3_000)])
     assert scan_secrets(documents(spark, []), forest).collect() == []
@@ -73,6 +74,6 @@ def test_features(spark):
 
 
 def test_without_labels_nothing_is_ruled_out(spark):
-    unreviewed = small_table(spark, [("a", KEY, "", "", None)], f"{FINDING}, label int")
-    found = scan_secrets(documents(spark, [KEY]), fit_secret_forest(unreviewed, []))
+    unlabelled = small_table(spark, [("a", KEY, "", "", None)], f"{FINDING}, label int")
+    found = scan_secrets(documents(spark, [KEY]), fit_secret_forest(unlabelled, []))
     assert_rows(found.select("score", "is_secret"), [(0.5, True)])
