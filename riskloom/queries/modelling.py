@@ -172,7 +172,8 @@ def train_and_score_from_raw(spark: SparkSession, data_dir: str, max_trees: Budg
 def rescore_changed_borrowers(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
     """Store all borrowers' scores, then score again those with updates and show whose decision changes."""
     tables = Warehouse(spark, data_dir)
-    history, model, scores = tables.path("credit_history"), save_scoring_model(tables, max_trees), tables.output("scores")
+    history, scores = tables.path("credit_history"), tables.output("scores")
+    model = save_scoring_model(tables, max_trees)
     scoring.store_scores(spark, history, model, scores)
     return scoring.rescore_changed(spark, history, tables.path("history_updates"), model, scores)
 

@@ -40,9 +40,10 @@ def add_batch(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int, n
     if state["batch_id"] < batch_id:
         full = {number for number in touched if len(parts.get(number, ())) >= MAX_PARTS_PER_BUCKET}
         rows = batch.unionByName(stored(full)).withColumn(_BUCKET, bucket)
-        with new_version(spark, path, **state | {"batch_id": batch_id}) as folder:
-            # Rebalancing splits the bucket of a hot owner over several tasks.
-            rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *keys).write.parquet(folder, partitionBy=_BUCKET)
+        # Rebalancing splits the bucket of a hot owner over several tasks.
+        rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *keys)
+        with new_version(spark, path, batch_id=batch_id, n_buckets=state["n_buckets"], parts=parts) as folder:
+            rows.write.parquet(folder, partitionBy=_BUCKET)
             for number in touched:
                 parts[number] = [*([] if number in full else parts.get(number, [])), folder.rpartition("/")[2]]
 

@@ -15,9 +15,13 @@ def _levels(rows):
     for candidate in {row[0] for row in rows}:
         own = [row[1:] for row in rows if row[0] == candidate]
         scores = sorted({score for score, _ in own})
-        flags = {(low, high): [flag for score, flag in own if low <= score <= high] for low in scores for high in scores}
-        mean = {span: Fraction(sum(inside), len(inside)) for span, inside in flags.items() if inside}
-        fitted = {s: max(min(mean[low, high] for high in scores if high >= s) for low in scores if low <= s) for s in scores}
+        spans = [(low, high) for low in scores for high in scores if low <= high]
+        flags = {(low, high): [flag for score, flag in own if low <= score <= high] for low, high in spans}
+        mean = {span: Fraction(sum(inside), len(inside)) for span, inside in flags.items()}
+        fitted = {
+            score: max(min(mean[low, high] for high in scores[place:]) for low in scores[: place + 1])
+            for place, score in enumerate(scores)
+        }
         for level, value in enumerate(sorted(set(fitted.values())), start=1):
             given = [score for score in scores if fitted[score] == value]
             inside = flags[given[0], given[-1]]

@@ -136,7 +136,8 @@ class TestOnOddRows:
         rows = sorted(modelling.feature_importance(spark, odd_dir, FEW_TREES).collect(), key=lambda row: row.position)
         assert [row.position for row in rows] == list(range(1, 61)) and rows[0].n_test == len(trainable) - n_train
         assert rows == sorted(rows, key=lambda row: (-round(row.auc_drop, 9), row.feature))
-        assert sum(row.n_columns for row in rows) == run_sql(common_sql.matrix_columns("credit_history"), odd_dir).num_rows
+        columns = run_sql(common_sql.matrix_columns("credit_history"), odd_dir)
+        assert sum(row.n_columns for row in rows) == columns.num_rows
         assert all(row.auc_drop == 0 for row in rows if not row.n_splits)
 
     def test_a_named_label(self, spark, odd_dir):

@@ -70,7 +70,8 @@ def test_the_leaf_budget_holds_in_deep_trees(matrix):
 def test_a_fit_depends_on_neither_row_order_nor_cluster_size_nor_its_rivals(spark, matrix, booster, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1_000)
     reordered = matrix.with_rows(matrix.rows.orderBy(F.desc("id")).repartition(5))
-    with settings(spark, {"spark.sql.shuffle.partitions": "13"}), cached_for_fitting(reordered, [SUBSAMPLED] * 45) as held:
+    larger_cluster = settings(spark, {"spark.sql.shuffle.partitions": "13"})
+    with larger_cluster, cached_for_fitting(reordered, [SUBSAMPLED] * 45) as held:
         assert held.rows.rdd.getNumPartitions() == SUBSAMPLED.partitions > 1
         again = Booster.fit(held.rows, booster.settings)
     assert_rows(_probabilities(again, matrix.rows), _probabilities(booster, matrix.rows))

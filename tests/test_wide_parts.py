@@ -49,7 +49,8 @@ def test_exported_parts_assemble_into_the_training_matrix(spark, raw, out, tmp_p
     folder = Path(resolve(spark, out))
     assert list(pd.read_parquet(folder / "file_name=count_train_0")) == ["id", "a_0", "a_1", "b_1", "b_2"]
     assert len(list((folder / "file_name=share_train_1").glob("*.parquet"))) > 1
-    assert_rows(wide_parts.read_exported_parts(spark, out, SPEC, FileRange("train", 1, 1)).select("id"), [(2,), (3,), (4,)])
+    second_part = wide_parts.read_exported_parts(spark, out, SPEC, FileRange("train", 1, 1))
+    assert_rows(second_part.select("id"), [(2,), (3,), (4,)])
 
     labels = write_parquet(tmp_path / "labels", [(1, 0), (2, None), (9, 1)], LABEL_SCHEMA)
     wide_parts.assemble_parts(spark, out, COUNT_FILES, SHARE_FILES, f"{out}.csv", labels, SPEC)
