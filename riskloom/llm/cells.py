@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from riskloom.session import checkpointed
 _SHINGLES_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 128
 _NO_OWNER = -1
+# A frequent signature that a task has no room to remember is merely announced again.
+_MAX_REMEMBERED = 50_000
 
 
 def deal_into_cells(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -30,7 +33,7 @@ def deal_into_cells(docs: DataFrame, sets: DataFrame, similarity: Similarity) ->
     ``sets`` has a row per distinct shingle set of ``docs``: a ``node`` that names it (a struct with a ``doc_id``),
     its ``n_shingles``, and the ``owner`` and ``spare`` of its signatures in each of its size ``classes``.
     """
-    held = _shared_signatures(docs, sets, similarity).groupBy("owner").agg(F.collect_list("signature").alias("shared"))
+    held = _shared_signatures(docs, sets, similarity).groupBy("owner").agg(F.collect_set("signature").alias("shared"))
     owners = sets.select("node", "n_shingles", F.inline("classes"))
     hopeful = checkpointed(owners.join(held, "owner").where(F.size("shared") > F.col("spare")))
 
@@ -72,34 +75,39 @@ def _shared_signatures(docs: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _pack(similarity: Similarity, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Route the signatures of a partition such that no frequent one can flood its bucket.
+
+    A set is sent once, however many copies the partition has. Signatures that repeat within a chunk are known to be
+    shared from then on. Their owners go, with whole signatures, to a negative bucket picked by the chunk, and a
+    single stand-in without an owner tells the home bucket about them.
+    """
+    sent: set[int] = set()
+    frequent = np.empty(0, np.int64)
     for chunk in chunked(batches):
-        sets = similarity.shingle_sets(chunk["text"])
-        found = {each.owner: each.values for shingles in sets for each in similarity.signatures(shingles)}
+        signed = chain.from_iterable(map(similarity.signatures, similarity.shingle_sets(chunk["text"])))
+        found = {each.owner: each.values for each in signed if each.owner not in sent}
         if not found:
             continue
+        sent.update(found)
         owners = np.repeat(list(found), [len(values) for values in found.values()])
         signatures = (np.concatenate(list(found.values())) % np.uint64(n_buckets << 32)).view(np.int64)
-        yield from _route(signatures, owners, n_buckets)
 
+        shared = _repeated(np.append(signatures, frequent))[: len(signatures)]
+        if shared.any():
+            yield _as_rows([-1 - min(found) % n_buckets], [signatures[shared]], [owners[shared]])
+        stand_ins = np.setdiff1d(signatures[shared], frequent)
+        frequent = np.append(frequent, stand_ins)[:_MAX_REMEMBERED]
+        owners = np.append(owners[~shared], np.full(len(stand_ins), _NO_OWNER))
+        if len(owners):
+            yield _by_home_bucket(np.append(signatures[~shared], stand_ins), owners, n_buckets)
 
-def _route(signatures: np.ndarray, owners: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send each signature to its bucket at most once per chunk, so that a frequent one cannot flood it.
 
-    Those that repeat within the chunk are known to be shared. Their owners go, with whole signatures, to a
-    negative bucket picked by the chunk, while a stand-in without owner tells the home bucket about them.
-    """
-    repeated = _repeated(signatures)
-    if repeated.any():
-        overflow = -1 - int(np.bitwise_xor.reduce(owners[run_starts(owners)])) % n_buckets
-        yield _as_rows([overflow], [signatures[repeated]], [owners[repeated]])
-    stand_ins = np.unique(signatures[repeated])
-    signatures = np.append(signatures[~repeated], stand_ins)
-    owners = np.append(owners[~repeated], np.full(len(stand_ins), _NO_OWNER))
+def _by_home_bucket(signatures: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     buckets = (signatures >> 32).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     starts = run_starts(buckets[order])
     pieces = (np.split(column[order], starts[1:]) for column in (signatures.astype(np.uint32), owners))
-    yield _as_rows(buckets[order[starts]].tolist(), *pieces)
+    return _as_rows(buckets[order[starts]].tolist(), *pieces)
 
 
 def _as_rows(buckets: list[int], signatures: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:

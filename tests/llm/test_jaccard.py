@@ -66,6 +66,14 @@ def test_components_and_pairs_are_those_of_all_pairs(spark, width, percent, bloc
     assert_rows(join.pairs(), [link for link in links if firsts[link[0]] == link[0] and firsts[link[1]] == link[1]])
 
 
+def test_only_sets_with_partners_travel_and_near_copies_travel_together(spark):
+    boilerplate = prose(0, 40)
+    copies = [edited(prose(1, 300), [n]) for n in range(300)]
+    strangers = [f"{prose(10 + n, 200)} {boilerplate}" for n in range(300)]
+    dealt = JaccardJoin(documents(spark, copies + strangers))._cells.select("node.doc_id", "cell")
+    assert_rows(dealt, [(n, 0) for n in range(300)])
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(5, text), (5, text), (7, edited(text, [9])), (None, text), (8, None), (9, ""), (10, prose(2))]
