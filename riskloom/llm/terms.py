@@ -31,7 +31,35 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     A term must pass a G-test, and be among the strongest of several examples with label 1. The second condition
     removes bystanders: words that look telling only because near copies of one such example repeat them.
+    A second search among the examples that hold none of these terms finds the rarer kinds, which stand out there.
     """
+    common = _strongest_terms(examples, max_terms)
+    if not common:
+        return []
+    unexplained = examples.where(F.size(term_counts("text", common)) == 0)
+    return common + _strongest_terms(unexplained, max_terms - len(common))
+
+
+def term_counts(text: Column | str, terms: Sequence[str]) -> Column:
+    """The result of ``count_terms`` for one text, as structs of ``term`` and ``count``."""
+    return text_udf(partial(_as_lists, pa.array(terms, pa.string())), "array<struct<term int, count bigint>>")(text)
+
+
+def count_terms(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parallel arrays of text number, term number and count, sorted by text and then by term.
+
+    Each word counts for the first of ``terms`` that fits it. All other words count for one more term, numbered
+    last, so that a vector also shows how dense its terms are. A text without any of ``terms`` has no entries.
+    """
+    words, other = plain_words(texts), len(terms)
+    numbers = _by_form(pc.index_in(_forms(words.vocabulary), terms), other).min(axis=0)[words.codes]
+    owners = words.owners()
+    relevant = np.isin(owners, owners[numbers < other], kind="table")
+    pairs, counts = np.unique(owners[relevant] << 32 | numbers[relevant], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _strongest_terms(examples: DataFrame, max_terms: int) -> list[str]:
     total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < positives < total:
         return []
@@ -57,25 +85,6 @@ def telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [terms[row.term] for row in sorted(vouched.collect())]
 
 
-def term_counts(text: Column | str, terms: Sequence[str]) -> Column:
-    """The result of ``count_terms`` for one text, as structs of ``term`` and ``count``."""
-    return text_udf(partial(_as_lists, pa.array(terms, pa.string())), "array<struct<term int, count bigint>>")(text)
-
-
-def count_terms(terms: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Parallel arrays of text number, term number and count, sorted by text and then by term.
-
-    Each word counts for the first of ``terms`` that fits it. All other words count for one more term, numbered
-    last, so that a vector also shows how dense its terms are. A text without any of ``terms`` has no entries.
-    """
-    words, other = plain_words(texts), len(terms)
-    numbers = _by_form(pc.index_in(_forms(words.vocabulary), terms), other).min(axis=0)[words.codes]
-    owners = words.owners()
-    relevant = np.isin(owners, owners[numbers < other], kind="table")
-    pairs, counts = np.unique(owners[relevant] << 32 | numbers[relevant], return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
 def _forms(vocabulary: pa.Array) -> pa.Array:
     """All words, and then all their stems of each length in turn; null where a word is too short."""
     lengths = pc.utf8_length(vocabulary)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm.block_max import BlockMaxIndex
+from riskloom.llm.terms import telling_terms
 from riskloom.llm.toxicity import fit_toxicity, platt_scaling, score_toxicity
 from tests.helpers import assert_rows
 from tests.llm.corpus import by_id, documents, labels, prose, with_clashing_columns
@@ -52,6 +53,12 @@ def test_without_both_labels_all_texts_score_alike(spark, known, score):
     assert_rows(score_toxicity(docs, fit_toxicity(docs, labels(spark, known))).select("score"), [(score,)] * 3)
 
 
+def test_a_rare_kind_of_insult_is_found_behind_a_common_one(spark):
+    texts = [f"{prose(n, 5)} {'zlorfed' if n < 3 else 'grobnik' if n < 100 else ''}" for n in range(300)]
+    examples = documents(spark, texts).selectExpr("text", "int(doc_id < 100) AS label")
+    assert telling_terms(examples, max_terms=50) == ["grob-", "zlor-"]
+
+
 @pytest.mark.parametrize("k", [1, 7, 5_000])
 def test_the_index_agrees_with_a_full_scan_even_on_ties(k):
     draw = np.random.default_rng(k)
