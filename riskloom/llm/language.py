@@ -35,6 +35,7 @@ def fit_dictionaries(
 
     They are filled with distinct sentences, in seeded order, from a seeded sample of ``docs_per_language``
     documents. Rows without an id or a language are ignored, and a language without any letters gets no dictionary.
+    The languages with the most documents come first.
     """
     chosen = checkpointed(_draw_per_language(docs.select("doc_id", "lang").dropna(), F.lit(1), docs_per_language, seed))
     sample = docs.select("doc_id", "lang", "text").join(broadcast_if_small(chosen), ["doc_id", "lang"], "left_semi")
@@ -45,13 +46,15 @@ def fit_dictionaries(
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("filled", "sentence")))["sentence"], " "))
     )
-    return {lang: _normalised(content) for lang, content in collect_bounded(contents, MAX_LANGUAGES, "languages")}
+    n_documents = chosen.select("lang", "total").distinct()
+    found = collect_bounded(contents.join(n_documents, "lang"), MAX_LANGUAGES, "languages")
+    return {lang: _normalised(content) for lang, content, _ in sorted(found, key=lambda row: (-row.total, row.lang))}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Every row of ``docs`` with the language of its whole text. New columns replace any of the same name:
 
-    - ``best_guess``: the language that compresses it best, the first by name on a tie;
+    - ``best_guess``: the language that compresses it best, the first of the dictionaries on a tie;
     - ``margin``: how much longer the runner-up's encoding is, as a share of that encoding;
     - ``language``: the best guess, or ``und`` if the margin is below ``min_margin``;
     - ``confidence``: from 0 to 1, growing with the lead in bytes.
@@ -59,7 +62,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     A text that is null or has no letter is ``und`` with confidence 0, and so is any text if there are no
     dictionaries. The result depends on the text alone, so repeated rows fare alike.
     """
-    classify = partial(_classify, dict(sorted(dictionaries.items())))
+    classify = partial(_classify, dict(dictionaries))
     found = text_udf(classify, "best_guess string, margin double, confidence double")("text")
     language = F.when(found["margin"] >= min_margin, found["best_guess"]).otherwise(UNDETERMINED)
     measures = {name: found[name] for name in ("best_guess", "margin", "confidence")}

@@ -11,12 +11,12 @@ ROWS = [(n, prose(n, 10 + n % 90, LANGUAGES[n % 3]), LANGUAGES[n % 3]) for n in
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    odd = [(900, None, "north"), (901, "123", "digits"), (902, prose(1), None), (None, prose(2), "nameless"), ROWS[0]]
+    odd = [(900, None, "north"), (901, "123", "digits"), (902, prose(1), None), (None, prose(2), "nameless"), ROWS[1]]
     return fit_dictionaries(with_clashing_columns(documents(spark, ROWS[:450] + odd)))
 
 
 def test_held_out_accuracy(spark, dictionaries):
-    assert sorted(dictionaries) == LANGUAGES
+    assert list(dictionaries) == ["north", "east", "south"]
     rows = identify_languages(documents(spark, ROWS[450:]), dictionaries).collect()
     assert all(row.language == row.lang and 0.5 < row.confidence <= 1 for row in rows)
 
@@ -31,7 +31,7 @@ def test_odd_rows_and_narrow_margins(spark, dictionaries):
     rows = [(1, None), (2, ""), (2, ""), (3, "12 + ² = ?"), (None, "漢字だけの文"), (4, late_majority)]
     found = by_id(identify_languages(with_clashing_columns(documents(spark, rows)), dictionaries))
     assert all((found[n].language, found[n].best_guess, found[n].confidence) == ("und", "und", 0) for n in (1, 2, 3))
-    assert (found[None].language, found[None].best_guess, found[None].margin) == ("und", "east", 0)
+    assert (found[None].language, found[None].best_guess, found[None].margin) == ("und", next(iter(dictionaries)), 0)
     assert found[4].language == "south"
     assert identify_languages(documents(spark, []), dictionaries).collect() == []
 
