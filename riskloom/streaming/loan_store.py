@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.groups import salted_join
 from riskloom.session import checkpointed
-from riskloom.sources.outputs import current_version, new_version
+from riskloom.sources.outputs import Version, current_version, new_version
 
 DEFAULT_BUCKETS = 32
 MAX_PARTS_PER_BUCKET = 16
@@ -27,26 +27,36 @@ def add_batch(batch: DataFrame, path: str, keys: Sequence[str], batch_id: int, n
     """
     spark = batch.sparkSession
     version = current_version(spark, path)
-    state = {"batch_id": -1, "n_buckets": n_buckets, "parts": {}} if version is None else version.facts
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(state["n_buckets"])).cast("string").alias(_BUCKET)
+    n_buckets = n_buckets if version is None else version.facts["n_buckets"]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("string").alias(_BUCKET)
     owners = checkpointed(batch.select(*keys).distinct())
-    touched = dict(owners.groupBy(bucket).count().collect())
-    parts: dict[str, list[str]] = state["parts"]
+    touched, n_owners, lowest, highest = owners.agg(
+        F.collect_set(bucket), F.count("*"), F.min(keys[0]), F.max(keys[0])
+    ).first()
 
     def stored(buckets: Iterable[str]) -> DataFrame:
+        parts = _parts_by_bucket(current_version(spark, path))
         folders = [f"{path}/{part}/{_BUCKET}={number}" for number in buckets for part in parts[number]]
         return spark.read.schema(batch.schema).parquet(*folders) if folders else batch.limit(0)
 
-    if state["batch_id"] < batch_id:
-        full = {number for number in touched if len(parts.get(number, ())) >= MAX_PARTS_PER_BUCKET}
-        rows = batch.unionByName(stored(full)).withColumn(_BUCKET, bucket)
+    if version is None or version.facts["batch_id"] < batch_id:
+        earlier = _parts_by_bucket(version)
+        full = {number for number in touched if len(earlier.get(number, ())) >= MAX_PARTS_PER_BUCKET}
+        kept = {number: parts for number, parts in earlier.items() if number not in full}
         # Rebalancing splits the bucket of a hot owner over several tasks.
-        rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *keys)
-        with new_version(spark, path, batch_id=batch_id, n_buckets=state["n_buckets"], parts=parts) as folder:
-            rows.write.parquet(folder, partitionBy=_BUCKET)
-            for number in touched:
-                parts[number] = [*([] if number in full else parts.get(number, [])), folder.rpartition("/")[2]]
-
-    if sum(touched.values()) <= _MAX_BROADCAST_OWNERS:
-        return stored(touched).join(F.broadcast(owners), list(keys), "left_semi")
-    return salted_join(stored(touched), owners, keys, "left_semi")
+        rows = batch.unionByName(stored(full)).withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        with new_version(spark, path, batch_id=batch_id, n_buckets=n_buckets, kept=kept, written=touched) as folder:
+            rows.sortWithinPartitions(_BUCKET, *keys).write.parquet(folder, partitionBy=_BUCKET)
+
+    # Parts are sorted, so the range lets the reader skip row groups, such as all old ones when ids rise over time.
+    nearby = stored(touched).where(F.col(keys[0]).between(lowest, highest))
+    if n_owners <= _MAX_BROADCAST_OWNERS:
+        return nearby.join(F.broadcast(owners), list(keys), "left_semi")
+    return salted_join(nearby, owners, keys, "left_semi")
+
+
+def _parts_by_bucket(version: Version | None) -> dict[str, list[str]]:
+    if version is None:
+        return {}
+    kept = version.facts["kept"]
+    return kept | {number: [*kept.get(number, []), version.name] for number in version.facts["written"]}
