@@ -22,12 +22,6 @@ def in_fit_order(examples: DataFrame) -> DataFrame:
     return checkpointed(placed.sortWithinPartitions(content))
 
 
-def as_vectors(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    """The ``label`` beside a ``features`` vector of the given SQL expressions."""
-    values = ", ".join(f"double({expression})" for expression in expressions)
-    return examples.select("label", array_to_vector(F.expr(f"array({values})")).alias("features"))
-
-
 def fit_forest(examples: DataFrame, features: Sequence[str], n_trees: int, depth: int, seed: int) -> list[Tree]:
     """Fit bagged trees to a 0/1 ``label``. Each leaf is the share of label 1 among its examples.
 
@@ -36,4 +30,4 @@ def fit_forest(examples: DataFrame, features: Sequence[str], n_trees: int, depth
     learner = RandomForestRegressor(
         numTrees=n_trees, maxDepth=depth, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="sqrt", seed=seed
     )
-    return read_trees(learner.fit(as_vectors(examples, features)))
+    return read_trees(learner.fit(examples.select("label", array_to_vector(F.array(*features)).alias("features"))))

@@ -11,12 +11,12 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.forest import as_vectors, fit_forest, in_fit_order
+from riskloom.llm.forest import fit_forest, in_fit_order
 from riskloom.llm.frames import labelled_examples
+from riskloom.llm.logistic import fit_lasso
 from riskloom.llm.text_statistics import STATISTICS, text_statistics
 from riskloom.models.trees import Split, Tree
 
@@ -84,10 +84,13 @@ def fit_quality_rules(
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (total - good + 1)), {})
 
-    learner = LogisticRegression(elasticNetParam=1.0, regParam=lasso, maxIter=60, tol=1e-5)
-    model = learner.fit(as_vectors(examples, [_as_sql(rule) for rule in rules]))
-    weights = zip(rules, model.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
+    # Examples to which the same rules apply are alike to the fit, so only their counts are collected.
+    applying = F.expr(f"array({', '.join(map(_as_sql, rules))})").alias("rules")
+    counts = examples.groupBy(applying).agg(F.sum("label"), F.count("*")).orderBy("rules").toArrow()
+    patterns = counts["rules"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(rules))
+    intercept, weights = fit_lasso(patterns, counts[1].to_numpy(), counts[2].to_numpy(), lasso)
+    weighted = zip(rules, weights.tolist(), strict=True)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in weighted if weight})
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:

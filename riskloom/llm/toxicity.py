@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.block_max import BlockMaxIndex
 from riskloom.llm.frames import labelled_examples
+from riskloom.llm.logistic import logistic
 from riskloom.llm.terms import count_terms, telling_terms, term_counts
 from riskloom.llm.text import chunked, run_starts, text_udf
 from riskloom.session import checkpointed
@@ -56,7 +57,7 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
     def probability(self, vote: float) -> float:
-        return _logistic(self.slope * vote + self.intercept)
+        return logistic(self.slope * vote + self.intercept)
 
 
 def fit_toxicity(
@@ -99,7 +100,7 @@ def platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(50):
-        fitted = _logistic(design @ line)
+        fitted = logistic(design @ line)
         curvature = (design.T * (fitted * (1 - fitted))) @ design + 1e-3 * np.eye(2)
         line += np.linalg.solve(curvature, design.T @ (targets - fitted))
     return float(line[0]), float(line[1])
@@ -141,7 +142,3 @@ def _judge(model: ToxicityModel, texts: pa.Array) -> list[tuple]:
         score = model.probability(examples.vote(nearest, cosines))
         verdicts[text] = (score, examples.terms.take(terms[terms < len(examples.terms)]).to_pylist(), list(evidence))
     return verdicts
-
-
-def _logistic(log_odds: np.ndarray | float) -> np.ndarray | float:
-    return (1 + np.tanh(log_odds / 2)) / 2
