@@ -231,13 +231,15 @@ def _histograms(points: DataFrame, searches: Mapping[int, _Search]) -> DataFrame
 
 def _with_slots(rows: DataFrame, points: DataFrame, n_shards: int) -> DataFrame:
     """Number each shard's rows in hash order. A shard is cut into lanes, so that no task has to hold all of it."""
-    lanes = math.ceil(_LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession) / n_shards)
+    partitions = shuffle_partitions(rows.sparkSession)
+    lanes = math.ceil(_LANES_PER_PARTITION * partitions / n_shards)
     draw = F.col("keys")[0] % 2**_ID_BITS
-    lane = F.shiftright(draw * lanes, _ID_BITS)
+    lane = F.col("shard") * lanes + F.shiftright(draw * lanes, _ID_BITS).cast("int")
     sizes = points.groupBy("shard", lane.alias("lane")).count()
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     # One row per lane: at most the number of shards plus a few per shuffle partition.
-    offsets = F.broadcast(sizes.select("shard", "lane", earlier.alias("offset")))
-    place = F.row_number().over(Window.partitionBy("shard", "lane").orderBy(draw, "row.doc_id", "keys"))
-    in_lanes = rows.withColumn("lane", lane).join(offsets, ["shard", "lane"], "left")
+    offsets = F.broadcast(sizes.select("lane", earlier.alias("offset")))
+    # Lanes weigh alike, so dealing them out in turn loads the tasks evenly, which hashing them would not.
+    in_lanes = rows.withColumn("lane", lane).join(offsets, "lane", "left").repartitionById(partitions, "lane")
+    place = F.row_number().over(Window.partitionBy("lane").orderBy(draw, "row.doc_id", "keys"))
     return in_lanes.withColumn("slot", F.col("offset") + place - 1)

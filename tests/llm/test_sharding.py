@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.sharding import assign_shards
 from riskloom.operators.bounded import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import assert_stays_in_the_jvm, documents, with_clashing_columns
 
 POINTS = "doc_id bigint, bytes bigint, x double, y double"
@@ -29,6 +29,7 @@ def _shard_points(spark, rows, partitions=3, **options):
 def test_a_grid_is_cut_into_quadrants_of_the_target_size(spark):
     placed = _shard_points(spark, [(n, 10, n % 20, n // 20) for n in range(400)], target_bytes=1_000)
     assert_stays_in_the_jvm(placed)
+    assert "hashpartitioning(lane" not in final_plan(placed)
     quadrants = {shard: {(row.x >= 10, row.y >= 10) for row in rows} for shard, rows in _shards(placed).items()}
     assert quadrants == {0: {(False, False)}, 1: {(False, True)}, 2: {(True, False)}, 3: {(True, True)}}
 
