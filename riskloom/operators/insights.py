@@ -99,7 +99,7 @@ def approx_category_reach(history: DataFrame, spec: HistorySpec = CREDIT, precis
     Only sketches of ``2 ** precision`` registers are shuffled; the default has a standard error of 0.8%.
     """
     packed = pack(history.where(all_present(spec.keys)), spec).withColumn("owner", F.xxhash64(*spec.keys))
-    holders = F.approx_count_distinct("owner", rsd=1.11 / 2 ** (precision / 2))
+    holders = F.hll_sketch_estimate(F.hll_sketch_agg("owner", precision))
     return aggregate_cells(packed, spec, [], F.count("*").alias("n_rows"), holders.alias("approx_ids"))
 
 
