@@ -35,6 +35,7 @@ class JaccardJoin:
     Texts of any length are compared whole, and a pair exactly at the threshold is linked. Null and empty texts
     have no shingles and no links. Rows without an id are left out, repeated rows each get the same result, other
     columns are ignored, and no rows give no rows. Any threshold is exact, but below about 70% cells grow large.
+    ``docs`` is read three times and should be a stored table, so that a lost task finds its rows in the same order.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 600_000) -> None:
