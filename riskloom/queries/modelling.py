@@ -108,8 +108,11 @@ def sampled_search(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_
     )
 
 
-def compare_model_families(spark: SparkSession, data_dir: str, max_trees: Budget = TREE_BUDGET) -> DataFrame:
-    """The whole modelling run: tune, cross-validate, refit, test and save each family, and report."""
+def compare_model_families(spark: SparkSession, data_dir: str, max_trees: Budget = 10) -> DataFrame:
+    """The whole modelling run: tune, cross-validate, refit, test and save each family, and report.
+
+    It makes 93 fits, so its default budget is half that of the other queries.
+    """
     tables = Warehouse(spark, data_dir)
     return _experiment(tables).compare_families(tables.output("comparison"), max_trees=max_trees)
 
