@@ -62,6 +62,18 @@ def exact_duplicates(
     return matched.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
+def drop_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] = ascii_lower) -> DataFrame:
+    """The rows that ``exact_duplicates`` keeps, with their columns unchanged.
+
+    Rows without an id go. Of rows that agree in id and normalised text, one with the greatest written text stays.
+    """
+    digest = sha256(normalise(F.coalesce("text", F.lit(""))))
+    rows = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
+    # Combining repeated rows first leaves the join without a hot key, and already partitions them for it.
+    once = rows.groupBy("doc_id", "digest").agg(F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row"))
+    return once.join(exact_duplicates(docs, normalise).where("kept"), ["doc_id", "digest"], "left_semi").select("row.*")
+
+
 def _salted(rows: DataFrame, frequent: DataFrame) -> DataFrame:
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_partitions(rows.sparkSession)))
     salt = F.when(F.col("count").isNull(), _ONLY_SALT).otherwise(spread)
