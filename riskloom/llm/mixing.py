@@ -56,22 +56,18 @@ class Mixture:
     def report(self) -> DataFrame:
         """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and words ``taken``."""
         rows = self._beside_plan(self.sized)
-        listed = rows.select("doc.*", "source_size", "target", self._copies().alias("copies"))
-        return listed.withColumn("taken", F.col("copies") * F.col("size"))
+        listed = rows.select("doc.*", "source_size", "target", _copies(F.col("doc.draw")).alias("copies"))
+        return listed.drop("draw").withColumn("taken", F.col("copies") * F.col("size"))
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as the mix takes it, with its columns unchanged. No text is shuffled."""
-        copies = F.array_repeat(F.lit(0), self._copies().cast("int"))
+        copies = F.array_repeat(F.lit(0), _copies(_draw("doc.doc_id", "doc.text", self.seed)).cast("int"))
         return self._beside_plan(docs).select("doc.*", F.explode(copies)).select("doc.*")
 
     def _beside_plan(self, docs: DataFrame) -> DataFrame:
         same_source = F.col("doc.source").eqNullSafe(F.col("plan.source"))
         return docs.alias("doc").join(F.broadcast(self.sources).alias("plan"), same_source)
 
-    def _copies(self) -> Column:
-        once_more = _draw("doc.doc_id", self.seed) <= F.col("plan.last_draw")
-        return F.col("plan.epochs") + F.when(once_more, 1).otherwise(0)
-
 
 def plan_mixture(
     docs: DataFrame,
@@ -87,10 +83,11 @@ def plan_mixture(
     which misses the target by at most half a document, on any partitioning.
 
     Null is a source like any other; one without a weight or without words gets nothing. Null and empty texts have
-    size 0. Rows with the same id, null included, each count and are drawn together. Other columns are ignored, and
-    no rows give an empty mix.
+    size 0. The order follows id and text, so texts without an id or with the same one are still drawn one by one;
+    repeated rows each count and are drawn as one document. Other columns are ignored, and no rows give an empty mix.
     """
-    sized = checkpointed(docs.select("doc_id", "source", word_count("text").alias("size")))
+    draw = _draw("doc_id", "text", seed).alias("draw")
+    sized = checkpointed(docs.select("doc_id", "source", word_count("text").alias("size"), draw))
     sizes = dict(collect_bounded(sized.groupBy("source").agg(F.sum("size")), MAX_SOURCES, "sources"))
     if callable(weights):
         weights = weights(sorted(sizes, key=lambda source: (source is None, source)))
@@ -102,7 +99,7 @@ def plan_mixture(
         "source string, source_size bigint, target double, epochs bigint, remainder double",
     )
 
-    draws = sized.groupBy("source", _draw("doc_id", seed).alias("draw")).agg(F.sum("size").alias("size"))
+    draws = sized.groupBy("source", "draw").agg(F.sum("size").alias("size"))
     filled = running_in_blocks(draws, ["source"], ["draw"], filled=Running(F.sum, F.col("size")))
     filled = filled.withColumnRenamed("source", "drawn_from")
     fits = F.col("filled") - F.col("size") / 2 < F.col("remainder")
@@ -119,5 +116,9 @@ def cycling_weights(sources: Sequence[Source]) -> Weights:
     return {source: place % 3 + 1 for place, source in enumerate(sources)}
 
 
-def _draw(doc_id: str, seed: int) -> Column:
-    return F.xxhash64(F.col(doc_id).cast("bigint"), F.lit(seed))
+def _draw(doc_id: str, text: str, seed: int) -> Column:
+    return F.xxhash64(F.col(doc_id).cast("bigint"), text, F.lit(seed))
+
+
+def _copies(draw: Column) -> Column:
+    return F.col("plan.epochs") + F.when(draw <= F.col("plan.last_draw"), 1).otherwise(0)

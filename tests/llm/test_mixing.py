@@ -55,5 +55,11 @@ def test_a_source_without_weight_is_left_out_and_long_texts_count_whole(spark):
     assert_rows(report.select("doc_id", "taken"), [(1, 1_000_000), (2, 0)])
 
 
+def test_texts_without_an_id_of_their_own_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(doc_id, f"text {n}", None, "a") for n in range(100) for doc_id in (None, 7)])
+    mixture = plan_mixture(docs, {"a": 1}, budget_share=0.25)
+    assert sum(row.taken for row in mixture.report().collect()) == 100 and mixture.apply(docs).count() == 50
+
+
 def test_no_rows(spark):
     assert plan_mixture(documents(spark, []), cycling_weights).report().collect() == []
