@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 from riskloom.functions.columns import array_literal, finite_or_null
 from riskloom.session import checkpointed, shuffle_partitions
 
-# A point's key along an axis is its coordinate, then a hash of its group, then a hash of its id.
+# A point's key along an axis is its coordinate, then a hash of its group, then a hash of its identity.
 _COORDINATE_BITS, _GROUP_BITS, _ID_BITS = 12, 30, 20
 _TIE_BITS = _GROUP_BITS + _ID_BITS
 # The nodes of a level share about 2^14 histogram bins, but each gets 2^4 at least.
@@ -75,12 +75,13 @@ def assign_shards(
 
     Ties are broken by ``group`` and then by ``doc_id``, so a value held by most rows is still spread. Rows that agree
     in all dimensions and in ``group`` stay together unless they outweigh both the largest row and 2% of a shard;
-    no shard misses the mean by more than that. Only fully repeated rows can never be parted. Null, NaN and
-    infinite coordinates count as lowest and a null size as 0. Few or no rows leave shards empty.
+    no shard misses the mean by more than that. Only rows that also agree in ``doc_id`` (or lack one) and in ``size``
+    can never be parted. Null, NaN and infinite coordinates count as lowest and a null size as 0. Few or no rows
+    leave shards empty.
     """
     size = F.coalesce(size.cast("bigint"), F.lit(0))
-    ties = F.shiftleft(_hash_bits("doc_id" if group is None else group, _GROUP_BITS), _ID_BITS)
-    ties += _hash_bits("doc_id", _ID_BITS)
+    group = F.col("doc_id") if group is None else group
+    ties = F.shiftleft(_hash_bits(_GROUP_BITS, group), _ID_BITS) + _hash_bits(_ID_BITS, "doc_id", group, size)
     values = [_as_number(docs, dimension) for dimension in dimensions]
     measured = checkpointed(docs.select(size.alias("weight"), ties.alias("ties"), F.array(*values).alias("at")))
     stored = [F.col("at")[axis] for axis in range(len(values))]
@@ -97,14 +98,22 @@ def assign_shards(
     return numbered.select(placed.alias("row")).select("row.*")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` as Parquet folders ``shard=<n>``. An existing ``path`` is an error.
+
+    Rows are not shuffled again, so a shard may have several files, each sorted by ``slot``. An empty shard has none.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
 def _as_number(docs: DataFrame, dimension: Column) -> Column:
     if isinstance(docs.select(dimension).schema[0].dataType, NumericType):
         return finite_or_null(dimension.cast("double"))
     return F.when(dimension.isNotNull(), F.xxhash64(dimension).cast("double"))
 
 
-def _hash_bits(value: Column | str, bits: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(value, F.lit(bits)), 64 - bits)
+def _hash_bits(bits: int, *values: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values, F.lit(bits)), 64 - bits)
 
 
 def _keys(values: Sequence[Column], extents: Sequence[Sequence[float | None]], ties: Column) -> Column:

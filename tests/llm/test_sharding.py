@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from riskloom.llm.sharding import assign_shards
+from riskloom.llm.sharding import assign_shards, write_shards
 from riskloom.operators.bounded import small_table
 from tests.helpers import assert_rows, final_plan
 from tests.llm.corpus import assert_stays_in_the_jvm, documents, with_clashing_columns
@@ -53,6 +54,20 @@ def test_light_groups_stay_whole_and_a_heavy_one_is_spread(spark):
     assert all(abs(len(own) - 600) <= 12 for own in shards.values())
 
 
+def test_rows_without_an_id_are_spread_too(spark):
+    shards = _shards(_shard_points(spark, [(None, 1_000 + n, 0.0, 0.0) for n in range(600)], n_shards=4))
+    weights = [sum(row.bytes for row in own) for own in shards.values()]
+    assert len(weights) == 4 and all(abs(weight - sum(weights) / 4) < 1_600 for weight in weights)
+
+
+def test_written_shards_read_back_whole_and_in_slot_order(spark, tmp_path):
+    placed = _shard_points(spark, [(n, 10, n % 20, n // 20) for n in range(200)], n_shards=2)
+    write_shards(placed, str(tmp_path / "shards"))
+    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select(placed.columns), placed)
+    files = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob("shards/shard=*/*.parquet")]
+    assert files and all(slots == sorted(slots) for slots in files)
+
+
 def test_a_deep_tree(spark):
     shards = _shards(_shard_points(spark, [(n, 1, n % 50, n // 50) for n in range(1_500)], target_bytes=3))
     assert sorted(shards) == list(range(500)) and {len(rows) for rows in shards.values()} == {3}
