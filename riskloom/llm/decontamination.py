@@ -69,9 +69,9 @@ def find_leaks(
     item's closing words stand in. Case and punctuation never matter.
 
     A benchmark of any size is searched in blocks of about ``block_passages``, each with its own space of ``rank``
-    dimensions and its own pass over the corpus, which bounds what is broadcast. Texts of any length are searched
-    whole. Null and empty texts, on either side, match nothing; repeated documents repeat their rows and repeated
-    items do not; null ids are reported as they are; other columns are ignored.
+    dimensions and its own pass over the corpus. Only one block is in memory at a time, and a long item is spread
+    over several. Texts of any length are searched whole. Null and empty texts, on either side, match nothing. Rows
+    with the same id, null included, are reported as one document or item. Other columns are ignored.
     """
     passages = checkpointed(_benchmark_passages(benchmark, answer))
     n_blocks = math.ceil(passages.count() / block_passages)
@@ -81,17 +81,18 @@ def find_leaks(
 
     idf = latent.inverse_frequencies(docs.select("text").union(benchmark.select("text")))
     for number in range(n_blocks):
-        block = passages.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == number)
+        block = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(n_blocks)) == number)
         if not block.isEmpty():
-            search = partial(_search, _build_index(block, idf, rank, seed), rule)
-            found.append(docs.select("doc_id", F.inline(text_udf(search, f"array<struct<{_LEAK}>>")("text"))))
-    return reduce(DataFrame.union, found)
+            found.append(_leaks_of_block(docs, _build_index(block, idf, rank, seed), rule))
+    return _best_evidence(reduce(DataFrame.union, found))
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), answer: str | None = None
+) -> DataFrame:
     """The documents for which ``find_leaks`` finds nothing, unchanged. Rows without an id cannot be cleared and go."""
     named = docs.where(F.col("doc_id").isNotNull())
-    return without_documents(named, find_leaks(named, benchmark, rule))
+    return without_documents(named, find_leaks(named, benchmark, rule, answer))
 
 
 def common_subsequence_length(first: Sequence, second: Sequence) -> int:
@@ -129,12 +130,25 @@ def _word_hashes(texts: pa.Array) -> pa.ListArray:
 def _build_index(block: DataFrame, idf: np.ndarray, rank: int, seed: int) -> _Index:
     block = checkpointed(block.repartition(_SVD_PARTITIONS))
     space = latent.randomised_svd(block, idf, rank, seed)
-    table = block.toArrow()
-    points = space.project(*space.vectorise(*latent.listed_passages(table["words"].combine_chunks())))
+    table = block.withColumn("terms", F.array_distinct("words")).toArrow()
+    points = space.project(*space.vectorise(*latent.listed_passages(table["terms"].combine_chunks())))
     # Dividing by the energy that the space retains of a passage undoes the shrinking of its cosines. They are
     # exact when the rank covers the block, and a copy scores 1 at any rank.
     retained = np.maximum((points**2).sum(axis=1, keepdims=True), 1e-12)
-    return _Index(space, (points / retained).T, table.to_pylist())
+    return _Index(space, (points / retained).T, table.drop_columns("terms").to_pylist())
+
+
+def _leaks_of_block(docs: DataFrame, index: _Index, rule: LeakRule) -> DataFrame:
+    """The findings are stored, so that no plan holds on to the index and a lost executor repeats no finished pass."""
+    search = text_udf(partial(_search, index, rule), f"array<struct<{_LEAK}>>")
+    return checkpointed(docs.select("doc_id", F.inline(search("text"))))
+
+
+def _best_evidence(leaks: DataFrame) -> DataFrame:
+    evidence = F.struct("first_word", "cosine", "lcs_share", "answer_found")
+    merit = F.struct("lcs_share", "cosine", -F.col("first_word"), "answer_found")
+    best = leaks.groupBy("doc_id", "item_id").agg(F.max_by(evidence, merit).alias("best"))
+    return best.select("doc_id", "item_id", "best.*")
 
 
 def _search(index: _Index, rule: LeakRule, texts: pa.Array) -> list[list[dict]]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import latent
+from riskloom.llm import decontamination, latent
 from riskloom.llm.decontamination import LeakRule, common_subsequence_length, drop_leaks, find_leaks
 from riskloom.llm.text import plain_words
 from riskloom.operators.bounded import small_table
@@ -47,6 +47,29 @@ def test_a_low_rank_keeps_the_recall_of_checking_every_pair(spark):
     assert set(found) <= set(every_pair) and len(found) >= 0.9 * len(every_pair) > 30
 
 
+def test_a_full_block_keeps_its_recall_at_the_default_rank(spark):
+    items = [prose(10_000 + n, 20 + n % 40) for n in range(4_000)]
+    reworded = [_hidden(n, edited(item, range(2, 200, 4))) for n, item in enumerate(items[:300])]
+    docs = documents(spark, reworded + [prose(2_000 + n, 400) for n in range(100)])
+    found = _pairs(find_leaks(docs, _benchmark(spark, items)))
+    assert all(doc_id == item_id < 300 for doc_id, item_id in found) and len(found) >= 0.98 * 300
+
+
+def test_a_long_item_is_spread_over_blocks_and_reported_once(spark, monkeypatch):
+    sizes, build = [], decontamination._build_index
+    monkeypatch.setattr(decontamination, "_build_index", lambda *args: sizes.append(args[0].count()) or build(*args))
+    book = prose(8, 3_000)
+    docs = documents(spark, [(1, book), (1, book), (2, " ".join(book.split()[-40:])), (3, prose(9, 500))])
+    leaks = find_leaks(docs, _benchmark(spark, [book]), block_passages=40)
+    assert_rows(leaks.select("doc_id", "item_id", "first_word"), [(1, 0, 0), (2, 0, 0)])
+    assert len(sizes) == 3 and max(sizes) < 50
+
+
+def test_a_copy_has_cosine_one_however_often_the_item_repeats_a_word(spark):
+    item = " plus one ".join(prose(6, 15).split())
+    assert_rows(find_leaks(documents(spark, [item]), _benchmark(spark, [item])).select("cosine"), [(1.0,)])
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose(7, 30)
     loose = edited(question, [place for place in range(30) if place % 5 in (1, 3)])
@@ -54,6 +77,7 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     docs = documents(spark, [f"{loose} So: forty two herons.", f"{loose} So: nine herons."])
     leaks = find_leaks(docs, benchmark, answer="solution")
     assert_rows(leaks.select("doc_id", "item_id", "lcs_share", "answer_found"), [(0, 5, 0.6, True)])
+    assert_rows(drop_leaks(docs, benchmark, answer="solution"), docs.where("doc_id = 1"))
 
 
 def test_an_item_that_fills_much_of_the_corpus_is_still_found(spark):
