@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.frames import with_group_totals
 from riskloom.llm.shingles import Similarity
 from riskloom.llm.text import chunked, run_starts
-from riskloom.session import checkpointed
+from riskloom.session import checkpointed, shuffle_partitions
 
 _SHINGLES_PER_BUCKET = 2_000_000
 _MIN_BUCKETS = 128
@@ -70,8 +70,10 @@ def _shared_signatures(docs: DataFrame, sets: DataFrame, similarity: Similarity)
     """
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     pack = partial(_pack, similarity, max(shingles // _SHINGLES_PER_BUCKET, _MIN_BUCKETS))
-    packed = docs.select("text").mapInArrow(pack, "bucket bigint, signatures binary, owners binary")
-    return packed.groupBy("bucket").applyInArrow(_keep_shared, "owner bigint, signature bigint")
+    packed = docs.select("text").mapInArrow(pack, "bucket int, signatures binary, owners binary")
+    # Buckets weigh alike, so dealing them out in turn loads the tasks evenly, which hashing them would not.
+    dealt = packed.repartitionById(shuffle_partitions(docs.sparkSession), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(_keep_shared, "owner bigint, signature bigint")
 
 
 def _pack(similarity: Similarity, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +114,7 @@ def _by_home_bucket(signatures: np.ndarray, owners: np.ndarray, n_buckets: int)
 
 def _as_rows(buckets: list[int], signatures: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
     packed = ([piece.tobytes() for piece in column] for column in (signatures, owners))
-    return pa.record_batch([buckets, *packed], names=["bucket", "signatures", "owners"])
+    return pa.record_batch([pa.array(buckets, pa.int32()), *packed], names=["bucket", "signatures", "owners"])
 
 
 def _keep_shared(rows: pa.Table) -> pa.Table:
