@@ -81,7 +81,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
 
 def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in chunks, measured by their ``text``."""
-    return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
+    for batch in batches:
+        yield from (batch[rows] for rows in chunks(batch["text"]))
+        _release_memory()
 
 
 def text_udf(compute: Callable[[pa.Array], pa.Array | list], returns: str) -> Callable[[Column | str], Column]:
@@ -91,6 +93,13 @@ def text_udf(compute: Callable[[pa.Array], pa.Array | list], returns: str) -> Ca
 
     def over_texts(texts: pa.Array) -> pa.Array:
         results = [pa.array(compute(texts[rows]), arrow_type) for rows in chunks(texts)]
+        _release_memory()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_texts, spark_type)
+
+
+def _release_memory() -> None:
+    """Return what Arrow and NumPy have freed. Spark reuses workers, and each would else stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
