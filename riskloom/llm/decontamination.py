@@ -1,7 +1,8 @@
 """Finding benchmark items in a corpus, quoted or paraphrased, by latent semantic retrieval.
 
 The benchmark's passages span a latent space. Every passage of the corpus is folded into it where it lies, so
-no text is shuffled. Pairs with a high cosine are then checked for word order and for the item's answer.
+no text is shuffled. Pairs with a high cosine are then checked for word order and for the item's answer. So are
+pairs that share a hashed run of words: a short quote has a low cosine, and the lower the more documents hold it.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import latent
 from riskloom.llm.frames import without_documents
-from riskloom.llm.text import plain_words, text_udf
+from riskloom.llm.shingles import hash_runs
+from riskloom.llm.text import Words, plain_words, ranges, text_udf
 from riskloom.operators.bounded import small_table
 from riskloom.session import checkpointed
 
@@ -32,9 +35,9 @@ _SEARCHED_AT_ONCE = 2_048
 class LeakRule(NamedTuple):
     """When a corpus passage gives a benchmark passage away.
 
-    It must reach ``min_cosine``. It must then either quote ``quoted_words`` consecutive words (all, if there are
-    fewer), or have a common subsequence of ``min_common_words`` that covers ``min_share`` of the benchmark
-    passage. If the item's answer stands there too, ``min_share_with_answer`` is enough.
+    It does if it quotes ``quoted_words`` consecutive words (all, if there are fewer), whatever its cosine. A
+    paraphrase must reach ``min_cosine`` and have a common subsequence of ``min_common_words`` that covers
+    ``min_share`` of the benchmark passage. If the item's answer stands there too, ``min_share_with_answer`` is enough.
     """
 
     min_cosine: float = 0.18
@@ -44,12 +47,21 @@ class LeakRule(NamedTuple):
     min_share_with_answer: float = 0.5
 
 
+class _Quotes(NamedTuple):
+    """The sorted hashes of the ``runs`` of ``width`` words that count as quotes, and the benchmark passage of each."""
+
+    width: int
+    runs: np.ndarray
+    holders: np.ndarray
+
+
 class _Index(NamedTuple):
     """One block of benchmark passages. ``probes`` has a column for each of the ``passages``."""
 
     space: latent.LatentSpace
     probes: np.ndarray
     passages: list[dict]
+    quotes: list[_Quotes]
 
 
 def find_leaks(
@@ -83,7 +95,7 @@ def find_leaks(
     for number in range(n_blocks):
         block = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(n_blocks)) == number)
         if not block.isEmpty():
-            found.append(_leaks_of_block(docs, _build_index(block, idf, rank, seed), rule))
+            found.append(_leaks_of_block(docs, _build_index(block, idf, rank, seed, rule.quoted_words), rule))
     return _best_evidence(reduce(DataFrame.union, found))
 
 
@@ -127,7 +139,7 @@ def _word_hashes(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(words.offsets, words.hashes().view(np.int64)[words.codes])
 
 
-def _build_index(block: DataFrame, idf: np.ndarray, rank: int, seed: int) -> _Index:
+def _build_index(block: DataFrame, idf: np.ndarray, rank: int, seed: int, quoted_words: int) -> _Index:
     block = checkpointed(block.repartition(_SVD_PARTITIONS))
     space = latent.randomised_svd(block, idf, rank, seed)
     table = block.withColumn("terms", F.array_distinct("words")).toArrow()
@@ -135,7 +147,19 @@ def _build_index(block: DataFrame, idf: np.ndarray, rank: int, seed: int) -> _In
     # Dividing by the energy that the space retains of a passage undoes the shrinking of its cosines. They are
     # exact when the rank covers the block, and a copy scores 1 at any rank.
     retained = np.maximum((points**2).sum(axis=1, keepdims=True), 1e-12)
-    return _Index(space, (points / retained).T, table.drop_columns("terms").to_pylist())
+    passages = table.drop_columns("terms").to_pylist()
+    return _Index(space, (points / retained).T, passages, list(_index_quotes(passages, quoted_words)))
+
+
+def _index_quotes(passages: list[dict], quoted_words: int) -> Iterator[_Quotes]:
+    sequences = [np.array(passage["words"], np.int64).view(np.uint64) for passage in passages]
+    widths = np.minimum(list(map(len, sequences)), quoted_words)
+    for width in np.unique(widths).tolist():
+        numbers = np.flatnonzero(widths == width)
+        each = [np.unique(hash_runs(sequences[number], width)) for number in numbers]
+        runs, holders = np.concatenate(each), np.repeat(numbers, list(map(len, each)))
+        order = np.argsort(runs)
+        yield _Quotes(width, runs[order], holders[order])
 
 
 def _leaks_of_block(docs: DataFrame, index: _Index, rule: LeakRule) -> DataFrame:
@@ -156,7 +180,7 @@ def _search(index: _Index, rule: LeakRule, texts: pa.Array) -> list[list[dict]]:
     hashes, passages = words.hashes(), latent.cut_passages(words)
     sequence = hashes.view(np.int64)[words.codes]
     best: list[dict] = [{} for _ in range(len(texts))]
-    for passage, probe, cosine in _candidates(index, hashes, latent.distinct_codes(words, passages), rule.min_cosine):
+    for passage, probe, cosine in _candidates(index, words, hashes, passages, rule.min_cosine):
         text, start, item = passages.owners[passage], passages.starts[passage], index.passages[probe]
         first, last = words.offsets[text : text + 2]
         around = sequence[max(start - latent.STRIDE, first) : min(passages.ends[passage] + latent.STRIDE, last)]
@@ -169,13 +193,37 @@ def _search(index: _Index, rule: LeakRule, texts: pa.Array) -> list[list[dict]]:
 
 
 def _candidates(
-    index: _Index, hashes: np.ndarray, rows: np.ndarray, min_cosine: float
+    index: _Index, words: Words, hashes: np.ndarray, passages: latent.Passages, min_cosine: float
 ) -> Iterator[tuple[int, int, float]]:
+    """The pairs of corpus and benchmark passage that reach ``min_cosine`` or share a quote, with their cosine."""
+    rows = latent.distinct_codes(words, passages)
     for start in range(0, len(rows), _SEARCHED_AT_ONCE):
-        points = index.space.project(*index.space.vectorise(hashes, rows[start : start + _SEARCHED_AT_ONCE]))
-        cosines = points @ index.probes
-        passages, probes = np.nonzero(cosines >= min_cosine)
-        yield from zip((passages + start).tolist(), probes.tolist(), cosines[passages, probes].tolist(), strict=True)
+        some = slice(start, start + _SEARCHED_AT_ONCE)
+        cosines = index.space.project(*index.space.vectorise(hashes, rows[some])) @ index.probes
+        chosen = cosines >= min_cosine
+        for passage, holders in _quoting(index, words, hashes, latent.Passages(*(part[some] for part in passages))):
+            chosen[passage, holders] = True
+        found, probes = np.nonzero(chosen)
+        yield from zip((found + start).tolist(), probes.tolist(), cosines[found, probes].tolist(), strict=True)
+
+
+def _quoting(
+    index: _Index, words: Words, hashes: np.ndarray, passages: latent.Passages
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each quote that begins in one of the consecutive ``passages``: that passage, and the quote's holders."""
+    text_ends = words.offsets[passages.owners + 1]
+    first = passages.starts[0]
+    sequence = hashes[words.codes[first : passages.ends[-1] + latent.PASSAGE_WORDS]]
+    for width, quoted, holders in index.quotes:
+        runs = hash_runs(sequence, width)
+        hits = np.flatnonzero(pc.is_in(runs, pa.array(quoted)).to_numpy(zero_copy_only=False))
+        low, high = (np.searchsorted(quoted, runs[hits], side) for side in ("left", "right"))
+        # A quote may run on past the end of its passage, but not into the next text.
+        limits = np.clip(text_ends - width + 1, passages.starts, passages.ends)
+        begins, ends = np.searchsorted(hits + first, [passages.starts, limits])
+        numbers = np.repeat(np.arange(len(begins)), ends - begins)
+        for number, hit in zip(numbers.tolist(), ranges(begins, ends - begins).tolist(), strict=True):
+            yield number, holders[low[hit] : high[hit]]
 
 
 def _verify(item: dict, around: list[int], rule: LeakRule) -> dict | None:

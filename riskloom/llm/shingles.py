@@ -58,10 +58,10 @@ class Similarity:
         """The sorted, distinct shingle hashes of each text."""
         words = spaced_words(pc.ascii_lower(texts))
         sequence = words.hashes()[words.codes]
-        shingles = _hash_runs(sequence, self.width)
+        shingles = hash_runs(sequence, self.width)
         for start, end in pairwise(words.offsets.tolist()):
             if end - start < self.width:
-                yield _hash_runs(sequence[start:end], max(end - start, 1))
+                yield hash_runs(sequence[start:end], max(end - start, 1))
             else:
                 ordered = np.sort(shingles[start : end - self.width + 1])
                 yield ordered[run_starts(ordered)]
@@ -97,7 +97,7 @@ def _size_class(size: int) -> int:
     return max((size - 1).bit_length(), _SMALLEST_CLASS)
 
 
-def _hash_runs(words: np.ndarray, width: int) -> np.ndarray:
+def hash_runs(words: np.ndarray, width: int) -> np.ndarray:
     hashes = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for shift in range(width):
         hashes += words[shift : shift + len(hashes)]

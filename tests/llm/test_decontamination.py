@@ -85,6 +85,28 @@ def test_an_item_that_fills_much_of_the_corpus_is_still_found(spark):
     assert _pairs(find_leaks(documents(spark, texts), _benchmark(spark))) == [(n, 0) for n in range(0, 150, 3)]
 
 
+@pytest.mark.parametrize("n_words", [13, 20])
+def test_a_partial_quote_that_a_third_of_the_corpus_holds_is_found(spark, n_words):
+    item = prose(11, 200)
+    quote, too_short = (" ".join(item.split()[55 : 55 + length]) for length in (n_words, 12))
+    texts = [_hidden(100 + n, f"begin {too_short if n % 3 else quote} end") for n in range(150)]
+    leaks = find_leaks(documents(spark, texts), _benchmark(spark, [item, *ITEMS]))
+    assert _pairs(leaks) == [(n, 0) for n in range(0, 150, 3)]
+
+
+@pytest.mark.parametrize("quoted_words", [5, 13])
+def test_exactly_the_quotes_are_found_when_no_cosine_is_high_enough(spark, quoted_words):
+    words = [f"word{n}" for n in range(100)]
+    items = [" ".join(words), " ".join(words[40:70]), "seven grey herons", "egret"]
+    runs = [" ".join(words[start : start + quoted_words]) for start in range(101 - quoted_words)]
+    texts = [f"{prose(n, n)} {run} {prose(-n, n % 2 * 50)}" for n, run in enumerate(runs)]
+    texts += ["Seven grey", "herons", _hidden(5, "Seven, grey HERONS!"), f"{prose(6, 70_000)} egret"]
+    expected = [(n, item) for n, run in enumerate(runs) for item in (0, 1) if run in items[item]]
+    rule = LeakRule(min_cosine=1e9, quoted_words=quoted_words)
+    leaks = find_leaks(documents(spark, texts), _benchmark(spark, items), rule)
+    assert _pairs(leaks) == [*expected, (len(texts) - 2, 2), (len(texts) - 1, 3)]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (2, ""), (3, ITEMS[3]), (3, ITEMS[3]), (None, "x")]
     rows.append((4, f"{prose(4, 150_000)} {ITEMS[9]}"))
