@@ -20,7 +20,10 @@ CONTEXT_CHARS = 40
 
 # Printable ASCII without quotes, brackets and separators: what a credential can consist of.
 _VALUE = r"[A-Za-z0-9!#$%&*+./?@^_~-]"
-_CANDIDATE_START = rf"""(?<!{_VALUE})(?={_VALUE}{{8}})(?<!\p{{L}})(?:(?={_VALUE}{{16}})|(?<=[=:] ?["']?))"""
+# What leads up to an assigned value. The group is its padding: the blanks after the first.
+_ASSIGNMENT = r"""(?:=>|[=:])[ \t]?([ \t]*+)["']?"""
+# Text up to the next candidate. It takes the assignment in, because a look-behind cannot span any number of blanks.
+_PIECE = rf"(?s).+?(?:(?<!{_VALUE})(?={_VALUE}{{16}})(?<!\p{{L}})|{_ASSIGNMENT}(?={_VALUE}{{8}})|\z)"
 _CANDIDATE = rf"""^(?:{_VALUE}+(?=["'])|{_VALUE}*[A-Za-z0-9+/_-](?:==?(?!{_VALUE}))?|{_VALUE}+)"""
 
 # Words in the neighbourhood or the path of a candidate that speak for or against it.
@@ -32,7 +35,10 @@ _SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.ya?ml|\.pro
 
 
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every run of 16 or more credential characters, and every run of 8 or more that follows ``=`` or ``:``.
+    """Every run of 16 or more credential characters, and every run of 8 or more that follows ``=``, ``:`` or ``=>``.
+
+    Any number of spaces and tabs, and then a quote, may stand between the sign and the run. Such padding does not
+    count against ``CONTEXT_CHARS``, so the name of an aligned setting stays in view.
 
     Returns ``doc_id``, ``path``, ``start`` (characters from 0), ``candidate``, and the text ``before`` and
     ``after`` it. Closing punctuation is not part of an unquoted candidate. Texts of any length are read whole;
@@ -43,15 +49,16 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         "doc_id",
         F.coalesce(F.col(path), F.lit("")).alias("path"),
         F.xxhash64("text").alias("version"),
-        F.split(F.concat(F.lit(" "), "text"), _CANDIDATE_START).alias("pieces"),
+        F.regexp_extract_all(F.concat(F.lit(" "), "text"), F.lit(_PIECE), 0).alias("pieces"),
     ).select("doc_id", "path", "version", F.posexplode(F.when(F.size("pieces") > 1, F.col("pieces"))))
     # Each piece but the first begins with a candidate and ends where the next one begins.
     candidate = F.when(F.col("pos") > 0, F.regexp_extract("col", _CANDIDATE, 0))
+    padding = F.length(F.regexp_extract("col", rf"{_ASSIGNMENT}\z", 1))
     trimmed = pieces.withColumn("candidate", candidate).withColumns(
         {
             "length": F.length("col"),
             "after": F.substring("col", F.length("candidate") + 1, CONTEXT_CHARS),
-            "ending": F.right("col", F.lit(CONTEXT_CHARS)),
+            "ending": F.right("col", padding + CONTEXT_CHARS),
         }
     )
     in_order = Window.partitionBy("doc_id", "path", "version").orderBy("pos")
@@ -91,7 +98,7 @@ def candidate_features(dictionary: Sequence[str]) -> dict[str, Column]:
         "dictionary_coverage": (F.length(value) - F.length(uncovered)) / length,
         "example_path": path.rlike(f"(?i){_EXAMPLE_PATHS}"),
         "settings_path": path.rlike(f"(?i){_SETTINGS_PATHS}"),
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
+        "assigned": before.rlike(rf"{_ASSIGNMENT}\z"),
         "credential_before": before.rlike(rf"(?i)(?:{_CREDENTIAL_WORDS})\w*\W*\z"),
         "identifier_before": before.rlike(rf"(?i)(?<![a-z])(?:{_IDENTIFIER_WORDS})\W*\z"),
         "example_nearby": F.concat_ws(" ", before, after).rlike(rf"(?i)(?<![\w.@])(?:{_EXAMPLE_WORDS})"),

@@ -56,6 +56,21 @@ def test_candidates_have_exact_places_and_neighbours(spark):
         assert text[row.start :].startswith(row.candidate + row.after)
 
 
+def test_short_values_are_found_however_their_assignment_is_aligned(spark):
+    value = "x9Kq2mZ7w1"  # Made up for the test.
+    signs = ["=", ': "', '   =  "', ":\t", "\t= \t'", "=>", ' => "', ":" + " " * 39, " =" + " \t" * 5_000 + '"']
+    assigned = [f"{KEY} é😀 password{sign}{value}\npwd{sign}{value[:8]}" for sign in signs]
+    others = [f"password  {value}", f"password > {value}", f"password =  {value[:7]}", f"password =  a {value}"]
+    found = find_candidates(documents(spark, assigned + others)).where("start > 0")
+    rows = found.withColumns(candidate_features([])).orderBy("doc_id", "start").collect()
+    expected = [(n, candidate) for n in range(len(signs)) for candidate in (value, value[:8])]
+    assert [(row.doc_id, row.candidate) for row in rows] == expected
+    for row in rows:
+        assert assigned[row.doc_id][: row.start].endswith(row.before)
+        assert assigned[row.doc_id][row.start :].startswith(row.candidate + row.after)
+        assert row.assigned == row.credential_before == 1
+
+
 def test_odd_rows(spark, forest):
     long_text = f"{prose(3, 100_000)} " + f"api_key: {KEY}\n" * 3_000
     rows = [(1, None), (2, ""), *((doc_id, f"api_key: {KEY}") for doc_id in (3, 3, None)), (4, long_text)]
