@@ -17,6 +17,7 @@ from riskloom.operators.assembly import cell_columns, fill_zero, join_counts_and
 from riskloom.operators.bounded import small_table
 from riskloom.operators.matrix import Matrix, encode
 from riskloom.operators.quality import column_coverage
+from riskloom.operators.sizing import join_wide
 from riskloom.operators.vocabulary import COUNT, Vocabulary, learn_vocabulary
 from riskloom.schema import CREDIT, FEATURES, FILE_NAME, HISTORY_LENGTH, LABEL, OLD_HISTORY_LENGTH, HistorySpec
 from riskloom.session import checkpointed, run_concurrently, run_together
@@ -94,14 +95,18 @@ def read_exported_parts(
     spark: SparkSession, parts_path: str, spec: HistorySpec = CREDIT, parts: FileRange = FileRange("")
 ) -> DataFrame:
     """Each history in a range of exported parts: its ``part``, that part's ``counts`` and ``shares``, its length."""
+    counts, shares = (
+        _stack(spark, parts_path, replace(parts, prefix=kind.prefix + parts.prefix), spec)
+        for kind in (COUNT_FILES, SHARE_FILES)
+    )
 
-    def side(kind: FileRange, name: str, *others: str) -> DataFrame:
-        stack = _stack(spark, parts_path, replace(parts, prefix=kind.prefix + parts.prefix), spec)
+    def side(stack: DataFrame, kind: FileRange, name: str, *others: str) -> DataFrame:
         part = F.substr(F.col(FILE_NAME), F.lit(len(kind.prefix) + 1)).alias("part")
         own_cells = F.array_compact(array_of(cell_columns(stack, spec))).alias(name)
         return stack.select(*spec.keys, part, own_cells, *others)
 
-    joined = side(COUNT_FILES, "counts").join(side(SHARE_FILES, "shares", HISTORY_LENGTH), [*spec.keys, "part"])
+    sides = side(counts, COUNT_FILES, "counts"), side(shares, SHARE_FILES, "shares", HISTORY_LENGTH)
+    joined = join_wide(*sides, [*spec.keys, "part"], counts.count() * len(counts.columns))
     types = {"counts": "array<bigint>", "shares": "array<double>", HISTORY_LENGTH: "int"}
     return joined.withColumns({name: F.col(name).cast(wanted) for name, wanted in types.items()})
 

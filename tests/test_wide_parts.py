@@ -10,7 +10,7 @@ from riskloom.plans.wide_parts import COUNT_FILES, SHARE_FILES
 from riskloom.sources import wide_files
 from riskloom.sources.outputs import resolve
 from riskloom.sources.parquet import FileRange
-from tests.helpers import assert_rows, count_jobs, write_parquet
+from tests.helpers import assert_rows, count_jobs, final_plan, write_parquet
 from tests.tiny_history import COLUMNS, LABEL_SCHEMA, LOANS, MATRIX, SCHEMA, SPEC
 
 
@@ -68,3 +68,8 @@ def test_an_export_replaces_all_parts_of_the_one_before(spark, raw, out):
     assert_rows(wide_parts.read_exported_parts(spark, out, SPEC), [(1, "train_0", [1, 1, 2], [0.2748, 0.7252, 1.0], 2)])
     wide_parts.export_parts(spark, raw, out, SPEC, FileRange("train", 5, 1))
     assert wide_parts.read_exported_parts(spark, out, SPEC).collect() == []
+
+
+def test_exported_parts_are_read_back_without_a_broadcast(spark, raw, out):
+    wide_parts.export_parts(spark, raw, out, SPEC)
+    assert "Broadcast" not in final_plan(wide_parts.read_exported_parts(spark, out, SPEC))
