@@ -152,7 +152,9 @@ def assemble_parts(
             raise ValueError(f"{split} spans several parts; build the matrix from the raw histories instead")
     matrix = join_counts_and_shares(counts, shares, spec, columns)
     if label_path is not None:
-        matrix = matrix.with_rows(matrix.rows.join(read_labels(spark, label_path, spec), list(spec.keys)))
+        # The rows are already sorted by their keys, so a merge join moves only the labels.
+        labels = read_labels(spark, label_path, spec).hint("merge")
+        matrix = matrix.with_rows(matrix.rows.join(labels, list(spec.keys)))
     wide = matrix.to_wide(spec.keys, [] if label_path is None else [LABEL], whole_counts=True)
     if not is_csv(output_path):
         return Matrix.aligned(write_matrix(wide, matrix.vocabulary, output_path), matrix.vocabulary)

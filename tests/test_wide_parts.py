@@ -73,3 +73,12 @@ def test_an_export_replaces_all_parts_of_the_one_before(spark, raw, out):
 def test_exported_parts_are_read_back_without_a_broadcast(spark, raw, out):
     wide_parts.export_parts(spark, raw, out, SPEC)
     assert "Broadcast" not in final_plan(wide_parts.read_exported_parts(spark, out, SPEC))
+
+
+def test_parts_and_labels_are_assembled_without_a_broadcast(spark, raw, out, tmp_path, monkeypatch):
+    written, write_csv = [], wide_parts.write_csv
+    monkeypatch.setattr(wide_parts, "write_csv", lambda rows, path: written.append(rows) or write_csv(rows, path))
+    wide_parts.export_parts(spark, raw, out, SPEC)
+    labels = write_parquet(tmp_path / "labels", [(1, 0), (2, 1)], LABEL_SCHEMA)
+    wide_parts.assemble_parts(spark, out, COUNT_FILES, SHARE_FILES, f"{out}.csv", labels, SPEC)
+    assert "Broadcast" not in final_plan(*written)
