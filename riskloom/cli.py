@@ -49,7 +49,7 @@ _OPTIONS = {
     "--labels": {"help": "id and outcome to join, as Parquet or as *.csv"},
     "--label-name": {"default": LABEL, "help": "the name of the outcome column"},
     "--positive-weight": {"type": float, "help": "a factor on the weight of rows with outcome 1"},
-    "--partitions": {"type": int, "help": "the tasks that share a fit; allow one per 30 million cells"},
+    "--partitions": {"type": int, "help": "the fewest tasks that share a fit; large matrices get a multiple"},
     "--family": {"choices": list(FAMILIES), "default": SUBSAMPLED.family},
     "--max-trees": {"type": int, "help": "lower the tree budget"},
     "--cutoff": {"type": float, "default": DEFAULT_CUTOFF, "help": "predict a default above this probability"},
