@@ -26,3 +26,10 @@ def test_a_larger_matrix_gets_more_fitting_tasks_rather_than_larger_ones(matrix,
     for n_rows, n_tasks in ((400, 4), (1_200, 12)):
         with cached_for_fitting(matrix.where(matrix.rows.id < n_rows), [SUBSAMPLED]) as held:
             assert (held.rows.count(), held.rows.rdd.getNumPartitions()) == (n_rows, n_tasks)
+
+
+@pytest.mark.parametrize(("room", "is_in_memory"), [(10**9, True), (30_000, False)])
+def test_a_large_matrix_leaves_the_memory_to_the_fits(matrix, monkeypatch, room, is_in_memory):
+    monkeypatch.setattr(booster, "cache_room", lambda spark: room, raising=False)
+    with cached_for_fitting(matrix, [SUBSAMPLED], is_complete=True) as held:
+        assert (held.rows.count(), held.rows.storageLevel.useMemory) == (1_200, is_in_memory)
