@@ -3,8 +3,9 @@
 import pytest
 
 from riskloom.models import booster
-from riskloom.models.booster import cached_for_fitting
+from riskloom.models.booster import Booster, cached_for_fitting
 from riskloom.models.settings import SUBSAMPLED
+from riskloom.models.validation import cross_validate
 from riskloom.operators.matrix import Matrix
 from riskloom.operators.vocabulary import Vocabulary
 
@@ -21,6 +22,23 @@ def matrix(spark):
     return Matrix(rows, Vocabulary.from_columns(["common", "rare"]))
 
 
+@pytest.fixture
+def fits(monkeypatch):
+    """For each fit that began, how many were running then."""
+    running, began, fit = [], [], Booster.fit
+
+    def record(*arguments):
+        running.append(None)
+        began.append(len(running))
+        try:
+            return fit(*arguments)
+        finally:
+            running.pop()
+
+    monkeypatch.setattr(Booster, "fit", record)
+    return began
+
+
 def test_a_larger_matrix_gets_more_fitting_tasks_rather_than_larger_ones(matrix, monkeypatch):
     monkeypatch.setattr(booster, "CELLS_PER_FITTING_TASK", 200, raising=False)
     for n_rows, n_tasks in ((400, 4), (1_200, 12)):
@@ -33,3 +51,10 @@ def test_a_large_matrix_leaves_the_memory_to_the_fits(matrix, monkeypatch, room,
     monkeypatch.setattr(booster, "cache_room", lambda spark: room, raising=False)
     with cached_for_fitting(matrix, [SUBSAMPLED], is_complete=True) as held:
         assert (held.rows.count(), held.rows.storageLevel.useMemory) == (1_200, is_in_memory)
+
+
+@pytest.mark.parametrize(("room", "at_once"), [(10**9, 3), (200_000, 1)])
+def test_only_as_many_folds_are_fitted_at_once_as_memory_holds(matrix, fits, monkeypatch, room, at_once):
+    monkeypatch.setattr(booster, "cache_room", lambda spark: room, raising=False)
+    cross_validate(matrix, [SUBSAMPLED.within_budget(1)], folds=(1, 2, 3))
+    assert (len(fits), max(fits)) == (3, at_once)
