@@ -1,13 +1,18 @@
 """How fits are cut into tasks, how much memory they hold, and which work they share."""
 
+from dataclasses import replace
+
 import pytest
 
 from riskloom.models import booster
 from riskloom.models.booster import Booster, cached_for_fitting
+from riskloom.models.search import Search
 from riskloom.models.settings import SUBSAMPLED
 from riskloom.models.validation import cross_validate
 from riskloom.operators.matrix import Matrix
 from riskloom.operators.vocabulary import Vocabulary
+from riskloom.plans.training import Experiment
+from tests.tiny_history import SPEC
 
 
 @pytest.fixture
@@ -58,3 +63,10 @@ def test_only_as_many_folds_are_fitted_at_once_as_memory_holds(matrix, fits, mon
     monkeypatch.setattr(booster, "cache_room", lambda spark: room, raising=False)
     cross_validate(matrix, [SUBSAMPLED.within_budget(1)], folds=(1, 2, 3))
     assert (len(fits), max(fits)) == (3, at_once)
+
+
+def test_families_take_turns_when_memory_is_short(spark, lender, fits, monkeypatch, tmp_path):
+    monkeypatch.setattr(booster, "cache_room", lambda spark: 1, raising=False)
+    searches = [Search((replace(SUBSAMPLED, family=name, max_depth=1),), folds=(1,)) for name in ("one", "other")]
+    report = Experiment(spark, lender.histories, lender.labels, SPEC).compare_families(str(tmp_path), searches, 1)
+    assert (report.count(), len(fits), max(fits)) == (2, 14, 1)
