@@ -132,3 +132,15 @@ def test_only_a_small_table_is_broadcast(spark, as_if_large):
     for n_rows, is_broadcast in ((3, True), (4, False)):
         joined = spark.range(10).join(broadcast_if_small(spark.range(n_rows), max_rows=3), "id")
         assert ("BroadcastExchange" in final_plan(joined)) == is_broadcast
+
+
+def _tasks_with_rows(rows):
+    return len({row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()})
+
+
+@pytest.mark.parametrize("profile", [count_profiles, full_profiles])
+def test_more_loans_are_profiled_by_more_tasks_rather_than_larger_ones(spark, profile):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    loans = spark.range(100 * n_tasks).selectExpr("id DIV 2 AS id", "int(id % 2 + 1) AS rn", "0 AS a", "1 AS b")
+    with settings(spark, {"spark.riskloom.cellsPerTask": "400"}):
+        assert _tasks_with_rows(profile(loans, SPEC)) == n_tasks
