@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from riskloom.functions.columns import array_literal, array_of, quoted
+from riskloom.functions.columns import array_literal, array_of, named, quoted, unfused
 from riskloom.sources.parquet import with_widest_integers
 from riskloom.sources.tables import has_batch, upsert_rows
 
@@ -95,11 +95,11 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 def _refuse_absent_columns(rows: DataFrame) -> DataFrame:
     for kind, marker in _ABSENT.items():
         if names := [name for name, stored in rows.dtypes if stored == kind]:
-            place = F.array_position(array_of(names), F.expr(marker)).cast("int")
+            place = F.array_position(array_of(names), F.expr(unfused(marker))).cast("int")
             name = F.get(array_literal(names, "string"), place - 1)
             # The optimizer derives nothing from a condition with input_file_name. From any other over this many
             # columns, it would derive one constraint for each way of renaming them.
             message = F.format_string("%s lacks the column %s", F.input_file_name(), name)
             rows = rows.where(F.assert_true(place == 0, message).isNull())
     # The cast changes nothing but sheds the markers, which would otherwise follow the columns into stored tables.
-    return rows.selectExpr(*(f"{quoted(name)}::{kind} AS {quoted(name)}" for name, kind in rows.dtypes))
+    return rows.selectExpr(*named((f"{quoted(name)}::{kind}", name) for name, kind in rows.dtypes))

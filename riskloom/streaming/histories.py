@@ -31,7 +31,9 @@ def follow_count_profiles(
     """Keep count profiles current. Counts add up, so a batch never looks at earlier rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        add_totals(count_profiles(batch, spec), output_path, [*spec.keys, *CELL], batch_id)
+        # Profiling reads its input several times, and each read of a batch would decode and check all its files.
+        loans = unpack(checkpointed(pack(batch, spec)), spec)
+        add_totals(count_profiles(loans, spec), output_path, [*spec.keys, *CELL], batch_id, owner=spec.keys)
 
     return [feed.start(feed.read(spark, history_schema(spec)), output_path, write)]
 

@@ -24,6 +24,7 @@ from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
 from riskloom.operators.weights import group_histories, weigh
 from riskloom.plans.selection import select_and_fit
 from riskloom.queries.warehouse import Warehouse
+from riskloom.sources.tables import add_totals, read_table
 from tests.helpers import LARGE_TABLE_SETTINGS, assert_rows, final_plan, settings
 from tests.tiny_history import SPEC
 
@@ -144,3 +145,13 @@ def test_more_loans_are_profiled_by_more_tasks_rather_than_larger_ones(spark, pr
     loans = spark.range(100 * n_tasks).selectExpr("id DIV 2 AS id", "int(id % 2 + 1) AS rn", "0 AS a", "1 AS b")
     with settings(spark, {"spark.riskloom.cellsPerTask": "400"}):
         assert _tasks_with_rows(profile(loans, SPEC)) == n_tasks
+
+
+def test_stored_totals_are_added_up_in_bounded_tasks_after_the_shuffle(spark, tmp_path):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    for batch in (1, 2):
+        add_totals(spark.range(100 * n_tasks).withColumn("cnt", F.col("id") * batch), str(tmp_path), ["id"], batch)
+    with settings(spark, {"spark.riskloom.cellsPerTask": "400"}):
+        totals = read_table(spark, str(tmp_path))
+    assert _tasks_with_rows(totals) == n_tasks and "Aggregate" not in final_plan(totals).partition("Exchange")[2]
+    assert_rows(totals, [(id_, 3 * id_) for id_ in range(100 * n_tasks)])
