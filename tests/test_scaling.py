@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.settings import SUBSAMPLED
-from riskloom.operators import groups, metrics, splits
+from riskloom.operators import assembly, groups, metrics, splits
 from riskloom.operators.bounded import broadcast_if_small, small_table
 from riskloom.operators.groups import Groups, salted_join
 from riskloom.operators.matrix import encode
@@ -21,12 +21,12 @@ from riskloom.operators.running import (
     running_in_window,
 )
 from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
-from riskloom.operators.weights import group_histories, weigh
+from riskloom.operators.weights import group_histories, history_lengths, weigh
 from riskloom.plans.selection import select_and_fit
 from riskloom.queries.warehouse import Warehouse
 from riskloom.sources.tables import add_totals, read_table
 from tests.helpers import LARGE_TABLE_SETTINGS, assert_rows, final_plan, settings
-from tests.tiny_history import SPEC
+from tests.tiny_history import LOANS, MATRIX, SCHEMA, SPEC
 
 
 @pytest.fixture
@@ -155,3 +155,13 @@ def test_stored_totals_are_added_up_in_bounded_tasks_after_the_shuffle(spark, tm
         totals = read_table(spark, str(tmp_path))
     assert _tasks_with_rows(totals) == n_tasks and "Aggregate" not in final_plan(totals).partition("Exchange")[2]
     assert_rows(totals, [(id_, 3 * id_) for id_ in range(100 * n_tasks)])
+
+
+def test_staged_cells_are_shuffled_in_bundles_whatever_their_order(spark, monkeypatch):
+    shuffled, scatter = [], assembly.scatter_cells
+    monkeypatch.setattr(assembly, "scatter_cells", lambda *args: shuffled.append(args[0]) or scatter(*args))
+    loans = small_table(spark, LOANS, SCHEMA)
+    cells = full_profiles(loans, SPEC).repartition(1).sortWithinPartitions("category", "feature")
+    matrix = assembly.assemble(cells, cells, history_lengths(loans, SPEC), learn_vocabulary(loans, SPEC))
+    assert_rows(matrix.to_wide(["id"]), MATRIX)
+    assert shuffled[0].count() <= 3 * len(MATRIX)
