@@ -4,13 +4,16 @@ from dataclasses import replace
 
 import pytest
 
-from riskloom.models import booster
+from riskloom.models import booster, importance
 from riskloom.models.booster import Booster, cached_for_fitting
+from riskloom.models.importance import permutation_importance
+from riskloom.models.risk_model import RiskModel
 from riskloom.models.search import Search, grid
 from riskloom.models.settings import SLOW_BALANCED, SUBSAMPLED
 from riskloom.models.trees import read_trees
-from riskloom.models.validation import cross_validate
+from riskloom.models.validation import cross_validate, score_boosters
 from riskloom.operators.matrix import Matrix
+from riskloom.operators.splits import with_shuffled_place
 from riskloom.operators.vocabulary import Vocabulary
 from riskloom.plans.training import Experiment
 from tests.helpers import assert_rows
@@ -82,3 +85,19 @@ def test_a_penalty_is_fitted_anew_only_if_it_rules_out_a_chosen_split(matrix, fi
         alone = Booster.fit(matrix.rows.where("fold != 1"), trial.settings)
         assert trial.boosters[1].settings == trial.settings
         assert_rows([read_trees(trial.boosters[1].trees)], [read_trees(alone.trees)])
+
+
+def test_importance_moves_only_the_cells_that_trees_split_on_and_agrees_with_whole_rows(matrix, monkeypatch):
+    rows = matrix.rows.selectExpr("id", "flag", "array(0D, features[0], 0D, features[1]) AS features")
+    padded = Matrix(rows, Vocabulary.from_columns(["a_0_x", "a_1_x", "b_0_x", "b_1_x"], SPEC))
+    model, moved = RiskModel.fit(padded, replace(SUBSAMPLED, max_trees=2, penalty=0)), []
+    monkeypatch.setattr(importance, "with_shuffled_place", lambda *a: moved.append(a[0]) or with_shuffled_place(*a))
+    drops = {row.feature: row.auc_drop for row in permutation_importance(model, padded, seed=1).collect()}
+    assert {len(side.first().features) for side in moved} == {2}
+
+    takers, donors = (with_shuffled_place(rows, "place", ["id"], [], f"{side} 1") for side in ("taker", "donor"))
+    pairs = takers.join(donors.selectExpr("place", "features AS donor"), "place")
+    (base,) = score_boosters([model.booster], rows)
+    for feature, (a, b) in {"a": ("donor", "features"), "b": ("features", "donor")}.items():
+        mixed = pairs.selectExpr("flag", f"array(0D, {a}[1], 0D, {b}[3]) AS features")
+        assert drops[feature] == pytest.approx(base - score_boosters([model.booster], mixed)[0], abs=1e-12)
