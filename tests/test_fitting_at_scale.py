@@ -13,7 +13,7 @@ from riskloom.models.settings import SLOW_BALANCED, SUBSAMPLED
 from riskloom.models.trees import read_trees
 from riskloom.models.validation import cross_validate, score_boosters
 from riskloom.operators.matrix import Matrix
-from riskloom.operators.splits import with_shuffled_place
+from riskloom.operators.splits import ClassSizes, with_shuffled_place
 from riskloom.operators.vocabulary import Vocabulary
 from riskloom.plans.training import Experiment
 from tests.helpers import assert_rows
@@ -101,3 +101,13 @@ def test_importance_moves_only_the_cells_that_trees_split_on_and_agrees_with_who
     for feature, (a, b) in {"a": ("donor", "features"), "b": ("features", "donor")}.items():
         mixed = pairs.selectExpr("flag", f"array(0D, {a}[1], 0D, {b}[3]) AS features")
         assert drops[feature] == pytest.approx(base - score_boosters([model.booster], mixed)[0], abs=1e-12)
+
+
+def test_a_search_stores_no_test_rows_and_counts_no_classes_for_unweighted_fits(spark, lender, monkeypatch, tmp_path):
+    stored, counted, store, count = [], [], booster.checkpointed, ClassSizes.of
+    monkeypatch.setattr(booster, "checkpointed", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(ClassSizes, "of", lambda rows: counted.extend(rows.columns) or count(rows))
+    search = Search((SUBSAMPLED.within_budget(1),), folds=(1,), early_stopping=True)
+    result = Experiment(spark, lender.histories, lender.labels, SPEC).search(search, str(tmp_path))
+    assert [rows.count() for rows in stored] == [result.n_rows] == [480]
+    assert "features" not in counted
