@@ -111,3 +111,14 @@ def test_a_search_stores_no_test_rows_and_counts_no_classes_for_unweighted_fits(
     result = Experiment(spark, lender.histories, lender.labels, SPEC).search(search, str(tmp_path))
     assert [rows.count() for rows in stored] == [result.n_rows] == [480]
     assert "features" not in counted
+
+
+def test_a_penalty_takes_its_trees_from_any_finished_fit_that_has_them(matrix, fits, monkeypatch):
+    monkeypatch.setattr(booster, "cache_room", lambda spark: 1)
+    candidates = grid(replace(SLOW_BALANCED, max_depth=2, max_trees=2), penalty=(3, 0.1, 2, 2.5))
+    trials = cross_validate(matrix, candidates, folds=(1,))
+    assert len(fits) == 2
+    for trial in trials:
+        alone = Booster.fit(matrix.rows.where("fold != 1"), trial.settings)
+        assert trial.boosters[1].settings == trial.settings
+        assert_rows([read_trees(trial.boosters[1].trees)], [read_trees(alone.trees)])
