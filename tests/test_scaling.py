@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.settings import SUBSAMPLED
-from riskloom.operators import assembly, groups, metrics, splits
+from riskloom.operators import assembly, groups, metrics, sizing, splits, updates
 from riskloom.operators.bounded import broadcast_if_small, small_table
 from riskloom.operators.groups import Groups, salted_join
 from riskloom.operators.matrix import encode
@@ -165,3 +165,30 @@ def test_staged_cells_are_shuffled_in_bundles_whatever_their_order(spark, monkey
     matrix = assembly.assemble(cells, cells, history_lengths(loans, SPEC), learn_vocabulary(loans, SPEC))
     assert_rows(matrix.to_wide(["id"]), MATRIX)
     assert shuffled[0].count() <= 3 * len(MATRIX)
+
+
+@pytest.fixture
+def loans_and_feed(spark, as_if_large, monkeypatch):
+    """Two loans each of 50 borrowers and 40 of a hot one, and a feed with too many keys for one task."""
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_KEYS", 5, raising=False)
+    monkeypatch.setattr(sizing, "KEYS_PER_TASK", 1_000, raising=False)
+    loans = [(n // 2, n % 2 + 1, n % 3, 0) for n in range(100)] + [(99, n + 1, 0, 0) for n in range(40)]
+    feed = [(id_, 2 + id_ % 2, 7, 7) for id_ in (*range(20), 99)]
+    stamps = {"update_id": F.col("id"), "reported_at": F.timestamp_seconds("id")}
+    return small_table(spark, loans, SCHEMA), small_table(spark, feed, SCHEMA).withColumns(stamps)
+
+
+def test_stored_loans_meet_a_large_feed_without_being_sorted(loans_and_feed):
+    loans, feed = loans_and_feed
+    merged = updates.apply_updates(loans, feed, SPEC)
+    assert sorted(re.findall(r"(\w+Join) .* (LeftAnti|LeftSemi)", final_plan(merged))) == [
+        ("ShuffledHashJoin", "LeftAnti"),
+        ("ShuffledHashJoin", "LeftSemi"),
+    ]
+    assert Counter(row.action for row in merged.collect()) == {"kept": 129, "updated": 11, "inserted": 10}
+
+
+def test_more_keys_are_looked_up_by_more_tasks_rather_than_larger_ones(spark, loans_and_feed):
+    for n_tasks in (5, 10):
+        keys = spark.range(n_tasks * sizing.KEYS_PER_TASK)
+        assert _tasks_with_rows(sizing.join_by_lookup(spark.range(20_000), keys, ["id"], "left_anti")) == n_tasks
