@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 
 from riskloom.models import booster, importance
 from riskloom.models.booster import Booster, cached_for_fitting
@@ -122,3 +123,12 @@ def test_a_penalty_takes_its_trees_from_any_finished_fit_that_has_them(matrix, f
         alone = Booster.fit(matrix.rows.where("fold != 1"), trial.settings)
         assert trial.boosters[1].settings == trial.settings
         assert_rows([read_trees(trial.boosters[1].trees)], [read_trees(alone.trees)])
+
+
+def test_rows_are_stored_without_their_zeros_and_give_the_same_trees(matrix):
+    short = SUBSAMPLED.within_budget(2)
+    with cached_for_fitting(matrix, [short], is_complete=True) as compact, cached_for_fitting(matrix, [short]) as plain:
+        for stored, row in zip(compact.rows.collect(), plain.rows.collect(), strict=True):
+            assert (stored.id, list(stored.features.toArray())) == (row.id, row.features)
+            assert isinstance(stored.features, SparseVector) == (0 in row.features)
+        assert_rows(*([read_trees(Booster.fit(held.rows, short).trees)] for held in (compact, plain)))
