@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.models.settings import SUBSAMPLED
-from riskloom.operators import assembly, groups, metrics, sizing, splits, updates
+from riskloom.operators import assembly, groups, metrics, outcomes, sizing, splits, updates
 from riskloom.operators.bounded import broadcast_if_small, small_table
 from riskloom.operators.groups import Groups, salted_join
 from riskloom.operators.matrix import encode
@@ -192,3 +192,19 @@ def test_more_keys_are_looked_up_by_more_tasks_rather_than_larger_ones(spark, lo
     for n_tasks in (5, 10):
         keys = spark.range(n_tasks * sizing.KEYS_PER_TASK)
         assert _tasks_with_rows(sizing.join_by_lookup(spark.range(20_000), keys, ["id"], "left_anti")) == n_tasks
+
+
+def _joins_checkpointed_by(module, monkeypatch):
+    joins, store = [], module.checkpointed
+    monkeypatch.setattr(
+        module, "checkpointed", lambda rows: joins.extend(re.findall(r"\w+Join", final_plan(rows))) or store(rows)
+    )
+    return joins
+
+
+def test_earlier_loans_are_split_off_without_being_sorted(loans_and_feed, monkeypatch):
+    joins = _joins_checkpointed_by(outcomes, monkeypatch)
+    loans, _ = loans_and_feed
+    earlier, labels = outcomes.split_off_newest(loans, F.col("a") == 0, SPEC)
+    assert joins == ["ShuffledHashJoin"] and labels.count() == 51
+    assert_rows(earlier, loans.where("rn < if(id = 99, 40, 2)"))
