@@ -132,3 +132,13 @@ def test_rows_are_stored_without_their_zeros_and_give_the_same_trees(matrix):
             assert (stored.id, list(stored.features.toArray())) == (row.id, row.features)
             assert isinstance(stored.features, SparseVector) == (0 in row.features)
         assert_rows(*([read_trees(Booster.fit(held.rows, short).trees)] for held in (compact, plain)))
+
+
+def test_leaf_budgets_that_allow_the_same_depth_share_an_early_stopped_fit(matrix, fits):
+    candidates = grid(SUBSAMPLED.within_budget(2), num_leaves=(2, 3, 4))
+    trials = cross_validate(matrix, candidates, folds=(1,), early_stopping=True)
+    assert len(fits) == 2
+    for trial in trials:
+        (alone,) = cross_validate(matrix, [trial.settings], folds=(1,), early_stopping=True)
+        assert (trial.boosters[1].settings, trial.scores) == (alone.boosters[1].settings, alone.scores)
+        assert_rows(trial.curves[1], alone.curves[1])
