@@ -20,6 +20,7 @@ from riskloom.operators.running import (
     running_in_blocks,
     running_in_window,
 )
+from riskloom.operators.scatter import bundle_cells, scatter_cells
 from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
 from riskloom.operators.weights import group_histories, history_lengths, weigh
 from riskloom.plans.selection import select_and_fit
@@ -215,3 +216,15 @@ def test_touched_histories_are_picked_without_sorting_the_stored_loans(loans_and
     touched = updates.updated_histories(*loans_and_feed, SPEC)
     assert joins == ["ShuffledHashJoin"] * 2
     assert_rows(touched, updates.apply_updates(*loans_and_feed, SPEC).where("id < 20 OR id = 99").select(*SPEC.columns))
+
+
+def test_counts_and_shares_travel_in_two_bytes_and_other_values_unchanged(spark):
+    values = [[3.0, 32_767.0], [0.1234, 1.0001], [1.0, 32_768.0], [0.5, 1 / 3], [float("inf"), -2.0]]
+    cells = [(id_, place, value) for id_, own in enumerate(values) for place, value in enumerate(own)]
+    table = small_table(spark, cells, "id bigint, place smallint, value double").coalesce(1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        bundled = bundle_cells(table, ["id"], SPEC.ticks)
+        bundles = bundled.collect()
+    assert [bundle.id for bundle in bundles if bundle.value is None] == [0, 1]
+    mixed = small_table(spark, bundles, bundled.schema).coalesce(1)
+    assert [row.features for row in scatter_cells(mixed, ["id"], 2).collect()] == values
