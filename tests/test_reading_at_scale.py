@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from riskloom.models.settings import FAST_BALANCED
 from riskloom.operators.groups import Groups
+from riskloom.operators.insights import category_default_rates
 from riskloom.operators.sizing import CELLS_PER_TASK_SETTING
 from riskloom.plans.training import Experiment
-from riskloom.sources.inputs import read_histories
+from riskloom.sources.inputs import read_histories, read_labels
 from riskloom.sources.parquet import FileRange
 from tests.helpers import assert_rows, final_plan, settings, write_parquet
 from tests.tiny_history import LABEL_SCHEMA, SCHEMA, SPEC
@@ -77,3 +78,8 @@ def test_a_finely_cut_scan_keeps_its_session_and_reads_only_what_is_asked_for(sp
 def test_training_reads_loans_in_bounded_tasks(spark, histories, labels, assert_bounded_reads, tmp_path):
     experiment = Experiment(spark, histories, labels, SPEC)
     assert_bounded_reads(lambda run: experiment.train(FAST_BALANCED.within_budget(1), str(tmp_path / run)))
+
+
+def test_default_rates_read_loans_in_bounded_tasks(spark, histories, labels, assert_bounded_reads):
+    outcomes = read_labels(spark, labels, SPEC)
+    assert_bounded_reads(lambda run: category_default_rates(read_histories(spark, histories, SPEC), outcomes, SPEC))
