@@ -7,6 +7,7 @@ from riskloom.models.settings import FAST_BALANCED
 from riskloom.operators.groups import Groups
 from riskloom.operators.insights import category_default_rates
 from riskloom.operators.sizing import CELLS_PER_TASK_SETTING
+from riskloom.plans.staging import COUNTS, StagedBuild
 from riskloom.plans.training import Experiment
 from riskloom.sources.inputs import read_histories, read_labels
 from riskloom.sources.parquet import FileRange
@@ -83,3 +84,7 @@ def test_training_reads_loans_in_bounded_tasks(spark, histories, labels, assert_
 def test_default_rates_read_loans_in_bounded_tasks(spark, histories, labels, assert_bounded_reads):
     outcomes = read_labels(spark, labels, SPEC)
     assert_bounded_reads(lambda run: category_default_rates(read_histories(spark, histories, SPEC), outcomes, SPEC))
+
+
+def test_staging_counts_reads_loans_in_bounded_tasks(spark, histories, assert_bounded_reads, tmp_path):
+    assert_bounded_reads(lambda run: StagedBuild(spark, histories, str(tmp_path / run), SPEC).stage(COUNTS))
