@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.models.settings import FAST_BALANCED
+from riskloom.models.settings import FAST_BALANCED, SLOW_BALANCED
 from riskloom.operators.groups import Groups
 from riskloom.operators.insights import category_default_rates
 from riskloom.operators.sizing import CELLS_PER_TASK_SETTING
@@ -81,6 +81,11 @@ def test_training_reads_loans_in_bounded_tasks(spark, histories, labels, assert_
     assert_bounded_reads(lambda run: experiment.train(FAST_BALANCED.within_budget(1), str(tmp_path / run)))
 
 
+def test_a_learning_curve_reads_loans_in_bounded_tasks(spark, histories, labels, assert_bounded_reads, tmp_path):
+    experiment, short = Experiment(spark, histories, labels, SPEC), SLOW_BALANCED.within_budget(1)
+    assert_bounded_reads(lambda run: experiment.trace_learning_curve(short, str(tmp_path / run)))
+
+
 def test_default_rates_read_loans_in_bounded_tasks(spark, histories, labels, assert_bounded_reads):
     outcomes = read_labels(spark, labels, SPEC)
     assert_bounded_reads(lambda run: category_default_rates(read_histories(spark, histories, SPEC), outcomes, SPEC))
