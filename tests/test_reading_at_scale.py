@@ -93,3 +93,10 @@ def test_default_rates_read_loans_in_bounded_tasks(spark, histories, labels, ass
 
 def test_staging_counts_reads_loans_in_bounded_tasks(spark, histories, assert_bounded_reads, tmp_path):
     assert_bounded_reads(lambda run: StagedBuild(spark, histories, str(tmp_path / run), SPEC).stage(COUNTS))
+
+
+def test_exporting_a_matrix_reads_loans_in_bounded_tasks(spark, histories, assert_bounded_reads, tmp_path):
+    def export(run):
+        return StagedBuild(spark, histories, str(tmp_path / run), SPEC).export_csv(str(tmp_path / f"{run}.csv")).rows
+
+    assert_bounded_reads(export)
